@@ -3,19 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.flights.schema import DELAY, DURATION, PRICE, TICKET_CELLS, read_tickets
 from starwright.functions.datetimes import parse_timestamp
-from starwright.functions.missing import MISSING_MARKERS, null_if_missing
+from starwright.functions.missing import MISSING_MARKERS, is_present
 from starwright.functions.numbers import is_malformed_number, parse_number, within_int_range
 from starwright.functions.text import strip, title_case
-from starwright.flights.schema import DELAY, DURATION, PRICE, TICKET_CELLS, read_tickets
 from starwright.operators.medians import impute_median
 from starwright.sources.tables import require_columns
 
 PRICE_CELLS = ("ticket_price", PRICE)
 DATETIME_CELLS = ("departure_datetime", "arrival_datetime", "booking_datetime")
 BAG_CELLS = ("bags_total", "bags_checked")
-TYPED_CELLS = (*PRICE_CELLS, *DATETIME_CELLS, *BAG_CELLS, DURATION, DELAY, "passenger_age")
-TEXT_CELLS = tuple(cell for cell in TICKET_CELLS if cell not in TYPED_CELLS)
+NUMBER_CELLS = (*PRICE_CELLS, *BAG_CELLS, DURATION, DELAY, "passenger_age")
+TEXT_CELLS = tuple(cell for cell in TICKET_CELLS if cell not in (*NUMBER_CELLS, *DATETIME_CELLS))
 CODE_CELLS = ("origin_airport", "destination_airport", "passenger_gender")
 
 # Genders that some sellers spell out, and their codes.
@@ -33,14 +33,6 @@ DEFAULTS = {
 }
 
 
-def _typed_values() -> dict[str, Column]:
-    values = {cell: parse_timestamp(F.col(cell)) for cell in DATETIME_CELLS}
-    values |= {cell: parse_number(F.col(cell)) for cell in (*PRICE_CELLS, DURATION, DELAY)}
-    values |= {cell: within_int_range(parse_number(F.col(cell))).cast("int") for cell in BAG_CELLS}
-    values["passenger_age"] = within_int_range(parse_number(F.col("passenger_age")))
-    return values
-
-
 def read_cells(raw: DataFrame) -> DataFrame:
     """Give each cell its type and standard spelling; missing and unreadable cells become null.
 
@@ -48,14 +40,21 @@ def read_cells(raw: DataFrame) -> DataFrame:
     """
     require_columns(raw, TICKET_CELLS)
     markers = [F.lit(marker) for marker in MISSING_MARKERS]
-    present = {cell: null_if_missing(F.col(cell), markers) for cell in TEXT_CELLS}
-    bad_price = is_malformed_number(F.col("ticket_price")) | is_malformed_number(F.col(PRICE))
-    codes = {cell: F.upper(strip(F.col(cell))) for cell in CODE_CELLS}
-    return (
-        raw.withColumns({**present, **_typed_values(), "bad_price": bad_price})
-        .withColumns({**codes, "airline_name": title_case(F.col("airline_name"))})
-        .replace(GENDER_CODES, subset="passenger_gender")
-    )
+    cells = {name: F.col(name) for name in TICKET_CELLS}
+    read = {name: F.when(is_present(cells[name], markers), _respelled(name, cells[name])) for name in TEXT_CELLS}
+    read |= {name: parse_number(cells[name]) for name in NUMBER_CELLS}
+    read |= {name: parse_timestamp(cells[name]) for name in DATETIME_CELLS}
+    read["bad_price"] = is_malformed_number(cells["ticket_price"]) | is_malformed_number(cells[PRICE])
+
+    bounded = {name: within_int_range(cells[name]).cast("int") for name in BAG_CELLS}
+    bounded["passenger_age"] = within_int_range(cells["passenger_age"])
+    return raw.withColumns(read).withColumns(bounded).replace(GENDER_CODES, subset="passenger_gender")
+
+
+def _respelled(name: str, cell: Column) -> Column:
+    if name in CODE_CELLS:
+        return F.upper(strip(cell))
+    return title_case(cell) if name == "airline_name" else cell
 
 
 def fill_defaults(tickets: DataFrame) -> DataFrame:

@@ -68,15 +68,19 @@ TIMES = Dimension(
         "hora": "varchar(10)",
     },
     key=("fecha", "hora"),
-    derived={"anio": "year(fecha)", "trimestre": "quarter(fecha)", "mes": "month(fecha)", "dia": "day(fecha)"},
+    key_as_named={
+        "instant": r"IF(hora RLIKE r'\A\d\d:\d\d:\d\d\z', try_cast(string(fecha) || ' ' || hora AS timestamp_ntz), NULL)"
+    },
+    derived={
+        "fecha": "date(instant)",
+        "anio": "year(instant)",
+        "trimestre": "quarter(instant)",
+        "mes": "month(instant)",
+        "dia": "day(instant)",
+        "hora": "substring(string(instant), 12, 8)",
+    },
 )
 
-
-def _time_role(foreign_key: str, instant: str) -> Role:
-    sources = {"fecha": f"CAST({instant} AS DATE)", "hora": f"substring(CAST({instant} AS STRING), 12, 8)"}
-    return Role(foreign_key, TIMES, sources)
-
-
 AIRLINE = Role("id_aerolinea", AIRLINES, {"airline_code": "airline_code", "nombre_aerolinea": "airline_name"})
 PASSENGER = Role(
     "id_pasajero",
@@ -92,9 +96,9 @@ CABIN = Role("id_cabina", CABINS, {"clase": "cabin_class", "aeronave": "aircraft
 CHANNEL = Role("id_canal", CHANNELS, {"canal_venta": "sales_channel", "metodo_pago": "payment_method"})
 ORIGIN = Role("id_aeropuerto_origen", AIRPORTS, {"airport_code": "origin_airport"})
 DESTINATION = Role("id_aeropuerto_destino", AIRPORTS, {"airport_code": "destination_airport"})
-DEPARTURE = _time_role("id_fecha_salida", "departure_datetime")
-ARRIVAL = _time_role("id_fecha_llegada", "arrival_datetime")
-BOOKING = _time_role("id_fecha_reserva", "booking_datetime")
+DEPARTURE = Role("id_fecha_salida", TIMES, {"instant": "departure_datetime"})
+ARRIVAL = Role("id_fecha_llegada", TIMES, {"instant": "arrival_datetime"})
+BOOKING = Role("id_fecha_reserva", TIMES, {"instant": "booking_datetime"})
 
 ROLES = (AIRLINE, PASSENGER, CABIN, CHANNEL, ORIGIN, DESTINATION, DEPARTURE, ARRIVAL, BOOKING)
 DATE_ROLES = {"departure": DEPARTURE, "arrival": ARRIVAL, "booking": BOOKING}

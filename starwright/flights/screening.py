@@ -4,9 +4,6 @@ A ticket is rejected for a malformed price, which would understate revenue if it
 and for text that is longer than its warehouse column.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +20,9 @@ ACCEPTED = "accepted_tickets"
 
 _VERDICT = ("rejected", "offences", "as_written")
 
+# Cleaning makes fewer than two characters of a byte, so a short cell passes without being cleaned at all.
+_TOO_LONG = "(2 * octet_length(as_written.{cell}) > {limit} AND length({cell}) > {limit})"
+
 
 def screen(raw: DataFrame) -> DataFrame:
     """Clean each ticket's cells and say whether it is ``rejected``.
@@ -31,21 +31,20 @@ def screen(raw: DataFrame) -> DataFrame:
     """
     require_columns(raw, TICKET_CELLS)
     tickets = clean_cells(raw.selectExpr("*", f"struct({', '.join(TICKET_CELLS)}) AS as_written"))
-    too_long = {cell: F.expr(f"length({cell}) > {limit}") for cell, limit in FLIGHT_STAR.text_limits().items()}
-    malformed = {cell: F.isnull(cell) & ~is_missing(F.col(f"as_written.{cell}")) for cell in PRICE_CELLS}
-
-    offence = "named_struct('column_name', '{0}', 'reason', '{1}', 'cell', {2})".format
-    offences = [F.when(test, F.expr(offence(cell, "too_long", cell))) for cell, test in too_long.items()]
-    offences += [F.when(test, F.expr(offence(cell, "malformed", f"as_written.{cell}"))) for cell, test in malformed.items()]
-
-    rejected = F.col("rejected")
-    judged = tickets.withColumn("rejected", F.coalesce(reduce(or_, too_long.values(), F.col("bad_price")), F.lit(False)))
-    return judged.withColumns(
-        {
-            "offences": F.when(rejected, F.array_compact(F.array(*offences))),
-            "as_written": F.when(rejected, F.col("as_written")),
-        }
-    )
+    too_long = {cell: _TOO_LONG.format(cell=cell, limit=limit) for cell, limit in FLIGHT_STAR.text_limits().items()}
+    offences = [F.expr(f"IF({test}, {_offence(cell, 'too_long', cell)}, NULL)") for cell, test in too_long.items()]
+    for cell in PRICE_CELLS:
+        written = f"as_written.{cell}"
+        is_malformed = F.isnull(cell) & ~is_missing(F.col(written))
+        offences.append(F.when(is_malformed, F.expr(_offence(cell, "malformed", written))))
+
+    judged = tickets.selectExpr("*", f"({' OR '.join(['bad_price', *too_long.values()])}) IS TRUE AS rejected")
+    evidence = {"offences": F.array_compact(F.array(*offences)), "as_written": F.col("as_written")}
+    return judged.withColumns({name: F.when(F.col("rejected"), value) for name, value in evidence.items()})
+
+
+def _offence(column: str, reason: str, cell: str) -> str:
+    return f"named_struct('column_name', '{column}', 'reason', '{reason}', 'cell', {cell})"
 
 
 def accepted(screened: DataFrame) -> DataFrame:

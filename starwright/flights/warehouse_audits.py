@@ -24,8 +24,7 @@ def check_unique_keys(spark: SparkSession, location: Location, output: str | Non
 
 def check_foreign_keys(spark: SparkSession, location: Location) -> DataFrame:
     """For each of the nine foreign keys, the facts whose id is null, has no member, or resolves."""
-    warehouse = open_warehouse(spark, location)
-    return foreign_key_summary(warehouse, warehouse.read(FACTS))
+    return foreign_key_summary(open_warehouse(spark, location))
 
 
 def check_null_keys(spark: SparkSession, location: Location) -> DataFrame:

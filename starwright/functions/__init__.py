@@ -1 +1,4 @@
-"""Column expressions for dirty text, numbers and dates. All of them run inside the JVM."""
+"""Column expressions for dirty text, numbers and dates. All of them run inside the JVM.
+
+Several look at their argument more than once, so give a costly expression a column of its own first.
+"""

@@ -4,6 +4,8 @@ Everything here is a ``timestamp_ntz``. ``to_timestamp`` and ``date_format`` are
 they pass through the session's time zone and shift times that fall in a daylight-saving gap.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ _TIME = rf"[ T]{_NO_AM_PM_OUTSIDE_1_TO_12}{_CLOCK}(?: [AaPp][Mm])?"
 # Groups of the two orders that didn't match are empty.
 _ISO_REPLACEMENT = "${y1}${y2}${y3}-${m1}${m2}${m3}-${d1}${d2}${d3} ${clock}${seconds}"
 
+# Two quick tests that spare most cells the full pattern.
+_ALREADY_ISO = r"\A20\d\d-[01]\d-[0-3]\d [0-2]\d:[0-5]\d:[0-5]\d\z"
+_MAY_BE_DATE = r"\d[-/]\d\d?[-/]\d"
+
 
 def parse_timestamp(cell: Column, *, day_first: bool = False) -> Column:
     """Read a date with an optional time, to the second. Unreadable or impossible dates give null.
@@ -35,14 +41,22 @@ def parse_timestamp(cell: Column, *, day_first: bool = False) -> Column:
     """
     preferred, other = (_DAY_FIRST, _MONTH_FIRST) if day_first else (_MONTH_FIRST, _DAY_FIRST)
     date = f"{_SAME_SEPARATOR_TWICE}(?:{_YEAR_FIRST}|{preferred}|{other})"
-    pattern = rf"\A{PADDING_PATTERN}{date}(?:{_TIME})?{PADDING_PATTERN}\z"
-    as_written = F.regexp_replace(cell, pattern, _ISO_REPLACEMENT).try_cast("timestamp_ntz")
-    return F.when(cell.rlike(pattern), as_written + F.make_dt_interval(hours=_hours_to_24_hour_clock(cell)))
+    # The last alternative takes any other text, which then has no parts and fails the cast.
+    pattern = rf"\A{PADDING_PATTERN}{date}(?:{_TIME})?{PADDING_PATTERN}\z|(?s:.++)"
+    as_written = F.regexp_replace(cell, pattern, _by_group_number(_ISO_REPLACEMENT, pattern)).try_cast("timestamp_ntz")
+    read = as_written + F.make_dt_interval(hours=_hours_to_24_hour_clock(cell))
+    return F.when(cell.rlike(_ALREADY_ISO), cell.try_cast("timestamp_ntz")).when(cell.rlike(_MAY_BE_DATE), read)
+
+
+def _by_group_number(replacement: str, pattern: str) -> str:
+    """Java looks up every named group anew for every cell; numbers cost a third less."""
+    names = re.findall(r"\(\?<(\w+)>", pattern)
+    return re.sub(r"\{(\w+)\}", lambda group: str(names.index(group[1]) + 1), replacement)
 
 
 def _hours_to_24_hour_clock(cell: Column) -> Column:
     return (
-        F.when(~F.contains(F.upper(cell), F.lit("M")), 0)
+        F.when(~(F.contains(cell, F.lit("M")) | F.contains(cell, F.lit("m"))), 0)
         .when(cell.rlike(r"[ T](?!12:)\d++:\S++ [Pp]"), 12)
         .when(cell.rlike(r"[ T]12:\S++ [Aa]"), -12)
         .otherwise(0)

@@ -28,9 +28,9 @@ def is_missing(cell: Column, markers: Markers = MISSING_MARKERS) -> Column:
     return F.coalesce(is_marker(cell, markers) | is_blank(cell), F.lit(True))
 
 
-def null_if_missing(cell: Column, markers: Markers = MISSING_MARKERS) -> Column:
-    """The cell as written, or null if it is blank or a marker."""
-    return F.when(~(is_marker(cell, markers) | is_blank(cell)), cell)
+def is_present(cell: Column, markers: Markers = MISSING_MARKERS) -> Column:
+    """Whether the cell is neither blank nor a marker. Null for a null cell."""
+    return ~(is_marker(cell, markers) | is_blank(cell))
 
 
 def null_if_marker(cell: Column, markers: Markers = MISSING_MARKERS) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starwright.functions.missing import is_missing
-from starwright.functions.text import PADDING_PATTERN, strip
+from starwright.functions.text import PADDING_PATTERN
 
 # Spark's own cast also takes "12d", "0x1p3", "NaN" and "Infinity", so the spelling is checked first.
-_NUMBER = rf"\A{PADDING_PATTERN}[+-]?(?:\d++[.,]?\d*+|[.,]\d++)(?:[eE][+-]?\d++)?{PADDING_PATTERN}\z"
+_NUMBER = rf"\A{PADDING_PATTERN}([+-]?(?:\d++[.,]?\d*+|[.,]\d++)(?:[eE][+-]?\d++)?){PADDING_PATTERN}\z"
 # The usual spelling, which needs no stripping and is too short to overflow.
 _PLAIN_NUMBER = r"\A-?\d{1,18}+[.,]?\d{0,18}+\z"
 
@@ -26,15 +26,19 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) <= sys.float_info.max
 
 
+def _parse_any_number(cell: Column) -> Column:
+    amount = F.when(cell.rlike(_NUMBER), _as_double(F.regexp_extract(cell, _NUMBER, 1)))
+    return F.when(is_finite(amount), amount)
+
+
 def parse_number(cell: Column) -> Column:
     """Read a finite double, or null. Every comma counts as a decimal mark, so "1.234,50" is unreadable."""
-    amount = F.when(cell.rlike(_NUMBER), _as_double(strip(cell)))
-    return F.when(cell.rlike(_PLAIN_NUMBER), _as_double(cell)).when(is_finite(amount), amount)
+    return F.when(cell.rlike(_PLAIN_NUMBER), _as_double(cell)).otherwise(_parse_any_number(cell))
 
 
 def is_malformed_number(cell: Column) -> Column:
     """Whether the cell holds something, but not a number. Never null itself."""
-    return F.isnull(parse_number(cell)) & ~is_missing(cell)
+    return ~is_missing(cell) & ~cell.rlike(_PLAIN_NUMBER) & F.isnull(_parse_any_number(cell))
 
 
 def parse_number_strictly(cell: Column) -> Column:
@@ -45,7 +49,7 @@ def parse_number_strictly(cell: Column) -> Column:
 
 def within_int_range(number: Column) -> Column:
     """The number, or null if a 32-bit integer column couldn't hold it."""
-    return F.when((number > -(2.0**31)) & (number < 2.0**31), number)
+    return F.when(F.abs(number) < 2.0**31, number)
 
 
 def round_money(amount: Column, digits: int = 2) -> Column:

@@ -9,12 +9,13 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space: Unicode separators plus the control characters that act as such. The last is U+3000.
-WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
-PADDING_PATTERN = r"[\p{Z}\t-\r\x1c-\x1f\x85]*+"
+# White space: Unicode separators plus the control characters that act as such.
+_WHITE_SPACE = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
+PADDING_PATTERN = f"{_WHITE_SPACE}*+"
 
+# Most cells need no change, and one match costs far less than rebuilding the text.
+_ALREADY_TIDY = r"\A[!-~À-ÿ]++(?: [!-~À-ÿ]++)*+\z"
 _ALREADY_TITLED = r"\A(?:\P{L}++|\p{Lu}\p{Ll}*+(?!\p{L}))*+\z"
-_LETTER_AND_OTHER_RUNS = r"\p{L}++|\P{L}++"
 
 _BASE_LETTERS = {
     letter: base
@@ -23,14 +24,21 @@ _BASE_LETTERS = {
 }
 
 
+def _starts_with_visible_ascii(text: Column) -> Column:
+    """A byte comparison that settles most cells several times faster than a pattern would."""
+    return F.call_function("between", text, F.lit("!"), F.lit("\x7f"))
+
+
 def strip(text: Column) -> Column:
     """Remove white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    is_bare = _starts_with_visible_ascii(text) & _starts_with_visible_ascii(F.substring(text, -1, 1))
+    padding = rf"\A{_WHITE_SPACE}++|(?<!{_WHITE_SPACE}){_WHITE_SPACE}++\z"
+    return F.when(is_bare, text).otherwise(F.regexp_replace(text, padding, ""))
 
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+    return ~_starts_with_visible_ascii(text) & text.rlike(rf"\A{PADDING_PATTERN}\z")
 
 
 def title_case(text: Column) -> Column:
@@ -40,8 +48,7 @@ def title_case(text: Column) -> Column:
         word = F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2))))
         return F.when(run.rlike(r"\A\p{L}"), word).otherwise(run)
 
-    runs = F.regexp_extract_all(text, F.lit(_LETTER_AND_OTHER_RUNS), 0)
-    # Most cells need no change, and one match costs a third of rebuilding the text.
+    runs = F.regexp_extract_all(text, F.lit(r"\p{L}++|\P{L}++"), 0)
     return F.when(text.rlike(_ALREADY_TITLED), text).otherwise(F.array_join(F.transform(runs, capitalise), ""))
 
 
@@ -52,7 +59,8 @@ def strip_hidden(text: Column) -> Column:
 
 def tidy(text: Column) -> Column:
     """Remove hidden characters and surplus spaces. Text with nothing left becomes null."""
-    return F.nullif(F.trim(F.regexp_replace(strip_hidden(text), r"\p{Z}++", " ")), F.lit(""))
+    tidied = F.nullif(F.trim(F.regexp_replace(strip_hidden(text), r"\p{Z}++", " ")), F.lit(""))
+    return F.when(text.rlike(_ALREADY_TIDY), text).otherwise(tidied)
 
 
 def comparable(text: Column) -> Column:

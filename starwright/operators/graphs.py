@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.reshaping import union_all, with_null_row
 from starwright.sources.scratch import checkpoint, staging_area
 
-# Steps of the random walk that run as one query, between two tests for convergence.
-_STEPS_PER_QUERY = 10
+# Steps of the random walk that run as one query, between two extrapolations.
+_STEPS = 12
 
 
 def fewest_hops(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -39,28 +40,22 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """The ``score`` of each ``node`` of a graph with one row, and a positive ``weight``, per edge.
 
     A node passes its score on in proportion to the weights; one without edges passes it to all nodes
-    equally. Scores add up to 1, and their errors add up to less than about ``tolerance``.
+    equally. Scores add up to 1, and their errors add up to about ``tolerance`` at most.
     """
     with staging_area(edges.sparkSession) as stage:
         edges = stage(edges)
-        nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+        nodes = stage(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
         size = nodes.count()
         if size == 0:
             return checkpoint(nodes.withColumn("score", F.lit(0.0)))
         moves = stage(_random_walk(edges, nodes, size, damping))
         start = F.when(F.isnull("node"), 1 - damping).otherwise(damping / size)
-        scores = stage(with_null_row(nodes).withColumn("score", start))
-
-        contraction = damping**_STEPS_PER_QUERY
-        error = 2.0
-        while error > tolerance:
-            previous = scores.withColumn("score", F.negative("score"))
-            for _ in range(_STEPS_PER_QUERY):
-                scores = _walk_one_step(scores, moves)
-            scores = stage(scores)
-            changes = scores.unionByName(previous).groupBy("node").agg(F.abs(F.sum("score")).alias("change"))
-            change = changes.agg(F.sum("change")).first()[0]
-            error = contraction * min(error, change / (1 - contraction))
+        scores = with_null_row(nodes).withColumn("score", start)
+
+        residual = 2.0
+        while residual > tolerance * (1 - damping):
+            scores, measured = _extrapolate(stage(_walk(scores, moves)))
+            residual = min(measured, residual * damping**_STEPS)
 
         scores = scores.where(F.isnotnull("node"))
         return checkpoint(scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar()))
@@ -80,9 +75,36 @@ def _random_walk(edges: DataFrame, nodes: DataFrame, size: int, damping: float)
     jumps = with_null_row(nodes.toDF("source")).join(outflow, "source", "left")
     jumps = jumps.select("source", F.when(is_dead_end, 1.0).otherwise(1 - damping).alias("chance"))
     landings = nodes.toDF("target").withColumn("chance", F.lit(damping / size))
-    return union_all([along_edges, jumps, landings]).hint("rebalance")
+    # Staying put moves no score, but lets a node carry its earlier scores through a step.
+    stays = nodes.selectExpr("node AS source", "node AS target", "0D AS chance")
+    return union_all([along_edges, jumps, landings, stays]).hint("rebalance")
+
+
+def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each node's score before the first step, as ``x0``, and after every step, as ``x1``, ``x2`` and so on."""
+    trail = scores.toDF("node", "x0")
+    for step in range(_STEPS):
+        earlier = [F.expr(f"max(IF(source <=> target, x{i}, NULL)) AS x{i}") for i in range(step + 1)]
+        moved = trail.join(moves, F.equal_null("node", "source")).groupBy(F.col("target").alias("node"))
+        trail = moved.agg(*earlier, F.expr(f"sum(x{step} * chance) AS x{step + 1}"))
+    return trail
 
 
-def _walk_one_step(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    passed = scores.join(moves, F.equal_null("node", "source"))
-    return passed.groupBy("target").agg(F.expr("sum(score * chance)")).toDF("node", "score")
+def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float]:
+    """The mix of the steps' scores that a further step would change least, and the size of that change.
+
+    A pair of nodes that only point to each other makes the plain walk need well over a hundred steps.
+    Reduced rank extrapolation cancels such slow swings, and needs only the products of the steps' changes.
+    """
+    changes = [f"(x{i + 1} - x{i})" for i in range(_STEPS)]
+    products = [f"array({', '.join(f'sum({one} * {other})' for other in changes)})" for one in changes]
+    gram = np.array(trail.selectExpr(*products).first())
+    sizes = np.sqrt(gram.diagonal()).clip(min=1e-30)
+    weights = np.linalg.solve(gram / np.outer(sizes, sizes) + 1e-13 * np.eye(_STEPS), 1 / sizes) / sizes
+
+    def mixed(terms: Sequence[str]) -> str:
+        return " + ".join(f"{weight:.17e}D * {term}" for weight, term in zip(weights / weights.sum(), terms))
+
+    mixed_change, last_change = trail.selectExpr(f"sum(abs({mixed(changes)}))", f"sum(abs{changes[-1]})").first()
+    score = mixed([f"x{i + 1}" for i in range(_STEPS)]) if mixed_change < last_change else f"x{_STEPS}"
+    return trail.selectExpr("node", f"{score} AS score"), min(mixed_change, last_change)

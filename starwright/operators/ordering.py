@@ -28,11 +28,11 @@ def sliced(ordered: DataFrame) -> DataFrame:
 def number_rows(ordered: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Number the result of an ``orderBy`` from ``after + 1``, without gaps."""
     rows = sliced(ordered)
-    slices = sorted(rows.groupBy(SLICE).agg(F.min(POSITION), F.count("*")).collect())
-    shifts = [0] * (slices[-1][SLICE] + 1 if slices else 1)
-    for index, first_position, size in slices:
-        shifts[index] = after + 1 - first_position
-        after += size
+    shifts = [after + 1] * max(1, rows.rdd.getNumPartitions())
+    if len(shifts) > 1:
+        for index, first_position, size in sorted(rows.groupBy(SLICE).agg(F.min(POSITION), F.count("*")).collect()):
+            shifts[index] = after + 1 - first_position
+            after += size
     return rows.withColumn(name, F.col(POSITION) + F.get(F.lit(shifts), SLICE)).drop(SLICE, POSITION)
 
 

@@ -1,10 +1,12 @@
 """Key constraints as queries, since Parquet tables enforce none."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.reshaping import union_all
-from starwright.plans.star import Dimension, Table
+from starwright.plans.star import Dimension, Star, Table
 from starwright.plans.warehouse import Warehouse
 from starwright.sources.tables import constant_rows
 
@@ -54,37 +56,66 @@ def key_summary(warehouse: Warehouse, violations: DataFrame) -> DataFrame:
     )
 
 
-def foreign_key_uses(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """How many of the ``facts`` hold each ``id``, or null, in each foreign key, and the table it belongs to."""
-    roles = warehouse.star.roles
-    uses = ", ".join(f"'{role.foreign_key}', '{role.dimension.name}', {role.foreign_key}" for role in roles)
-    stacked = facts.selectExpr(f"stack({len(roles)}, {uses}) AS (column_name, table_name, id)")
-    return stacked.groupBy("column_name", "table_name", "id").agg(F.count("*").alias("facts"))
+def _held_ids(star: Star, facts: DataFrame) -> DataFrame:
+    """Each ``id`` that a fact holds, with the numbers of its role and of that role's table in the star."""
+    table_of_role = F.lit([star.tables.index(role.dimension) for role in star.roles])
+    held = facts.select(F.posexplode(F.array(*[role.foreign_key for role in star.roles])).alias("role_no", "id"))
+    return held.withColumn("table_no", F.get(table_of_role, "role_no"))
 
 
-def ids_of(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows' ``id`` beside their ``table_name``, so that one query can check several tables."""
-    return rows.selectExpr(f"'{table.name}' AS table_name", f"{table.id} AS id")
+def _stored_ids(star: Star, table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(f"{star.tables.index(table)} AS table_no", f"{table.id} AS id", "1 AS stored")
 
 
-def foreign_key_summary(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """For each foreign key, how many of the facts have no id, an id without a member, or a good one."""
+def _member_ids(warehouse: Warehouse) -> DataFrame:
     star = warehouse.star
-    members = union_all(ids_of(warehouse.read(dimension), dimension) for dimension in star.dimensions)
-    known = members.distinct().withColumn("known", F.lit(True))
-    uses = foreign_key_uses(warehouse, facts).join(known, ["table_name", "id"], "left")
-    unused = [{"column_name": role.foreign_key, "facts": 0} for role in star.roles]
-    uses = union_all([uses, constant_rows(warehouse.spark, unused, "column_name string, facts bigint")])
-
-    is_orphan, count = F.isnotnull("id") & F.isnull("known"), F.col("facts")
-    return uses.groupBy("column_name").agg(
-        F.sum(F.when(F.isnull("id"), count).otherwise(0)).alias("null_facts"),
-        F.sum(F.when(is_orphan, count).otherwise(0)).alias("orphan_facts"),
-        F.count_if(is_orphan).alias("orphan_ids"),
-        F.sum(F.when(F.col("known"), count).otherwise(0)).alias("resolved_facts"),
+    return union_all(_stored_ids(star, dimension, warehouse.read(dimension)) for dimension in star.dimensions)
+
+
+def foreign_key_summary(warehouse: Warehouse) -> DataFrame:
+    """For each foreign key, how many facts have no id, an id without a member, or a good one."""
+    star = warehouse.star
+    counts = _held_ids(star, warehouse.read(star.fact)).groupBy("table_no", "id", "role_no").count()
+    unused = [{"role_no": number, "count": 0} for number in range(len(star.roles))]
+    uses = counts.join(_member_ids(warehouse).distinct(), ["table_no", "id"], "left")
+    uses = union_all([uses, constant_rows(warehouse.spark, unused, "role_no int, count bigint")])
+    column_name = F.get(F.lit([role.foreign_key for role in star.roles]), "role_no").alias("column_name")
+    return uses.groupBy(column_name).agg(
+        F.expr("sum(IF(id IS NULL, count, 0)) AS null_facts"),
+        F.expr("sum(IF(id IS NOT NULL AND stored IS NULL, count, 0)) AS orphan_facts"),
+        F.expr("count_if(id IS NOT NULL AND stored IS NULL) AS orphan_ids"),
+        F.expr("sum(IF(stored IS NOT NULL, count, 0)) AS resolved_facts"),
     )
 
 
-def count_orphans(warehouse: Warehouse, facts: DataFrame) -> int:
+def count_orphans(warehouse: Warehouse) -> int:
     """How many non-null ids in the facts have no member, over all foreign keys."""
-    return sum(row.orphan_facts for row in foreign_key_summary(warehouse, facts).collect())
+    return sum(row.orphan_facts for row in foreign_key_summary(warehouse).collect())
+
+
+def load_census(warehouse: Warehouse, facts: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
+    """What a load did to each table, given the largest ids before it. One shuffle of ids checks all keys.
+
+    ``facts`` must include the new facts. Besides row counts, this gives the ``repeated_ids``, and how many
+    ids in the new facts point to new members (``new_references``) or to none at all (``orphans``).
+    """
+    star = warehouse.star
+    held = _held_ids(star, facts.where(F.col(star.fact.id) > last_ids[star.fact.name]))
+    every_table = constant_rows(warehouse.spark, [{"table_no": no} for no in range(len(star.tables))], "table_no int")
+    mentions = union_all([_member_ids(warehouse), _stored_ids(star, star.fact, facts), held, every_table])
+    ids = mentions.groupBy("table_no", "id").agg(F.count("stored").alias("stored"), F.count("role_no").alias("uses"))
+
+    names = [table.name for table in star.tables]
+    is_new = F.col("id") > F.get(F.lit([last_ids[name] for name in names]), "table_no")
+    return (
+        ids.withColumn("is_new", is_new)
+        .groupBy(F.get(F.lit(names), "table_no").alias("table_name"))
+        .agg(
+            F.expr("sum(IF(is_new, 0, stored)) AS rows_before"),
+            F.expr("sum(IF(is_new, stored, 0)) AS rows_added"),
+            F.expr("max(IF(stored > 0, id, NULL)) AS max_id"),
+            F.expr("sum(IF(is_new, uses, 0)) AS new_references"),
+            F.expr("count_if(stored > 1 OR (stored > 0 AND id IS NULL)) AS repeated_ids"),
+            F.expr("sum(IF(stored = 0 AND id IS NOT NULL, uses, 0)) AS orphans"),
+        )
+    )

@@ -44,7 +44,7 @@ def merge_repeated_members(warehouse: Warehouse, location: str) -> Warehouse:
         revision.replace(star.fact.name, _repointed_facts(warehouse, dict(zip(star.dimensions, merged))))
 
     versions = (warehouse, Warehouse(star, revision))
-    before, after = in_parallel(spark, [partial(count_orphans, each, each.read(star.fact)) for each in versions])
+    before, after = in_parallel(spark, [partial(count_orphans, version) for version in versions])
     if after > before:
         raise DataQualityError(f"Merging members would leave {after - before} more ids without a member")
     return Warehouse(star, revision.commit(last_ids={}))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.grouping import most_frequent
-from starwright.operators.joins import Lookup, look_up
+from starwright.operators.joins import Lookup, fits_broadcast, look_up
 from starwright.operators.ordering import number_rows
 from starwright.plans.star import Dimension, Label, Star
 from starwright.plans.warehouse import Warehouse
@@ -18,25 +18,27 @@ def observed_members(records: DataFrame, star: Star, dimension: Dimension) -> Da
     Where records disagree on a member's attributes, the most frequent combination wins. Keeping them
     all would make every later lookup of that key multiply its facts.
     """
-    columns = [*dimension.key, *dimension.attributes]
+    columns = [*dimension.match_key, *dimension.attributes]
     per_role = [
         F.struct(*[F.expr(f"{role.sources[column]} AS {column}") for column in columns])
         for role in star.roles_of(dimension)
     ]
-    sightings = records.select(F.inline(F.array(*per_role))).dropna(subset=list(dimension.key))
+    sightings = records.select(F.inline(F.array(*per_role))).dropna(subset=dimension.match_key)
     if dimension.attributes:
-        return most_frequent(sightings, dimension.key, dimension.attributes)
+        return most_frequent(sightings, dimension.match_key, dimension.attributes)
     return sightings.distinct()
 
 
 def unseen_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The members whose natural key no stored row has."""
-    return members.join(stored.select(*dimension.key).distinct(), list(dimension.key), "left_anti")
+    keys = dimension.matchable(stored).drop(dimension.id)
+    # Before a shuffle, the copies of a key that reloads have stored many times are reduced to one.
+    return members.join(keys if fits_broadcast(keys) else keys.distinct(), dimension.match_key, "left_anti")
 
 
 def assign_ids(members: DataFrame, dimension: Dimension, after: int = 0) -> DataFrame:
     """Number members from ``after + 1`` in natural-key order, so the ids don't depend on how the input is split."""
-    return number_rows(members.orderBy(*dimension.key), dimension.id, after)
+    return number_rows(members.orderBy(*dimension.match_key), dimension.id, after)
 
 
 def dimension_rows(members: DataFrame, dimension: Dimension, after: int = 0) -> DataFrame:
@@ -56,9 +58,9 @@ def match_members(
     key_parts, lookups = {}, []
     for role in warehouse.star.roles:
         dimension = role.dimension
-        names = [f"_{role.foreign_key}_{column}" for column in dimension.key]
-        key_parts.update({name: F.expr(role.sources[column]) for name, column in zip(names, dimension.key)})
-        ids = warehouse.read(dimension).groupBy(*dimension.key).agg(pick(dimension.id))
+        names = [f"_{role.foreign_key}_{column}" for column in dimension.match_key]
+        key_parts.update({name: F.expr(role.sources[column]) for name, column in zip(names, dimension.match_key)})
+        ids = dimension.matchable(warehouse.read(dimension)).groupBy(*dimension.match_key).agg(pick(dimension.id))
         lookups.append(Lookup(ids.toDF(*names, role.foreign_key), names))
     return look_up(records.withColumns(key_parts), lookups, [record_id]).drop(*key_parts)
 
@@ -66,5 +68,5 @@ def match_members(
 def as_stored(label: Label) -> Column:
     """What a flat record would show for a key column after a load: null if any part of that key is missing."""
     sources = label.role.sources
-    is_complete = " AND ".join(f"{sources[part]} IS NOT NULL" for part in label.role.dimension.key)
+    is_complete = " AND ".join(f"{sources[part]} IS NOT NULL" for part in label.role.dimension.match_key)
     return F.expr(f"IF({is_complete}, {sources[label.column]}, NULL)")

@@ -49,23 +49,35 @@ class Table:
 class Dimension(Table):
     """A table of members, told apart by their natural ``key``.
 
-    ``derived`` holds SQL expressions for the columns that follow from the key alone.
+    Records may name a member in another form than it is stored in, such as one timestamp for a date and
+    a time of day. ``key_as_named`` then gives that form as SQL over a stored row, and ``derived`` gives
+    the stored columns as SQL over that form.
     """
 
     key: tuple[str, ...]
+    key_as_named: Mapping[str, str] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def match_key(self) -> list[str]:
+        """The columns on which records and stored members are matched."""
+        return list(self.key_as_named or self.key)
+
     @property
     def attributes(self) -> list[str]:
         """The columns that records supply besides the key. Two records may disagree on them."""
         return [column for column in self.columns if column not in (self.id, *self.key, *self.derived)]
 
+    def matchable(self, stored: DataFrame) -> DataFrame:
+        """The id and the ``match_key`` of stored rows."""
+        return stored.selectExpr(self.id, *[f"{self.key_as_named.get(part, part)} AS {part}" for part in self.match_key])
+
 
 @dataclass(frozen=True, eq=False)
 class Role:
     """One use of a dimension by the fact table, such as the airport as origin.
 
-    ``sources`` gives, for the dimension's key and attributes, a SQL expression over a flat record.
+    ``sources`` gives, for the dimension's match key and attributes, a SQL expression over a flat record.
     """
 
     foreign_key: str

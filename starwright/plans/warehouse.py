@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.concurrency import in_parallel
 from starwright.functions.totals import partial_totals
 from starwright.operators.joins import Lookup, look_up
 from starwright.plans.star import Label, Role, Star, Table
@@ -47,6 +49,11 @@ class Warehouse:
             return 0
         return self.read(table).agg(F.max(table.id)).first()[0] or 0
 
+    def last_ids(self) -> dict[str, int]:
+        """The :meth:`last_id` of every table, by name."""
+        ids = in_parallel(self.spark, [partial(self.last_id, table) for table in self.star.tables])
+        return {table.name: last_id for table, last_id in zip(self.star.tables, ids)}
+
     def copy(self, location: str) -> Warehouse:
         """A copy that can be loaded and changed without touching this one. It shares the existing files."""
         return Warehouse(self.star, self.store.copy([table.name for table in self.star.tables], location))

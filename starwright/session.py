@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM interprets larger methods instead of compiling them, and parsing wide rows can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load compiles a few hundred classes, and a stream repeats the same load for every increment.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression triples the time it takes to build a wide plan.
