@@ -64,6 +64,11 @@ def preview(rows: DataFrame, n: int = 5) -> DataFrame:
     return rows.orderBy(*[F.asc_nulls_last(column) for column in rows.columns]).limit(n)
 
 
+def cleaned_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """A glance at what cleaning makes of the folder's registrations."""
+    return preview(cleaned_customers(spark, folder))
+
+
 def clean_customer_files(spark: SparkSession, files: str, output: str, *, multiline: bool = False) -> TableStore:
     """Clean headed CSV files, and write the result with a five-row preview from before and after."""
     raw = read_csv(spark, files, text_schema(CUSTOMER_CELLS), multiline=multiline)

@@ -7,6 +7,7 @@ from starwright.customers.cleaning import CUSTOMER_CELLS, UNKNOWN_CITY, cleaned_
 from starwright.functions.text import comparable, is_blank, strip
 from starwright.operators.joins import Lookup, look_up
 from starwright.operators.matching import digest, groups_by_shared_key, one_edit_keys, summarize_groups
+from starwright.operators.reshaping import union_all
 from starwright.sources.scratch import new_folder, staging_area
 from starwright.sources.store import TableStore
 
@@ -65,13 +66,24 @@ def match_records(customers: DataFrame) -> DataFrame:
     with staging_area(customers.sparkSession) as stage:
         records = stage(customers.withColumns(evidence))
         records = stage(look_up(records, [Lookup(_name_usage(records), ["name"])], ["node"]))
-        named = records.where("NOT is_placeholder AND city IS NOT NULL")
-        by_name = one_edit_keys(named, "node", "name", "city", "gender")
-        by_account = records.dropna(subset="account").select("node", digest("account").alias("key"))
-        people = summarize_groups(records, groups_by_shared_key(by_name.unionByName(by_account)), *figures)
+        people = summarize_groups(records, groups_by_shared_key(_match_keys(records)), *figures)
     return people.selectExpr("person_key", "records", "node = master AS is_master", *CUSTOMER_CELLS)
 
 
+def _match_keys(records: DataFrame) -> DataFrame:
+    """Keys that two records share if they match. One record stands for all with its exact spelling."""
+    spelling = ("name", "city", "gender")
+    named = records.where("NOT is_placeholder AND city != ''")
+    spellings = named.groupBy(*spelling).agg(F.min("node").alias("node"))
+    return union_all(
+        [
+            records.dropna(subset="account").select("node", digest("account").alias("key")),
+            named.select("node", digest(*spelling).alias("key")),
+            one_edit_keys(spellings, "node", *spelling),
+        ]
+    )
+
+
 def _name_usage(records: DataFrame) -> DataFrame:
     """For each comparable name, how many records use it and whether it is a placeholder."""
     accounts = records.groupBy("name", "gender", "account").count()

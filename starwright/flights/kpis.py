@@ -9,6 +9,7 @@ from starwright.flights.schema import (
     CABIN,
     CHANNEL,
     DATE_ROLES,
+    DELAY,
     DEPARTURE,
     DESTINATION,
     FACTS,
@@ -18,6 +19,7 @@ from starwright.flights.schema import (
     TIMES,
     Location,
     open_warehouse,
+    was_flown,
 )
 from starwright.flights.slicers import measures
 from starwright.functions.totals import partial_totals, share
@@ -97,6 +99,25 @@ def year_over_year(spark: SparkSession, location: Location) -> DataFrame:
     )
 
 
+def airline_punctuality(spark: SparkSession, location: Location, late_after: float = 15.0) -> DataFrame:
+    """How punctual each airline is per year, counting every departure once however many tickets it sold.
+
+    A departure is an airline's flight number at one instant. It is cancelled if all its tickets are, and
+    otherwise its delay is the largest on a flown ticket. It is on time up to ``late_after`` minutes.
+    """
+    labels = {**_AIRLINE_NAME, **{column: DEPARTURE[column] for column in ("anio", "fecha", "hora")}}
+    tickets = open_warehouse(spark, location).facts(**labels).dropna(subset=[*labels, "flight_number", "status"])
+    departures = tickets.groupBy(*labels, "flight_number").agg(
+        F.bool_or(was_flown()).alias("flown"), F.max(F.when(was_flown(), F.col(DELAY))).alias("delay")
+    )
+    return departures.groupBy("nombre_aerolinea", "anio").agg(
+        F.count("*").alias("departures"),
+        F.count_if(~F.col("flown")).alias("cancelled"),
+        F.avg((F.col("delay") <= late_after).cast("int")).alias("on_time_share"),
+        F.avg("delay").alias("avg_delay"),
+    )
+
+
 def booking_lead_time(spark: SparkSession, location: Location) -> DataFrame:
     """How many whole weeks ahead tickets are booked, per channel and payment method, with price and bags."""
     facts = open_warehouse(spark, location).facts(

@@ -7,18 +7,9 @@ a passenger's tickets in one place.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.flights.cleaning import cleaned_tickets, fill_ages
-from starwright.flights.schema import (
-    DEPARTURE,
-    DESTINATION,
-    PASSENGER,
-    PASSENGERS,
-    PRICE,
-    Location,
-    open_warehouse,
-    read_tickets,
-)
-from starwright.flights.screening import accepted, screen
+from starwright.flights.cleaning import cleaned_tickets
+from starwright.flights.schema import DEPARTURE, DESTINATION, PASSENGER, PASSENGERS, PRICE, Location, open_warehouse
+from starwright.flights.screening import accepted_tickets
 from starwright.operators.history import dated_versions
 from starwright.operators.joins import Lookup, look_up
 from starwright.operators.ordering import rank_descending
@@ -36,10 +27,6 @@ def sightings(tickets: DataFrame) -> DataFrame:
     return tickets.selectExpr("received_at", "row_id", *member).dropna(subset="passenger_id")
 
 
-def _accepted_sightings(spark: SparkSession, folder: str) -> DataFrame:
-    return sightings(accepted(fill_ages(screen(read_tickets(spark, folder)))))
-
-
 def merge_latest_attributes(warehouse: Warehouse, seen: DataFrame) -> Warehouse:
     """Overwrite each passenger's stored attributes with their latest sighting, and insert unknown passengers.
 
@@ -61,7 +48,7 @@ def merge_latest_attributes(warehouse: Warehouse, seen: DataFrame) -> Warehouse:
 def passenger_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the folder's accepted tickets into a copy of its passenger dimension, and give each row's outcome."""
     before = open_warehouse(spark, folder).copy(output or new_folder(spark, "warehouse"))
-    after = merge_latest_attributes(before, _accepted_sightings(spark, folder))
+    after = merge_latest_attributes(before, sightings(accepted_tickets(spark, folder)))
     earlier = before.read(PASSENGERS).select(PASSENGERS.id, F.struct(*_ATTRIBUTES).alias("earlier"))
     outcome = (
         F.when(F.isnull("earlier"), "inserted")
@@ -74,7 +61,7 @@ def passenger_upsert(spark: SparkSession, folder: str, output: str | None = None
 def passenger_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each passenger's attributes as dated versions, in the order in which their accepted tickets arrived."""
     with staging_area(spark) as stage:
-        seen = stage(_accepted_sightings(spark, folder))
+        seen = stage(sightings(accepted_tickets(spark, folder)))
         versions = dated_versions(seen, "passenger_id", _ATTRIBUTES, "received_at", "row_id")
     tables = {"passenger_versions": versions.withColumnRenamed("sightings", "tickets")}
     return publish(spark, output or new_folder(spark, "history"), tables).read("passenger_versions")

@@ -11,7 +11,7 @@ from starwright.errors import DataQualityError
 from starwright.flights.cleaning import PRICE_CELLS, clean_cells, fill_ages
 from starwright.flights.schema import FLIGHT_STAR, TICKET_CELLS, read_tickets
 from starwright.functions.missing import is_missing
-from starwright.sources.scratch import new_folder, staging_area
+from starwright.sources.scratch import new_folder
 from starwright.sources.store import TableStore, publish
 from starwright.sources.tables import require_columns
 
@@ -70,9 +70,13 @@ def separate_tickets(raw: DataFrame, output: str, *, strict: bool = False) -> Ta
     screened = screen(raw)
     if strict:
         fail_on_rejects(screened)
-    with staging_area(raw.sparkSession) as stage:
-        screened = fill_ages(stage(screened))
-        return publish(raw.sparkSession, output, {ACCEPTED: accepted(screened), QUARANTINE: rejected(screened)})
+    tables = {ACCEPTED: accepted(fill_ages(screened)), QUARANTINE: rejected(screened).hint("rebalance")}
+    return publish(raw.sparkSession, output, tables)
+
+
+def accepted_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's cleaned tickets that conform to the warehouse's types and lengths."""
+    return accepted(fill_ages(screen(read_tickets(spark, folder))))
 
 
 def load_rejects(spark: SparkSession, folder: str, output: str | None = None, *, strict: bool = False) -> DataFrame:

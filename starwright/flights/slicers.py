@@ -108,6 +108,32 @@ def sliced_measures(
     return totals.groupBy(*grouped).agg(*measures(*names)).toDF(*by, *names)
 
 
+def cards_for_airlines(
+    spark: SparkSession, location: Location, airlines: Sequence[str] = MAIN_CARRIERS.airlines
+) -> DataFrame:
+    """The KPI cards for some airline names."""
+    return sliced_measures(spark, location, Slicers(airlines=airlines))
+
+
+def cards_for_destinations(
+    spark: SparkSession, location: Location, codes: Sequence[str] = MAIN_CARRIERS.destinations
+) -> DataFrame:
+    """The KPI cards for the flights to some airports."""
+    return sliced_measures(spark, location, Slicers(destinations=codes))
+
+
+def cards_for_months(
+    spark: SparkSession, location: Location, months: tuple[int, int] = MAIN_CARRIERS.months
+) -> DataFrame:
+    """The KPI cards for a range of departure months, in any year."""
+    return sliced_measures(spark, location, Slicers(months=months))
+
+
+def cards_for_year(spark: SparkSession, location: Location, year: int = MAIN_CARRIERS.year) -> DataFrame:
+    """The KPI cards for one year of departures."""
+    return sliced_measures(spark, location, Slicers(year=year))
+
+
 def slicer_options(spark: SparkSession, location: Location, slicers: Slicers = MAIN_CARRIERS) -> DataFrame:
     """Each slicer's choices, with the flights that each would show under the other slicers' selections."""
     totals = open_warehouse(spark, location).totals(**slicers.labels)

@@ -1,7 +1,3 @@
-SELECT {{functions/title_case table_name}} AS tabla, count(id) AS total_registros
-FROM {{flights/table_names}}
-LEFT JOIN (
-    SELECT table_name, id FROM {{flights/stored_members}} UNION ALL SELECT 'fact_vuelos', id_hecho FROM fact_vuelos
-) USING (table_name)
-GROUP BY table_name
+SELECT {{functions/title_case table_name}} AS tabla, row_count AS total_registros
+FROM {{flights/row_counts}}
 ORDER BY total_registros DESC, tabla

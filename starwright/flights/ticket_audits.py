@@ -9,6 +9,18 @@ from starwright.functions.datetimes import iso_text, parse_timestamp
 from starwright.functions.missing import MISSING_MARKERS, is_missing
 from starwright.operators.reshaping import cells_of
 
+# Readable values that can't be true, as conditions on a ticket before defaults are filled in.
+PLAUSIBILITY_RULES = {
+    "arrives_before_departure": "arrival_datetime < departure_datetime",
+    "booked_after_departure": "booking_datetime > departure_datetime",
+    "received_before_departure": "received_at < departure_datetime",
+    "returns_to_origin": "origin_airport = destination_airport",
+    "more_bags_checked_than_carried": "bags_checked > bags_total",
+    "impossible_age": "passenger_age NOT BETWEEN 0 AND 120",
+    "price_not_positive": "ticket_price_usd_est <= 0",
+    "negative_duration": "duration_min < 0",
+}
+
 
 def cleaning_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For each ticket column, the cells that were missing, unreadable, defaulted, rewritten or left null."""
@@ -41,6 +53,20 @@ def cleaning_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def implausible_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery and rule, the tickets that have the values to be tested and those that break it.
+
+    Such tickets load without complaint, so a rise here is the only sign that a seller's export has changed.
+    """
+    tickets = read_cells(read_tickets(spark, folder))
+    verdicts = tickets.selectExpr("batch_no", *[f"{test} AS {rule}" for rule, test in PLAUSIBILITY_RULES.items()])
+    return (
+        verdicts.unpivot("batch_no", list(PLAUSIBILITY_RULES), "rule", "broken")
+        .groupBy("batch_no", "rule")
+        .agg(F.count("broken").alias("tested"), F.count_if("broken").alias("violations"))
+    )
+
+
 def _both_readings(column: str) -> dict[str, Column]:
     return {"month_first": parse_timestamp(F.col(column)), "day_first": parse_timestamp(F.col(column), day_first=True)}
 

@@ -22,6 +22,11 @@ def check_unique_keys(spark: SparkSession, location: Location, output: str | Non
     return key_summary(warehouse, findings.read("key_violations"))
 
 
+def offending_keys(spark: SparkSession, location: Location) -> DataFrame:
+    """Every primary or natural key that is repeated or has a null part, as a JSON list, with its count."""
+    return key_violations(open_warehouse(spark, location)).withColumn("key_value", F.to_json("key_value"))
+
+
 def check_foreign_keys(spark: SparkSession, location: Location) -> DataFrame:
     """For each of the nine foreign keys, the facts whose id is null, has no member, or resolves."""
     return foreign_key_summary(open_warehouse(spark, location))

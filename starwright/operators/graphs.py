@@ -81,12 +81,12 @@ def _random_walk(edges: DataFrame, nodes: DataFrame, size: int, damping: float)
 
 
 def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each node's score before the first step, as ``x0``, and after every step, as ``x1``, ``x2`` and so on."""
-    trail = scores.toDF("node", "x0")
-    for step in range(_STEPS):
-        earlier = [F.expr(f"max(IF(source <=> target, x{i}, NULL)) AS x{i}") for i in range(step + 1)]
-        moved = trail.join(moves, F.equal_null("node", "source")).groupBy(F.col("target").alias("node"))
-        trail = moved.agg(*earlier, F.expr(f"sum(x{step} * chance) AS x{step + 1}"))
+    """Each node's scores before the first step and after every step, as the array ``x``."""
+    along = F.equal_null("node", "source")
+    extended = F.expr("array_append(first(IF(source <=> target, x, NULL), true), sum(element_at(x, -1) * chance))")
+    trail = scores.selectExpr("node", "array(score) AS x")
+    for _ in range(_STEPS):
+        trail = trail.join(moves, along).groupBy("target").agg(extended).toDF("node", "x")
     return trail
 
 
@@ -96,7 +96,7 @@ def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float]:
     A pair of nodes that only point to each other makes the plain walk need well over a hundred steps.
     Reduced rank extrapolation cancels such slow swings, and needs only the products of the steps' changes.
     """
-    changes = [f"(x{i + 1} - x{i})" for i in range(_STEPS)]
+    changes = [f"(x[{i + 1}] - x[{i}])" for i in range(_STEPS)]
     products = [f"array({', '.join(f'sum({one} * {other})' for other in changes)})" for one in changes]
     gram = np.array(trail.selectExpr(*products).first())
     sizes = np.sqrt(gram.diagonal()).clip(min=1e-30)
@@ -106,5 +106,5 @@ def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float]:
         return " + ".join(f"{weight:.17e}D * {term}" for weight, term in zip(weights / weights.sum(), terms))
 
     mixed_change, last_change = trail.selectExpr(f"sum(abs({mixed(changes)}))", f"sum(abs{changes[-1]})").first()
-    score = mixed([f"x{i + 1}" for i in range(_STEPS)]) if mixed_change < last_change else f"x{_STEPS}"
+    score = mixed([f"x[{i + 1}]" for i in range(_STEPS)]) if mixed_change < last_change else f"x[{_STEPS}]"
     return trail.selectExpr("node", f"{score} AS score"), min(mixed_change, last_change)

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import Lookup, look_up
+from starwright.operators.reshaping import union_all
 from starwright.sources.scratch import checkpoint, staging_area
 
 
 def digest(*parts: Column | str) -> Column:
-    """A 128-bit key that stands for the parts, however long they are."""
-    return F.unhex(F.md5(F.to_json(F.struct(*parts))))
+    """A 128-bit key that stands for the non-null parts, however long they are."""
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("high"), F.xxhash64(F.lit(2), *parts).alias("low"))
 
 
 def one_edit_keys(names: DataFrame, node: str, text: str, *must_agree: str) -> DataFrame:
@@ -35,9 +36,11 @@ def groups_by_shared_key(keys: DataFrame) -> DataFrame:
     """
     with staging_area(keys.sparkSession) as stage:
         keys = stage(keys)
-        ends = keys.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("largest"))
-        shared = ends.where(F.col("other") != F.col("largest")).drop("largest")
-        return connected_components(look_up(keys, [Lookup(shared, ["key"], "inner")], ["node"]))
+        holders = keys.groupBy("key").agg(F.min("node"), F.max("node"), F.count("*")).toDF("key", "other", "node", "n")
+        shared = stage(holders.where("node != other"))
+        # Most shared keys have two holders, whom the aggregate has already linked.
+        crowded = Lookup(shared.where("n > 2").select("key", "other"), ["key"], "inner")
+        return connected_components(union_all([shared, look_up(keys, [crowded], ["node"])]))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.datetimes import parse_timestamp
 from starwright.functions.missing import is_marker, is_missing
 from starwright.functions.numbers import parse_number
-from starwright.functions.text import PADDING_PATTERN, is_blank
+from starwright.functions.text import PADDING_PATTERN, is_blank, strip
 from starwright.functions.totals import distinct_sketch
 from starwright.operators.reshaping import cells_of, union_all, with_null_row
 
@@ -72,6 +72,21 @@ def column_types(tables: Tables) -> DataFrame:
     return counts.withColumn("inferred_type", inferred)
 
 
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Convert every text column to the type that :func:`column_types` finds for it, so no value is lost."""
+    readers = {
+        "bigint": lambda cell: strip(cell).try_cast("bigint"),
+        "double": parse_number,
+        "boolean": lambda cell: strip(cell).try_cast("boolean"),
+        "timestamp": parse_timestamp,
+    }
+    # Headers can hold dots and other characters that Spark would take for syntax.
+    plain = rows.toDF(*[f"column_{position}" for position in range(len(rows.columns))])
+    types = column_types({"rows": plain}).select("column_name", "inferred_type").collect()
+    typed = {column: readers[sql_type](F.col(column)) for column, sql_type in types if sql_type in readers}
+    return plain.withColumns(typed).toDF(*rows.columns)
+
+
 def column_cardinality(tables: Tables) -> DataFrame:
     """Per column, its non-null cells, the longest one, and an estimate of how many are distinct."""
     return (

@@ -33,9 +33,11 @@ def _register_table(warehouse: Warehouse, database: str, table: Table) -> None:
 
 
 def _load_number(folder: str) -> int:
-    """The revision that wrote a folder; 0 for a plain table that was there before the first."""
+    """The revision that wrote a folder."""
     prefix = folder.rpartition("/")[2].partition("-")[0]
-    return int(prefix) if prefix.isdigit() else 0
+    if not prefix.isdigit():
+        raise ValueError(f"{folder} wasn't written by a load and may be a single file; compact the warehouse first")
+    return int(prefix)
 
 
 def _quoted(text: str) -> str:

@@ -61,8 +61,7 @@ def _repointed_facts(warehouse: Warehouse, surplus: dict[Dimension, DataFrame])
 
 
 def compact(warehouse: Warehouse) -> Warehouse:
-    """Rewrite, in id order, the tables that many small loads have left in many folders."""
-    star, store = warehouse.star, warehouse.store
-    scattered = [table for table in (*star.dimensions, star.traced_fact) if len(store.folders(table.name)) > 1]
-    tables = {table.name: warehouse.read(table).orderBy(table.id) for table in scattered}
-    return Warehouse(star, publish(warehouse.spark, store.location, tables))
+    """Rewrite each table into one folder, in id order. Many small loads leave many small files."""
+    star = warehouse.star
+    tables = {table.name: warehouse.read(table).orderBy(table.id) for table in (*star.dimensions, star.traced_fact)}
+    return Warehouse(star, publish(warehouse.spark, warehouse.store.location, tables))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,7 +60,14 @@ class Warehouse:
 
     def emptied(self) -> Warehouse:
         """This warehouse seen as empty, so that the next load replaces its content instead of adding to it."""
-        return Warehouse(self.star, replace(self.store, listings={}, progress={}))
+        return Warehouse(self.star, self.store.without([table.name for table in self.star.tables]))
+
+    def sql(self, query: str) -> DataFrame:
+        """Run a Spark SQL query in which the warehouse's tables go by their names, in any letter case."""
+        tables = {table.name: self.read(table) for table in self.star.tables}
+        named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        verbatim = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {named} ({verbatim}\n)", **tables)
 
     def facts(self, *, required: Collection[Role] = (), **labels: Label) -> DataFrame:
         """One row per fact, with its lineage and the named labels, as in ``facts(origin=ORIGIN["airport_code"])``.

@@ -76,6 +76,11 @@ class TableStore:
         """Begin the next revision."""
         return Revision(self.spark, self.location, self.number + 1, dict(self.listings), dict(self.progress))
 
+    def without(self, names: Sequence[str]) -> TableStore:
+        """This store as if these tables were empty and no progress had been made."""
+        listings = {**self.listings, **dict.fromkeys(names, _Listing(None, []))}
+        return TableStore(self.spark, self.location, self.number, listings, {})
+
     def copy(self, names: Sequence[str], location: str) -> TableStore:
         """Start an independent store with these tables. Files never change, so the two can share them."""
         files, own_path = filesystem.resolve(self.spark, self.location)
