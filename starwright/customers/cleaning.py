@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.datetimes import parse_timestamp
-from starwright.functions.missing import MISSING_MARKERS, null_if_marker
+from starwright.functions.missing import without_markers
 from starwright.functions.numbers import parse_number, round_money
 from starwright.functions.text import strip, title_case
 from starwright.operators.reshaping import union_all
@@ -29,10 +29,9 @@ def read_customers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_customers", CUSTOMER_CELLS)
 
 
-def _without_markers(raw: DataFrame) -> DataFrame:
+def _cells(raw: DataFrame) -> DataFrame:
     require_columns(raw, CUSTOMER_CELLS)
-    markers = [F.lit(marker) for marker in MISSING_MARKERS]
-    return raw.select(*[null_if_marker(F.col(cell), markers).alias(cell) for cell in CUSTOMER_CELLS])
+    return without_markers(raw.select(*CUSTOMER_CELLS), CUSTOMER_CELLS)
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def clean(raw: DataFrame) -> DataFrame:
     Copies are judged as written, so two rows that differ only in case both stay. Dates are read day
     first, and spend that is missing or unreadable counts as 0.
     """
-    complete = _without_markers(raw).distinct().dropna(subset=list(REQUIRED))
+    complete = _cells(raw).distinct().dropna(subset=list(REQUIRED))
     return complete.fillna(UNKNOWN_CITY, "ciudad").withColumns(
         {
             "nombre": title_case(strip(F.col("nombre"))),
@@ -83,7 +82,7 @@ def row_outcomes(raw: DataFrame) -> DataFrame:
 
     A row that occurs several times is listed twice: once for itself, and once for all its duplicates.
     """
-    rows = _without_markers(raw).groupBy(*CUSTOMER_CELLS).count()
+    rows = _cells(raw).groupBy(*CUSTOMER_CELLS).count()
     outcome = F.coalesce(*[F.when(F.isnull(field), reason) for field, reason in REQUIRED.items()], F.lit("kept"))
     shares = F.stack(F.lit(2), outcome, F.lit(1).cast("bigint"), F.lit("duplicate"), F.col("count") - 1)
     return rows.select(*CUSTOMER_CELLS, shares.alias("outcome", "row_count")).where("row_count > 0")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.text import is_blank
@@ -33,6 +33,8 @@ def is_present(cell: Column, markers: Markers = MISSING_MARKERS) -> Column:
     return ~(is_marker(cell, markers) | is_blank(cell))
 
 
-def null_if_marker(cell: Column, markers: Markers = MISSING_MARKERS) -> Column:
-    """The cell as written, or null if it is empty or a marker. Cells of only white space stay."""
-    return F.when(~is_marker(cell, ["", *markers]), cell)
+def without_markers(rows: DataFrame, columns: Sequence[str], markers: Markers = MISSING_MARKERS) -> DataFrame:
+    """Turn the empty cells and the markers of some columns into nulls. Cells of only white space stay."""
+    literals = [F.lit(marker) for marker in ("", *markers)]
+    cells = {column: F.col(column) for column in columns}
+    return rows.withColumns({column: F.when(~is_marker(cell, literals), cell) for column, cell in cells.items()})

@@ -59,8 +59,9 @@ def strip_hidden(text: Column) -> Column:
 
 def tidy(text: Column) -> Column:
     """Remove hidden characters and surplus spaces. Text with nothing left becomes null."""
-    tidied = F.nullif(F.trim(F.regexp_replace(strip_hidden(text), r"\p{Z}++", " ")), F.lit(""))
-    return F.when(text.rlike(_ALREADY_TIDY), text).otherwise(tidied)
+    words = F.filter(F.split(strip_hidden(text), r"\p{Z}"), lambda word: word != "")
+    has_words = text.rlike(r"[^\p{Cc}\p{Cf}\p{Z}]")
+    return F.when(text.rlike(_ALREADY_TIDY), text).when(has_words, F.array_join(words, " "))
 
 
 def comparable(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starwright.functions.text import tidy, title_case
@@ -11,6 +11,9 @@ from starwright.sources.scratch import checkpoint
 
 SYNONYM_COLUMNS = ("column_name", "spelling", "canonical")
 
+# A list of at most this many rules becomes part of the expressions, which saves one join per column.
+INLINE_RULES = 200
+
 
 def _rules(synonyms: DataFrame) -> DataFrame:
     """One canonical value per column and spelling. The list is kept by hand, so the smallest wins a conflict."""
@@ -23,14 +26,28 @@ def standardize_columns(tidied: DataFrame, columns: Sequence[str], synonyms: Dat
 
     Synonyms don't chain, and a canonical value is used exactly as the list writes it.
     """
-    rules = checkpoint(_rules(synonyms))
-    spelled = tidied.withColumns({f"_{column}_spelling": F.lower(column) for column in columns})
+    rules = _rules(synonyms)
+    few = rules.take(INLINE_RULES + 1)
+    if len(few) <= INLINE_RULES:
+        matched, listed = tidied, {column: _inline_lookup(column, few) for column in columns}
+    else:
+        matched, listed = _join_rules(tidied, columns, checkpoint(rules)), {c: f"_{c}_listed" for c in columns}
+    standard = {column: F.coalesce(listed[column], title_case(F.col(column))) for column in columns}
+    return matched.withColumns(standard).select(*tidied.columns)
+
+
+def _inline_lookup(column: str, rules: Sequence[Row]) -> Column:
+    texts = [F.lit(text) for rule in rules if rule.column_name == column for text in (rule.spelling, rule.canonical)]
+    return F.try_element_at(F.create_map(*texts), F.lower(column)) if texts else F.lit(None)
+
+
+def _join_rules(tidied: DataFrame, columns: Sequence[str], rules: DataFrame) -> DataFrame:
     lookups = []
     for column in columns:
         own_rules = rules.where(F.col("column_name") == column).drop("column_name")
         lookups.append(Lookup(own_rules.toDF(f"_{column}_spelling", f"_{column}_listed"), [f"_{column}_spelling"]))
-    standard = {column: F.coalesce(f"_{column}_listed", title_case(F.col(column))) for column in columns}
-    return look_up(spelled, lookups, tidied.columns).withColumns(standard).select(*tidied.columns)
+    spelled = tidied.withColumns({f"_{column}_spelling": F.lower(column) for column in columns})
+    return look_up(spelled, lookups, tidied.columns)
 
 
 def standardize_cells(cells: DataFrame, synonyms: DataFrame) -> DataFrame:

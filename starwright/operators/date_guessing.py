@@ -1,7 +1,7 @@
 """Reading dates whose format nobody declared, cell by cell.
 
-The zone and the time of day are lifted out of the text, and what remains is rewritten as a numeric
-date, so that :func:`~starwright.functions.datetimes.parse_timestamp` has the last word on validity.
+Where :func:`~starwright.functions.datetimes.parse_timestamp` can't read a cell, the zone and the time of
+day are lifted out of it, the rest is rewritten as a numeric date, and that function gets a second try.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,7 @@ _ZONE = r"(?<=:\d\d|:\d\d[.,]\d{1,9}|[ap]m|m\.) ?(z|(?:utc|gmt)?[+-]\d\d?(?::?\d
 # An hour that minutes or AM/PM follow; then those minutes and seconds; then the A or P.
 _TIME = r"(?<![\d:])(\d\d?)(?=:\d\d| ?[ap]\.? ?m\b)(:\d\d(?::\d\d)?)?(?:[.,]\d++)?(?: ?([ap])\.? ?m\b\.?)?"
 _ORDINAL_SUFFIX = r"(?<=\d)(?:st|nd|rd|th|º)(?!\p{L})"
+_NOT_THE_DATE = rf"{_TIME}|{_ORDINAL_SUFFIX}|(?<!\p{{L}})(?:{FILLER_WORDS})(?!\p{{L}})"
 
 # Rewrites that bring a date towards three numbers. A month name has become "#" and its number by then.
 _DATE_REWRITES = (
@@ -60,30 +61,35 @@ def guess_timestamps(rows: DataFrame, column: str, day_first: Column) -> DataFra
     day (as its first), hours without minutes ("5 pm") and zone offsets. ``day_first`` says which order
     to prefer when day and month are both numbers. Text that is no date gives nulls.
     """
-    text = F.regexp_replace(F.lower(strip(F.col(column))), r"[\p{Z}\t]++", " ")
-    text = F.regexp_replace(text, r"\A(\d{8})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)", "$1 $2:$3:$4")
-    text = F.regexp_replace(text, r"(?<=\d)t(?=\d)", " ")
-    parts = (
-        rows.withColumn("_text", text)
-        .withColumns({"_zone": F.regexp_extract("_text", _ZONE, 1), "_text": F.regexp_replace("_text", _ZONE, "")})
-        .withColumn("_text", F.concat(_numeric_date(F.col("_text")), _time_of_day(F.col("_text"))))
-    )
+
+    def parsed(name: str) -> Column:
+        return F.when(day_first, parse_timestamp(F.col(name), day_first=True)).otherwise(parse_timestamp(F.col(name)))
+
     text = F.col("_text")
-    local_time = F.when(day_first, parse_timestamp(text, day_first=True)).otherwise(parse_timestamp(text))
-    offset = F.when(F.isnotnull("local_time"), _offset_minutes(F.col("_zone")))
-    return parts.withColumn("local_time", local_time).withColumn("utc_offset_minutes", offset).drop("_text", "_zone")
+    return (
+        rows.withColumn("local_time", parsed(column))
+        .withColumn("_text", F.when(F.isnull("local_time"), _evened_out(F.col(column))))
+        .withColumns({"_zone": F.regexp_extract(text, _ZONE, 1), "_text": F.regexp_replace(text, _ZONE, "")})
+        .withColumns({"_time": _time_of_day(text), "_text": F.regexp_replace(text, _NOT_THE_DATE, " ")})
+        .withColumn("_text", F.concat(_numeric_date(text), "_time"))
+        .withColumn("local_time", F.coalesce("local_time", parsed("_text")))
+        .withColumn("utc_offset_minutes", F.when(F.isnotnull("local_time"), _offset_minutes(F.col("_zone"))))
+        .drop("_text", "_zone", "_time")
+    )
 
 
-def _whole_word(alternatives: str) -> str:
-    return rf"(?<!\p{{L}})(?=\p{{L}})(?:{alternatives})(?!\p{{L}})"
+def _evened_out(cell: Column) -> Column:
+    """The text in lower case, with single spaces, and with its time set apart from its date."""
+    text = F.regexp_replace(F.lower(strip(cell)), r"[\p{Z}\t]++", " ")
+    text = F.regexp_replace(text, r"\A(\d{8})[t ]?(\d\d)(\d\d)(\d\d)(?!\d)", "$1 $2:$3:$4")
+    return F.regexp_replace(text, r"(?<=\d)t(?=\d)", " ")
 
 
 def _numeric_date(text: Column) -> Column:
-    date = F.regexp_replace(text, f"{_TIME}|{_ORDINAL_SUFFIX}|{_whole_word(FILLER_WORDS)}", " ")
-    named = date
-    for number, names in enumerate(MONTH_NAMES, start=1):
-        named = F.regexp_replace(named, _whole_word(names), f" #{number} ")
-    date = F.trim(F.regexp_replace(F.when(text.rlike("[a-z]{3}"), named).otherwise(date), r"[ ,./'-]++", " "))
+    word = F.regexp_extract(text, r"\p{L}++", 0)
+    is_month = F.transform(F.lit([names.split("|") for names in MONTH_NAMES]), lambda names: F.array_contains(names, word))
+    date = F.regexp_replace(text, F.lit(r"\p{L}++"), F.format_string(" #%d ", F.array_position(is_month, True)))
+    date = F.trim(F.regexp_replace(date, r"[ ,./'-]++", " "))
     for pattern, replacement in _DATE_REWRITES:
         date = F.regexp_replace(date, pattern, replacement)
     return date

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.ordering import POSITION, SLICE, sliced
-from starwright.sources.scratch import checkpoint
+from starwright.operators.ordering import POSITION, SLICE, slice_count, sliced
 
 
 def dated_versions(
@@ -19,8 +18,10 @@ def dated_versions(
     across their borders, so even a key with most of the rows is shared among many tasks.
     """
     states = sightings.select(key, seen_at, tie_break, F.struct(*attributes).alias("state"))
-    runs = checkpoint(_runs_within_slices(sliced(states.orderBy(key, seen_at, tie_break)), key, seen_at))
-    numbered = runs.join(_slice_borders(runs, key), [key, SLICE]).withColumns(
+    states = sliced(states.orderBy(key, seen_at, tie_break))
+    slices = slice_count(states)
+    runs = _runs_within_slices(states.repartitionById(slices, SLICE), key, seen_at)
+    numbered = runs.join(_slice_borders(runs, key).repartitionById(slices, SLICE), [key, SLICE]).withColumns(
         {"version_no": F.col("versions_before") + F.col("run"), "valid_to": F.coalesce("valid_to", "next_slice_from")}
     )
     versions = numbered.groupBy(key, "version_no", "state").agg(

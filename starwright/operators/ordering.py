@@ -25,10 +25,15 @@ def sliced(ordered: DataFrame) -> DataFrame:
     return checkpoint(ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
 
 
+def slice_count(rows: DataFrame) -> int:
+    """How many slices :func:`sliced` made."""
+    return max(1, rows.rdd.getNumPartitions())
+
+
 def number_rows(ordered: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Number the result of an ``orderBy`` from ``after + 1``, without gaps."""
     rows = sliced(ordered)
-    shifts = [after + 1] * max(1, rows.rdd.getNumPartitions())
+    shifts = [after + 1] * slice_count(rows)
     if len(shifts) > 1:
         for index, first_position, size in sorted(rows.groupBy(SLICE).agg(F.min(POSITION), F.count("*")).collect()):
             shifts[index] = after + 1 - first_position
@@ -52,8 +57,11 @@ def running_counts(counts: DataFrame, keys: Sequence[str], order: Column) -> Dat
         F.sum("count").over(group).alias("count_total"),
     )
     within_slice = F.sum("count").over(Window.partitionBy("_group", SLICE).orderBy(POSITION)) - F.col("count")
+    # Hashing could send several slices to one task; this gives each its own, for both the join and the window.
+    slices = slice_count(rows)
     return (
-        rows.join(offsets, ["_group", SLICE])
+        rows.repartitionById(slices, SLICE)
+        .join(offsets.repartitionById(slices, SLICE), ["_group", SLICE])
         .withColumn("count_before", F.col("_offset") + within_slice)
         .drop("_group", "_offset", SLICE, POSITION)
     )

@@ -80,11 +80,8 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
         "boolean": lambda cell: strip(cell).try_cast("boolean"),
         "timestamp": parse_timestamp,
     }
-    # Headers can hold dots and other characters that Spark would take for syntax.
-    plain = rows.toDF(*[f"column_{position}" for position in range(len(rows.columns))])
-    types = column_types({"rows": plain}).select("column_name", "inferred_type").collect()
-    typed = {column: readers[sql_type](F.col(column)) for column, sql_type in types if sql_type in readers}
-    return plain.withColumns(typed).toDF(*rows.columns)
+    types = column_types({"rows": rows}).select("column_name", "inferred_type").collect()
+    return rows.withColumns({name: readers[sql_type](F.col(name)) for name, sql_type in types if sql_type in readers})
 
 
 def column_cardinality(tables: Tables) -> DataFrame:

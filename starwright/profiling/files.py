@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.functions.missing import MISSING_MARKERS
+from starwright.functions.missing import MISSING_MARKERS, without_markers
 from starwright.operators.profiles import with_inferred_types
 from starwright.sources.csv_files import STRICT_READING
 
@@ -17,4 +17,6 @@ def scan_csv(
     Unlike Spark's ``inferSchema``, this knows decimal commas, mixed date formats and more than one marker.
     """
     text = spark.read.options(**STRICT_READING, multiLine=multiline).csv(files)
-    return with_inferred_types(text.replace(["", *markers], None))
+    # Headers can hold dots and other characters that Spark would take for syntax.
+    plain = text.toDF(*[f"column_{position}" for position in range(len(text.columns))])
+    return with_inferred_types(without_markers(plain, plain.columns, markers)).toDF(*text.columns)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.missing import MISSING_MARKERS, null_if_marker
+from starwright.functions.missing import MISSING_MARKERS, without_markers
 
 DIALECT = {
     "header": "true",
@@ -58,15 +58,13 @@ def split_lines(lines: DataFrame, columns: Sequence[str], markers: Sequence[str]
     """
     line = F.col("line_text")
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}+\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    split = lines.where(line.rlike(r"[^ \t]")).select("file_name", line, F.when(well_formed, fields).alias("fields"))
-    cells = split.select(
-        "file_name",
-        F.when(F.isnull("fields"), line).alias("bad_line"),
-        *[_unquote(F.get("fields", position)).alias(column) for position, column in enumerate(columns)],
-    )
-    literals = [F.lit(marker) for marker in markers]
-    return cells.withColumns({column: null_if_marker(F.col(column), literals) for column in columns})
+    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted)
+    split = lines.where(line.rlike(r"[^ \t]")).select("file_name", line, fields.alias("fields"))
+    split = split.withColumn("fields", F.when(F.array_size("fields") <= len(columns), F.col("fields")))
+    cells = [f"get(fields, {position}) AS {column}" for position, column in enumerate(columns)]
+    records = split.selectExpr("file_name", "IF(fields IS NULL, line_text, NULL) AS bad_line", *cells)
+    return without_markers(records, columns, markers)
 
 
 def _unquote(field: Column) -> Column:

@@ -69,7 +69,8 @@ def test_comparable_names(spark):
 def test_only_exact_markers_are_missing(spark):
     cases = {None: True, "": True, " \t": True, "N/A": True, "1.#QNAN": True, " NA": False, "Na": False, "0": False}
     assert_maps(spark, missing.is_missing, cases)
-    assert_maps(spark, missing.null_if_marker, {"": None, "null": None, " ": " "})
+    cells = frame(spark, [("", "null", " ")], "a string, b string, c string")
+    assert missing.without_markers(cells, cells.columns).first() == (None, None, " ")
     assert_maps(spark, lambda cell: missing.is_missing(cell, ["?"]), {"?": True, "NA": False})
 
 

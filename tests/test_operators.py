@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.operators import graphs, grouping, history, matching, medians, ordering, profiles, sampling
-from starwright.operators.categories import standardize_columns
+from starwright.operators.categories import INLINE_RULES, standardize_columns
 from starwright.operators.joins import Lookup, look_up
 from tests.builders import frame, session_settings, tuples
 
@@ -176,8 +176,10 @@ def test_page_rank_solves_its_equations_with_dead_ends_and_traps(spark):
     assert [score for _, score in scores] == pytest.approx(expected, abs=1e-10)
 
 
-def test_synonyms_ignore_case_settle_conflicts_and_do_not_chain(spark):
+@pytest.mark.parametrize("further_rules", [0, INLINE_RULES])
+def test_synonyms_ignore_case_settle_conflicts_and_do_not_chain(spark, further_rules):
     rules = [("c", " SR ", "Senior"), ("c", "sr", "Lead"), ("c", "info", "IT"), ("c", "IT", "Tech"), ("c", "x", None)]
+    rules += [("c", f"spelling {no}", "Unused") for no in range(further_rules)]
     synonyms = frame(spark, [*rules, ("other", "x", "No")], "column_name string, spelling string, canonical string")
     rows = frame(spark, list(enumerate(["Sr", "INFO", "it", "x", None])), "no int, c string")
     assert tuples(standardize_columns(rows, ["c"], synonyms)) == list(enumerate(["Lead", "IT", "Tech", "X", None]))
