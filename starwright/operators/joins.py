@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # The sample only finds keys worth salting; it never decides which rows are joined.
 _HOT_KEY_SAMPLE = 0.01
+# Salts are hashed to partitions, so it takes several for each to get an even part.
+_SALTS_PER_PARTITION = 8
 
 
 class Lookup(NamedTuple):
@@ -59,7 +61,7 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int], spread_by: Sequence[str]) -> DataFrame:
     if not hot_hashes:
         return rows.join(lookup.table, list(lookup.keys), lookup.how)
-    salts = _shuffle_partitions(rows)
+    salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
     is_hot = F.xxhash64(*lookup.keys).isin(hot_hashes)
     # A salt computed from the row itself sends it to the same place when a lost task is rerun.
     own_salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")).otherwise(0)

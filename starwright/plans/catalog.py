@@ -5,39 +5,45 @@ from functools import partial
 from starwright.concurrency import in_parallel
 from starwright.plans.star import Table
 from starwright.plans.warehouse import Warehouse
+from starwright.sources import filesystem
 
 
 def register_database(warehouse: Warehouse, database: str) -> None:
     """Create the database and its typed tables if they are absent, and point them at the committed files.
 
-    The tables are external. Each folder of a table is one partition, numbered in the extra column
-    ``load_no``, so SQL readers never see an unfinished load either. Call this again after every load.
+    The tables are external. Each folder of a table is one partition, named in the extra column
+    ``load_id``, so SQL readers never see an unfinished load either. Call this again after every load.
     """
-    name = "`" + database.replace("`", "``") + "`"
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(warehouse.store.location)}")
-    in_parallel(warehouse.spark, [partial(_register_table, warehouse, name, table) for table in warehouse.star.tables])
+    spark, name = warehouse.spark, "`" + database.replace("`", "``") + "`"
+    location = filesystem.qualified(spark, warehouse.store.location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+    if filesystem.qualified(spark, spark.catalog.getDatabase(database).locationUri) != location:
+        raise ValueError(f"The database {database} belongs to another location than {location}")
+    in_parallel(spark, [partial(_register_table, warehouse, name, table) for table in warehouse.star.tables])
 
 
 def _register_table(warehouse: Warehouse, database: str, table: Table) -> None:
-    sql, name = warehouse.spark.sql, f"{database}.{table.name}"
-    sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.definition}, load_no int) USING parquet "
-        f"PARTITIONED BY (load_no) LOCATION {_quoted(f'{warehouse.store.location}/{table.name}')}"
+    spark, name = warehouse.spark, f"{database}.{table.name}"
+
+    def at(folder: str) -> str:
+        return f"LOCATION {_quoted(filesystem.qualified(spark, folder))}"
+
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.definition}, load_id string) "
+        f"USING parquet PARTITIONED BY (load_id) {at(f'{warehouse.store.location}/{table.name}')}"
     )
-    wanted = {f"load_no={_load_number(folder)}": folder for folder in warehouse.store.folders(table.name)}
-    registered = {row.partition for row in sql(f"SHOW PARTITIONS {name}").collect()}
-    if stale := [f"PARTITION ({partition})" for partition in registered - wanted.keys()]:
-        sql(f"ALTER TABLE {name} DROP {', '.join(stale)}")
-    if new := [f"PARTITION ({key}) LOCATION {_quoted(wanted[key])}" for key in wanted.keys() - registered]:
-        sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
-
-
-def _load_number(folder: str) -> int:
-    """The revision that wrote a folder."""
-    prefix = folder.rpartition("/")[2].partition("-")[0]
-    if not prefix.isdigit():
+    wanted = {_load_id(folder): folder for folder in warehouse.store.folders(table.name)}
+    registered = {row[0].removeprefix("load_id=") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if stale := [f"PARTITION (load_id = '{load}')" for load in registered - wanted.keys()]:
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(stale)}")
+    if new := [f"PARTITION (load_id = '{load}') {at(wanted[load])}" for load in wanted.keys() - registered]:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+
+
+def _load_id(folder: str) -> str:
+    if folder.endswith(".parquet"):
         raise ValueError(f"{folder} wasn't written by a load and may be a single file; compact the warehouse first")
-    return int(prefix)
+    return folder.rpartition("/")[2]
 
 
 def _quoted(text: str) -> str:

@@ -12,26 +12,43 @@ from starwright.plans.star import Dimension, Label, Star
 from starwright.plans.warehouse import Warehouse
 
 
+def _sightings(records: DataFrame, star: Star, dimension: Dimension, columns: list[str]) -> DataFrame:
+    """One row for each record and each of the dimension's roles in which it has a complete natural key."""
+    per_role = [
+        F.struct(*[F.expr(f"{role.sources[column]} AS {column}") for column in columns])
+        for role in star.roles_of(dimension)
+    ]
+    return records.select(F.inline(F.array(*per_role))).dropna(subset=dimension.match_key)
+
+
 def observed_members(records: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
     """One row per complete natural key that the records name, in any of the dimension's roles.
 
     Where records disagree on a member's attributes, the most frequent combination wins. Keeping them
     all would make every later lookup of that key multiply its facts.
     """
-    columns = [*dimension.match_key, *dimension.attributes]
-    per_role = [
-        F.struct(*[F.expr(f"{role.sources[column]} AS {column}") for column in columns])
-        for role in star.roles_of(dimension)
-    ]
-    sightings = records.select(F.inline(F.array(*per_role))).dropna(subset=dimension.match_key)
+    sightings = _sightings(records, star, dimension, [*dimension.match_key, *dimension.attributes])
     if dimension.attributes:
         return most_frequent(sightings, dimension.match_key, dimension.attributes)
     return sightings.distinct()
 
 
+def stored_keys(warehouse: Warehouse, dimension: Dimension, records: DataFrame) -> DataFrame:
+    """The ids and match keys of stored members, including all that the records name.
+
+    A small increment picks its members out of a large dimension during the scan, so that loading it
+    doesn't shuffle the whole dimension.
+    """
+    stored = dimension.matchable(warehouse.read(dimension))
+    if fits_broadcast(stored) or not fits_broadcast(records):
+        return stored
+    named = _sightings(records, warehouse.star, dimension, dimension.match_key).distinct()
+    return stored.join(F.broadcast(named), dimension.match_key, "left_semi")
+
+
 def unseen_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The members whose natural key no stored row has."""
-    keys = dimension.matchable(stored).drop(dimension.id)
+    """The members whose match key isn't among the stored ones."""
+    keys = stored.select(*dimension.match_key)
     # Before a shuffle, the copies of a key that reloads have stored many times are reduced to one.
     return members.join(keys if fits_broadcast(keys) else keys.distinct(), dimension.match_key, "left_anti")
 
@@ -56,12 +73,14 @@ def match_members(
     ``pick`` is the aggregate that reduces the ids of such copies to one value.
     """
     key_parts, lookups = {}, []
-    for role in warehouse.star.roles:
-        dimension = role.dimension
-        names = [f"_{role.foreign_key}_{column}" for column in dimension.match_key]
-        key_parts.update({name: F.expr(role.sources[column]) for name, column in zip(names, dimension.match_key)})
-        ids = dimension.matchable(warehouse.read(dimension)).groupBy(*dimension.match_key).agg(pick(dimension.id))
-        lookups.append(Lookup(ids.toDF(*names, role.foreign_key), names))
+    for dimension in warehouse.star.dimensions:
+        ids = stored_keys(warehouse, dimension, records).groupBy(*dimension.match_key).agg(pick(dimension.id))
+        for role in warehouse.star.roles_of(dimension):
+            parts = {f"_{role.foreign_key}_{part}": F.expr(role.sources[part]) for part in dimension.match_key}
+            lookups.append(Lookup(ids.toDF(*parts, role.foreign_key), list(parts)))
+            key_parts |= parts
+    # Small dimensions go first, so that ids have replaced their text keys before anything is shuffled.
+    lookups.sort(key=lambda lookup: not fits_broadcast(lookup.table))
     return look_up(records.withColumns(key_parts), lookups, [record_id]).drop(*key_parts)
 
 

@@ -73,6 +73,7 @@ class Warehouse:
         """One row per fact, with its lineage and the named labels, as in ``facts(origin=ORIGIN["airport_code"])``.
 
         A label is null where its role doesn't resolve. Such facts stay, unless the role is ``required``.
+        Roles are joined in the order named: put selective ones first, and those with wide labels last.
         """
         facts = self.read(self.star.traced_fact)
         return look_up(facts, self._lookups(labels, required), [self.star.fact.id])

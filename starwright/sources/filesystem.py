@@ -1,4 +1,4 @@
-"""Small files and listings on whatever file system the cluster's Hadoop settings resolve."""
+"""Small files on whatever file system the cluster's Hadoop settings resolve."""
 
 from uuid import uuid4
 
@@ -12,20 +12,18 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute URI."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, path = resolve(spark, location)
     return filesystem.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's children; none if the folder doesn't exist."""
-    filesystem, path = resolve(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = resolve(spark, location)

@@ -14,6 +14,7 @@ A location takes one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -52,12 +53,12 @@ class TableStore:
     def open(spark: SparkSession, location: str) -> TableStore:
         """The latest revision. Without one, plain ``<name>.parquet`` tables there are the starting point."""
         location = location.rstrip("/")
-        manifests = [name for name in filesystem.list_names(spark, f"{location}/_revisions") if name.endswith(".json")]
-        if not manifests:
+        number = _latest_revision(spark, location)
+        if number == 0:
             return TableStore(spark, location, 0, {}, {})
-        manifest = json.loads(filesystem.read_text(spark, f"{location}/_revisions/{manifests[-1]}"))
+        manifest = json.loads(filesystem.read_text(spark, _manifest(location, number)))
         listings = {name: _Listing(**listing) for name, listing in manifest["tables"].items()}
-        return TableStore(spark, location, manifest["revision"], listings, manifest["progress"])
+        return TableStore(spark, location, number, listings, manifest["progress"])
 
     def folders(self, name: str) -> list[str]:
         """Where the table's files are; nowhere if there is no such table."""
@@ -83,8 +84,7 @@ class TableStore:
 
     def copy(self, names: Sequence[str], location: str) -> TableStore:
         """Start an independent store with these tables. Files never change, so the two can share them."""
-        files, own_path = filesystem.resolve(self.spark, self.location)
-        origin = files.makeQualified(own_path).toString()
+        origin = filesystem.qualified(self.spark, self.location)
         listings = {}
         for name in names:
             schema, folders = self._listing(name)
@@ -150,8 +150,8 @@ class Revision(TableStore):
         """Publish everything written, along with the progress. Fails if another writer came first."""
         progress = {**self.progress, **progress}
         tables = {name: listing._asdict() for name, listing in sorted(self.listings.items())}
-        manifest = json.dumps({"revision": self.number, "progress": progress, "tables": tables})
-        filesystem.create_text(self.spark, f"{self.location}/_revisions/{self.number:08d}.json", manifest)
+        manifest = json.dumps({"progress": progress, "tables": tables})
+        filesystem.create_text(self.spark, _manifest(self.location, self.number), manifest)
         return TableStore(self.spark, self.location, self.number, dict(self.listings), progress)
 
     def _write(self, name: str, save: Callable[[str], None]) -> str:
@@ -160,6 +160,22 @@ class Revision(TableStore):
         return folder
 
 
+def _manifest(location: str, number: int) -> str:
+    return f"{location}/_revisions/{number:08d}.json"
+
+
+def _latest_revision(spark: SparkSession, location: str) -> int:
+    """Revisions are numbered without gaps, so the last is found without listing what a long stream has left."""
+
+    def is_unused(number: int) -> bool:
+        return not filesystem.exists(spark, _manifest(location, number))
+
+    beyond = 1
+    while not is_unused(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=is_unused)
+
+
 def _under(location: str, folder: str) -> str:
     return location + folder[1:] if folder.startswith("./") else folder
 

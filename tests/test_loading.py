@@ -135,8 +135,11 @@ def test_delivery_files_become_a_database(spark, tmp_path, output):
     assert ("status", "varchar(20)") in tuples(spark.sql("DESCRIBE deliveries.fact_vuelos"), "col_name", "data_type")
 
     register_database(compact(warehouse), "deliveries")
-    assert tuples(spark.table("deliveries.dim_aeropuerto")) == [(1, "AAA", 2), (2, "BBB", 2)]
-    assert warehouse.read(AIRPORTS).count() == 2
+    airports = [(1, "AAA"), (2, "BBB")]
+    assert tuples(spark.table("deliveries.dim_aeropuerto"), *AIRPORTS.columns) == airports
+    assert tuples(warehouse.read(AIRPORTS)) == airports
+    with pytest.raises(ValueError, match="belongs to another location"):
+        register_database(warehouse.copy(str(tmp_path / "copy")), "deliveries")
 
 
 def test_ticket_files_become_a_ranking(spark, tables, tmp_path, output):

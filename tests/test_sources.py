@@ -145,6 +145,14 @@ def test_an_append_completes_after_a_task_committed_unnoticed(spark, database, m
     assert tuples(database.read(spark, "t", ["id"], "id")) == tuples(rows)
 
 
+def test_an_existing_table_is_matched_by_column_name(spark, database):
+    database.execute(spark, "CREATE TABLE t (Amount DOUBLE, Id BIGINT)")
+    rows = frame(spark, [(1, 2.5), (2, None)], "id bigint, amount double")
+    database.create(rows, "t", "id")
+    database.append(rows, "t", "id")
+    assert tuples(database.read(spark, "t", rows.columns, "id"), *rows.columns) == tuples(rows)
+
+
 def test_a_refused_write_fails_the_job(spark, database):
     rows = frame(spark, [(1,), (1,)], "id bigint")
     database.create(rows, "t", "id")
