@@ -69,7 +69,7 @@ TIMES = Dimension(
     },
     key=("fecha", "hora"),
     key_as_named={
-        "instant": r"IF(hora RLIKE r'\A\d\d:\d\d:\d\d\z', try_cast(string(fecha) || ' ' || hora AS timestamp_ntz), NULL)"
+        "instant": r"try_cast(string(fecha) || ' ' || regexp_substr(hora, r'\A\d\d:\d\d:\d\d\z') AS timestamp_ntz)"
     },
     derived={
         "fecha": "date(instant)",

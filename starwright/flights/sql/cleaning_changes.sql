@@ -1,5 +1,6 @@
 WITH raw AS (
-    FROM raw_flights UNPIVOT INCLUDE NULLS (written FOR column_name IN (COLUMNS(* EXCLUDE (row_id, batch_no, received_at))))
+    FROM raw_flights
+    UNPIVOT INCLUDE NULLS (written FOR column_name IN (COLUMNS(* EXCLUDE (row_id, batch_no, received_at))))
 ), typed AS (
     FROM (SELECT row_id, COLUMNS(* EXCLUDE (row_id))::VARCHAR FROM {{flights/read_cells}})
     UNPIVOT INCLUDE NULLS (as_read FOR column_name IN (COLUMNS(* EXCLUDE (row_id))))

@@ -1,7 +1,9 @@
 WITH stored_rows (table_name, id, texts, cells) AS (
-    SELECT 'dim_aerolinea', id_aerolinea, [airline_code, nombre_aerolinea], [UNPACK(COLUMNS(*)::TEXT)] FROM dim_aerolinea
+    SELECT 'dim_aerolinea', id_aerolinea, [airline_code, nombre_aerolinea], [UNPACK(COLUMNS(*)::TEXT)]
+    FROM dim_aerolinea
     UNION ALL
-    SELECT 'dim_pasajero', id_pasajero, [passenger_id, genero, nacionalidad], [UNPACK(COLUMNS(*)::TEXT)] FROM dim_pasajero
+    SELECT 'dim_pasajero', id_pasajero, [passenger_id, genero, nacionalidad], [UNPACK(COLUMNS(*)::TEXT)]
+    FROM dim_pasajero
     UNION ALL SELECT 'dim_cabina', id_cabina, [clase, aeronave, asiento], [UNPACK(COLUMNS(*)::TEXT)] FROM dim_cabina
     UNION ALL SELECT 'dim_canal', id_canal, [canal_venta, metodo_pago], [UNPACK(COLUMNS(*)::TEXT)] FROM dim_canal
     UNION ALL SELECT 'dim_aeropuerto', id_aeropuerto, [airport_code], [UNPACK(COLUMNS(*)::TEXT)] FROM dim_aeropuerto

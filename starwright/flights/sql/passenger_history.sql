@@ -1,6 +1,7 @@
 WITH islands AS (
     SELECT *, row_number() OVER (PARTITION BY passenger_id ORDER BY received_at, row_id) AS place,
-        row_number() OVER (PARTITION BY passenger_id, genero, edad, nacionalidad ORDER BY received_at, row_id) AS own_place
+        row_number() OVER (PARTITION BY passenger_id, genero, edad, nacionalidad ORDER BY received_at, row_id)
+            AS own_place
     FROM {{flights/passenger_sightings}}
 )
 SELECT passenger_id, row_number() OVER runs AS version_no, genero, edad, nacionalidad,

@@ -14,7 +14,8 @@ FROM (
     SELECT 'flights_by_gender' AS report, row_number() OVER (ORDER BY total DESC, label NULLS FIRST) AS place, *
     FROM {{flights/flights_by_gender}} own (label, total)
     UNION ALL BY NAME
-    SELECT 'airline_revenue' AS report, row_number() OVER (ORDER BY round(revenue, 2) DESC, label NULLS FIRST) AS place, *
+    SELECT 'airline_revenue' AS report,
+        row_number() OVER (ORDER BY round(revenue, 2) DESC, label NULLS FIRST) AS place, *
     FROM {{flights/airline_revenue}} own (label, revenue, avg_price)
     UNION ALL BY NAME
     SELECT 'top_routes_per_airline' AS report, row_number() OVER (ORDER BY label NULLS FIRST, ranking) AS place, *

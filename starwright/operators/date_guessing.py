@@ -87,7 +87,8 @@ def _evened_out(cell: Column) -> Column:
 
 def _numeric_date(text: Column) -> Column:
     word = F.regexp_extract(text, r"\p{L}++", 0)
-    is_month = F.transform(F.lit([names.split("|") for names in MONTH_NAMES]), lambda names: F.array_contains(names, word))
+    months = F.lit([names.split("|") for names in MONTH_NAMES])
+    is_month = F.transform(months, lambda names: F.array_contains(names, word))
     date = F.regexp_replace(text, F.lit(r"\p{L}++"), F.format_string(" #%d ", F.array_position(is_month, True)))
     date = F.trim(F.regexp_replace(date, r"[ ,./'-]++", " "))
     for pattern, replacement in _DATE_REWRITES:

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.joins import Lookup, look_up, shuffle_partitions
 from starwright.operators.reshaping import union_all, with_null_row
 from starwright.sources.scratch import checkpoint, staging_area
 
@@ -28,7 +29,10 @@ def fewest_hops(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         while not frontier.isEmpty():
             stride = max(1, depth // 2)
             onward = known.where(F.col("hops") <= stride).withColumnRenamed("source", "via")
-            longer = frontier.select(*within, "source", F.col("target").alias("via")).join(onward, [*within, "via"])
+            # A few chains that end at a hub become very many, so they are spread by where they start.
+            chains = frontier.repartition(shuffle_partitions(edges), *within, "source").drop("hops")
+            via_hub = Lookup(onward, [*within, "via"], "inner")
+            longer = look_up(chains.withColumnRenamed("target", "via"), [via_hub], ["source"])
             shortest = longer.where(is_proper).groupBy(*pair).agg((F.min("hops") + depth).alias("hops"))
             found = stage(shortest.join(known, pair, "left_anti"))
             depth += stride

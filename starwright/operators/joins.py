@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.sources.tables import estimated_bytes
+
 # The sample only finds keys worth salting; it never decides which rows are joined.
 _HOT_KEY_SAMPLE = 0.01
 # Salts are hashed to partitions, so it takes several for each to get an even part.
@@ -42,16 +44,17 @@ def look_up(rows: DataFrame, lookups: Iterable[Lookup], spread_by: Sequence[str]
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the rows' session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys, null included, that would fill half a shuffle partition or more on their own."""
-    most = 2 * _shuffle_partitions(rows)
+    most = 2 * shuffle_partitions(rows)
     sample = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("hash"))
     counts = dict(sample.rollup("hash").count().orderBy(F.desc("count"), "hash").take(most + 1))
     sampled = counts.pop(None, 0)
@@ -61,7 +64,7 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int], spread_by: Sequence[str]) -> DataFrame:
     if not hot_hashes:
         return rows.join(lookup.table, list(lookup.keys), lookup.how)
-    salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
     is_hot = F.xxhash64(*lookup.keys).isin(hot_hashes)
     # A salt computed from the row itself sends it to the same place when a lost task is rerun.
     own_salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")).otherwise(0)

@@ -6,6 +6,7 @@ needed to connect them.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +19,13 @@ POSITION = "_position"
 
 
 def sliced(ordered: DataFrame) -> DataFrame:
-    """Tag sorted rows with their ``SLICE`` and with a ``POSITION`` that rises by one within it.
+    """Tag sorted rows with their ``SLICE`` and their ``POSITION`` in it, both from 0.
 
     Spark samples the boundaries of a sort, so the result is checkpointed to keep them fixed.
     """
-    return checkpoint(ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
+    # The lower 33 bits of this id count the rows of a partition.
+    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return checkpoint(ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: position}))
 
 
 def slice_count(rows: DataFrame) -> int:
@@ -30,15 +33,31 @@ def slice_count(rows: DataFrame) -> int:
     return max(1, rows.rdd.getNumPartitions())
 
 
+def _per_slice(rows: DataFrame, aggregate: Column) -> list:
+    """One figure for each slice, in order; None for an empty one."""
+    figures = dict(rows.groupBy(SLICE).agg(aggregate).collect())
+    return [figures.get(index) for index in range(slice_count(rows))]
+
+
+def _sums_before(rows: DataFrame, amount: Column) -> list[int]:
+    """For each slice, the amount in all earlier ones; and then the amount in all of them."""
+    return list(accumulate((part or 0 for part in _per_slice(rows, F.sum(amount))), initial=0))
+
+
 def number_rows(ordered: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Number the result of an ``orderBy`` from ``after + 1``, without gaps."""
     rows = sliced(ordered)
-    shifts = [after + 1] * slice_count(rows)
-    if len(shifts) > 1:
-        for index, first_position, size in sorted(rows.groupBy(SLICE).agg(F.min(POSITION), F.count("*")).collect()):
-            shifts[index] = after + 1 - first_position
-            after += size
-    return rows.withColumn(name, F.col(POSITION) + F.get(F.lit(shifts), SLICE)).drop(SLICE, POSITION)
+    earlier = _sums_before(rows, F.lit(1)) if slice_count(rows) > 1 else [0]
+    return rows.withColumn(name, F.col(POSITION) + F.get(F.lit(earlier), SLICE) + (after + 1)).drop(SLICE, POSITION)
+
+
+def greatest_before(ordered: DataFrame, text: str, name: str) -> DataFrame:
+    """Add to the result of an ``orderBy`` the greatest value that a text column has in all earlier rows."""
+    rows = sliced(ordered)
+    carried = list(accumulate((value or "" for value in _per_slice(rows, F.max(text))), max, initial=""))
+    earlier = Window.partitionBy(SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, -1)
+    greatest = F.greatest(F.max(text).over(earlier), F.nullif(F.get(F.lit(carried), SLICE), F.lit("")))
+    return rows.withColumn(name, greatest).drop(SLICE, POSITION)
 
 
 def running_counts(counts: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
@@ -46,25 +65,27 @@ def running_counts(counts: DataFrame, keys: Sequence[str], order: Column) -> Dat
 
     The new columns are ``count_before`` and ``count_total``. ``order`` must be unique within a group.
     """
-    # Structs compare nulls as equal, so a null key is a group like any other in the join below.
-    rows = sliced(counts.orderBy(*keys, order)).withColumn("_group", F.struct(F.lit(0), *keys))
-    group = Window.partitionBy("_group")
-    slice_counts = rows.groupBy("_group", SLICE).agg(F.sum("count").alias("count"))
-    offsets = slice_counts.select(
-        "_group",
-        SLICE,
-        (F.sum("count").over(group.orderBy(SLICE)) - F.col("count")).alias("_offset"),
-        F.sum("count").over(group).alias("count_total"),
-    )
-    within_slice = F.sum("count").over(Window.partitionBy("_group", SLICE).orderBy(POSITION)) - F.col("count")
-    # Hashing could send several slices to one task; this gives each its own, for both the join and the window.
+    rows = sliced(counts.orderBy(*keys, order))
+    # Hashing could send several slices to one task; partitioning by id gives each its own.
     slices = slice_count(rows)
-    return (
-        rows.repartitionById(slices, SLICE)
-        .join(offsets.repartitionById(slices, SLICE), ["_group", SLICE])
-        .withColumn("count_before", F.col("_offset") + within_slice)
-        .drop("_group", "_offset", SLICE, POSITION)
-    )
+    if keys:
+        # Structs compare nulls as equal, so a null key is a group like any other in this join.
+        rows, piece = rows.withColumn("_group", F.struct(*keys)), ["_group", SLICE]
+        rows = rows.repartitionById(slices, SLICE).join(_group_offsets(rows).repartitionById(slices, SLICE), piece)
+    else:
+        earlier, piece = _sums_before(rows, F.col("count")), [SLICE]
+        offsets = {"_offset": F.get(F.lit(earlier), SLICE), "count_total": F.lit(earlier[-1]).cast("bigint")}
+        rows = rows.repartitionById(slices, SLICE).withColumns(offsets)
+    within_slice = F.sum("count").over(Window.partitionBy(*piece).orderBy(POSITION)) - F.col("count")
+    return rows.withColumn("count_before", F.col("_offset") + within_slice).drop("_group", "_offset", SLICE, POSITION)
+
+
+def _group_offsets(rows: DataFrame) -> DataFrame:
+    """For each group and slice, the group's count in earlier slices and in all."""
+    group = Window.partitionBy("_group")
+    pieces = rows.groupBy("_group", SLICE).agg(F.sum("count").alias("count"))
+    offset = F.sum("count").over(group.orderBy(SLICE)) - F.col("count")
+    return pieces.withColumns({"_offset": offset, "count_total": F.sum("count").over(group)}).drop("count")
 
 
 def rank_descending(

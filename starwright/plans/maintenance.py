@@ -12,7 +12,6 @@ from starwright.plans.integrity import count_orphans
 from starwright.plans.star import Dimension
 from starwright.plans.warehouse import Warehouse
 from starwright.sources.scratch import staging_area
-from starwright.sources.store import TableStore, publish
 
 
 def surplus_members(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -30,7 +29,7 @@ def merge_repeated_members(warehouse: Warehouse, location: str) -> Warehouse:
     as they are. ``location`` may be the warehouse's own.
     """
     star, spark = warehouse.star, warehouse.spark
-    revision = TableStore.open(spark, location).revise()
+    revision = warehouse.copy(location).store.revise()
 
     with staging_area(spark) as stage:
 
@@ -64,4 +63,6 @@ def compact(warehouse: Warehouse) -> Warehouse:
     """Rewrite each table into one folder, in id order. Many small loads leave many small files."""
     star = warehouse.star
     tables = {table.name: warehouse.read(table).orderBy(table.id) for table in (*star.dimensions, star.traced_fact)}
-    return Warehouse(star, publish(warehouse.spark, warehouse.store.location, tables))
+    revision = warehouse.store.revise()
+    revision.replace_all(tables)
+    return Warehouse(star, revision.commit())

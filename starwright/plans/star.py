@@ -70,7 +70,8 @@ class Dimension(Table):
 
     def matchable(self, stored: DataFrame) -> DataFrame:
         """The id and the ``match_key`` of stored rows."""
-        return stored.selectExpr(self.id, *[f"{self.key_as_named.get(part, part)} AS {part}" for part in self.match_key])
+        key = [f"{self.key_as_named.get(part, part)} AS {part}" for part in self.match_key]
+        return stored.selectExpr(self.id, *key)
 
 
 @dataclass(frozen=True, eq=False)

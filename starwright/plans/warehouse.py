@@ -55,8 +55,8 @@ class Warehouse:
         return {table.name: last_id for table, last_id in zip(self.star.tables, ids)}
 
     def copy(self, location: str) -> Warehouse:
-        """A copy that can be loaded and changed without touching this one. It shares the existing files."""
-        return Warehouse(self.star, self.store.copy([table.name for table in self.star.tables], location))
+        """A copy to load or change without touching this one. It appears at the location with that change."""
+        return Warehouse(self.star, self.store.copy(location, [table.name for table in self.star.tables]))
 
     def emptied(self) -> Warehouse:
         """This warehouse seen as empty, so that the next load replaces its content instead of adding to it."""

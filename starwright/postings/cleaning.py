@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from starwright.functions.numbers import parse_flag, parse_number
 from starwright.functions.text import tidy
 from starwright.operators.categories import SYNONYM_COLUMNS, standardize_cells, standardize_columns
+from starwright.operators.joins import fits_broadcast
 from starwright.operators.profiles import missing_cells
 from starwright.operators.reshaping import distinct_cells
 from starwright.sources.csv_files import read_csv
+from starwright.sources.scratch import checkpoint, staging_area
 from starwright.sources.store import TableStore, publish
 from starwright.sources.tables import read_table, require_columns, text_schema, use_all_cores
 
@@ -69,16 +71,23 @@ def repeated_ids(raw: DataFrame, synonyms: DataFrame) -> DataFrame:
     One raw variant means plain copies, one clean variant the same posting in other writing, and more
     than that postings that really differ.
     """
-    variants = clean(raw.groupBy(*POSTING_CELLS).count(), synonyms)
-    cleaned = variants.groupBy(*variants.drop("count").columns).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("raw_variants")
-    )
-    ids = cleaned.groupBy("job_id").agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("raw_variants").alias("raw_variants"),
-        F.count("*").alias("clean_variants"),
-    )
-    return ids.where("job_id IS NOT NULL AND row_count > 1")
+    postings = raw.withColumn("tidy_id", tidy(F.col("job_id")))
+    with staging_area(raw.sparkSession) as stage:
+        # Few ids repeat. Finding them first spares the other postings the cleaning, and if possible the shuffle.
+        repeated = stage(postings.groupBy("tidy_id").count().where("count > 1").drop("count"))
+        if fits_broadcast(repeated):
+            postings = postings.join(F.broadcast(repeated), "tidy_id")
+        written = postings.groupBy("tidy_id", *POSTING_CELLS).count().join(repeated, "tidy_id")
+        variants = clean(written, synonyms)
+        cleaned = variants.groupBy(*variants.drop("count").columns).agg(
+            F.sum("count").alias("row_count"), F.count("*").alias("raw_variants")
+        )
+        ids = cleaned.groupBy("job_id").agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("raw_variants").alias("raw_variants"),
+            F.count("*").alias("clean_variants"),
+        )
+        return checkpoint(ids)
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

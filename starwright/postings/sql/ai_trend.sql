@@ -5,4 +5,5 @@ WITH years AS (
     WHERE industry IS NOT NULL AND year IS NOT NULL
     GROUP BY ALL
 )
-SELECT y.*, p.ai_share AS prior_ai_share FROM years y LEFT JOIN years p ON p.industry = y.industry AND p.year = y.year - 1
+SELECT y.*, p.ai_share AS prior_ai_share
+FROM years y LEFT JOIN years p ON p.industry = y.industry AND p.year = y.year - 1

@@ -1,6 +1,7 @@
 WITH mentions AS (
     SELECT year, salary, postings,
-        unnest(list_distinct(list_transform(string_split(ai_skills, ','), lambda s: lower({{functions/strip s}})))) AS skill
+        unnest(list_distinct(list_transform(string_split(ai_skills, ','), lambda s: lower({{functions/strip s}}))))
+            AS skill
     FROM (SELECT *, count(*) OVER (PARTITION BY year) AS postings FROM {{postings/cleaned_postings}})
     WHERE year IS NOT NULL
 )

@@ -82,14 +82,20 @@ class TableStore:
         listings = {**self.listings, **dict.fromkeys(names, _Listing(None, []))}
         return TableStore(self.spark, self.location, self.number, listings, {})
 
-    def copy(self, names: Sequence[str], location: str) -> TableStore:
-        """Start an independent store with these tables. Files never change, so the two can share them."""
+    def copy(self, location: str, plain_tables: Sequence[str] = ()) -> TableStore:
+        """These tables as the starting point for another location's next revision, which publishes them there.
+
+        Files never change, so the two stores share them. Name the ``plain_tables`` that no manifest lists.
+        """
         origin = filesystem.qualified(self.spark, self.location)
+        if origin == filesystem.qualified(self.spark, location):
+            return self
         listings = {}
-        for name in names:
+        for name in (*plain_tables, *self.listings):
             schema, folders = self._listing(name)
             listings[name] = _Listing(schema, [_under(origin, folder) for folder in folders])
-        return Revision(self.spark, location.rstrip("/"), 1, listings, {}).commit()
+        target = TableStore.open(self.spark, location)
+        return TableStore(self.spark, target.location, target.number, listings, {})
 
     def _listing(self, name: str) -> _Listing:
         if name in self.listings:

@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from starwright.errors import DataQualityError
 
+_BYTES_WORTH_A_TASK = 128 * 1024
+
 
 def table_location(folder: str, name: str) -> str:
     """Where a folder keeps the table of that name, as one file or a directory of files."""
@@ -36,10 +38,15 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
     return rows if rows.columns == list(columns) else rows.select(*columns)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size, which for a scan starts from the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def use_all_cores(scan: DataFrame, *row_id: str) -> DataFrame:
-    """Spread a small input over all cores ahead of costly parsing. A large input isn't shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *row_id) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    """Spread an input of few splits over idle cores ahead of costly parsing. A large input isn't shuffled."""
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // _BYTES_WORTH_A_TASK)
+    return scan.repartition(tasks, *row_id) if tasks > 1 and tasks >= 2 * scan.rdd.getNumPartitions() else scan
 
 
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str | StructType) -> DataFrame:

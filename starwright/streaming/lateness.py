@@ -4,13 +4,14 @@ A watermark would move with however Spark cuts the files into increments, and wo
 without a trace. The cutoff here moves once per delivery, and the flagged tickets are kept.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.errors import DataQualityError
-from starwright.functions.datetimes import parse_timestamp
+from starwright.functions.datetimes import iso_text, parse_timestamp
 from starwright.operators.joins import Lookup, look_up
+from starwright.operators.ordering import greatest_before
 from starwright.operators.reshaping import union_all
 from starwright.sources.scratch import staging_area
 from starwright.sources.store import TableStore
@@ -34,7 +35,7 @@ def start_lateness_watch(
     Deliveries must arrive in ascending order; an increment may hold several, or part of one.
     """
 
-    def judge(tables: TableStore, increment: DataFrame, number: int) -> None:
+    def flag(tables: TableStore, increment: DataFrame, number: int) -> None:
         revision = tables.revise()
         known = tables.read(DELIVERIES, _DELIVERIES_SCHEMA)
         with staging_area(tables.spark) as stage:
@@ -50,7 +51,7 @@ def start_lateness_watch(
             revision.replace(DELIVERIES, _tally(known, judged))
         revision.commit(increment=number, batch_no=reached if last is None else last)
 
-    return start_increments(tickets, output, judge, interval)
+    return start_increments(tickets, output, flag, interval)
 
 
 def read_lateness(spark: SparkSession, output: str) -> DataFrame:
@@ -61,10 +62,12 @@ def read_lateness(spark: SparkSession, output: str) -> DataFrame:
 def _cutoffs(known: DataFrame, dated: DataFrame, grace_days: int) -> DataFrame:
     believable = F.when(F.col("departure") <= F.col("received_at"), F.col("departure"))
     departures = known.select("batch_no", "latest").union(dated.select("batch_no", believable))
-    deliveries = departures.groupBy("batch_no").agg(F.max("latest").alias("latest"))
-    # This window has one row per delivery, not per ticket.
-    earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    return deliveries.withColumn("cutoff", F.max("latest").over(earlier) - F.make_dt_interval(F.lit(grace_days)))
+    deliveries = departures.groupBy("batch_no").agg(iso_text(F.max("latest")).alias("latest"))
+    return greatest_before(deliveries.orderBy("batch_no"), "latest", "reported").selectExpr(
+        "batch_no",
+        "CAST(latest AS timestamp_ntz) AS latest",
+        f"CAST(reported AS timestamp_ntz) - INTERVAL {grace_days:d} DAYS AS cutoff",
+    )
 
 
 def _verdict() -> Column:

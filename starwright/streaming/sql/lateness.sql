@@ -3,7 +3,8 @@ WITH dated AS (
     FROM raw_flights
 ), cutoffs AS (
     SELECT batch_no, (
-        SELECT max(departure) - INTERVAL 7 DAY FROM dated WHERE dated.batch_no < own.batch_no AND departure <= received_at
+        SELECT max(departure) - INTERVAL 7 DAY FROM dated
+        WHERE dated.batch_no < own.batch_no AND departure <= received_at
     ) AS cutoff
     FROM (SELECT DISTINCT batch_no FROM dated) own
 )

@@ -13,8 +13,8 @@ TABLES = (*RAW_TABLES, *(table.name for table in FLIGHT_STAR.tables))
 NEVER_CHANGED = {"row_id", "batch_no", "received_at", "line_id", "file_name", "line_no"}
 
 TEXTS = [
-    None, "", " ", " \t", "NA", " NA", "nan", 'say "hi", twice', '"', "back\\slash\\", "two\nlines", "cr\r\nlf",
-    "﻿mark", "zero​width", "😀 smile", "￮", "Ünï-cödé o'x", "дом", "#1", "x" * 150, "Unknown",
+    None, "", " ", "\u00a0\t", "NA", " NA", "nan", 'say "hi", twice', '"', "back\\slash\\", "two\nlines", "cr\r\nlf",
+    "\ufeffmark", "zero\u200bwidth", "😀 smile", "￮", "Ünï-cödé o'x", "дом", "#1", "x" * 150, "Unknown",
 ]
 NUMBERS = [
     "1e3", "-,5", "7.", "+12,50", " 8 ", "1e999", "1e-999", "inf", "12d", "0x10", "1.234,50", "٣", "2147483648",

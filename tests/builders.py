@@ -49,7 +49,8 @@ def ticket(row_id: int, batch_no: int = 1, received_at: datetime = datetime(2024
 
 def arrow_table(rows: Sequence[Mapping | Sequence], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, rows: Sequence[Mapping | Sequence], schema: str = DELIVERY_SCHEMA) -> DataFrame:

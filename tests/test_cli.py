@@ -38,7 +38,8 @@ def test_customers_are_shown_before_and_after(run, tmp_path, output):
 def test_from_posting_files_to_a_dashboard(spark, run, tmp_path, output):
     posting = {**dict.fromkeys(POSTING_CELLS), "job_id": "J1", "industry": "i\nt", "salary": "100"}
     files = write_csv_file(tmp_path / "in" / "p.csv", [posting, {**posting, "industry": "TECH", "salary": "300"}])
-    synonyms = write_csv_file(tmp_path / "s" / "s.csv", [{"column_name": "industry", "spelling": "IT", "canonical": "Tech"}])
+    synonym = {"column_name": "industry", "spelling": "IT", "canonical": "Tech"}
+    synonyms = write_csv_file(tmp_path / "synonyms" / "s.csv", [synonym])
     assert "|salary_by_industry|Tech|200.0|" in run("postings", files, output, "--synonyms", synonyms)
 
     cleaned = TableStore.open(spark, f"{output}/cleaned")

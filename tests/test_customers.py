@@ -15,7 +15,8 @@ def test_copies_are_judged_before_normalising(spark):
     rows = [ana, ana[:4] + ("N/A",) + ana[5:], ("1", "ANA-MARÍA", *ana[2:]), ("2", "  ", "m", "junk", " ", "", None)]
     rows += [("NA", "No Id", "f"), ("3", "", "f"), ("4", "No Gender", None)]
     clean_ana = ("1", "Ana-María", "f", 1.01, "Desconocido", date(2024, 4, 3), "hogar")
-    assert tuples(cleaning.clean(frame(spark, rows, SCHEMA))) == [clean_ana, clean_ana, ("2", "", "m", 0.0, "", None, None)]
+    nameless = ("2", "", "m", 0.0, "", None, None)
+    assert tuples(cleaning.clean(frame(spark, rows, SCHEMA))) == [clean_ana, clean_ana, nameless]
 
 
 def test_fuzzy_matching_finds_people_and_their_best_record(spark, tmp_path, output):

@@ -40,7 +40,8 @@ def test_distinct_passengers_are_close_for_every_period(spark, tables):
     query = """SELECT nombre_aerolinea, anio, mes, count(*), count(DISTINCT passenger_id) FROM {}
                WHERE COLUMNS('^(nombre_aerolinea|anio|mes|passenger_id)$') IS NOT NULL
                GROUP BY nombre_aerolinea, ROLLUP (anio, mes)"""
-    assert_last_figure_is_close(estimates.distinct_passengers(spark, tables), exact(tables, query, "flights/labelled_facts"))
+    expected = exact(tables, query, "flights/labelled_facts")
+    assert_last_figure_is_close(estimates.distinct_passengers(spark, tables), expected)
 
 
 @pytest.mark.parametrize("source", ["tables", "empty_tables"])
@@ -51,7 +52,8 @@ def test_column_cardinalities_are_close(spark, request, source):
 
 
 def test_hub_scores_are_what_each_airport_receives(spark, tables):
-    routes = exact(tables, "SELECT origin, destination FROM {} WHERE (origin || destination) NOT NULL", "flights/labelled_facts")
+    query = "SELECT origin, destination FROM {} WHERE origin IS NOT NULL AND destination IS NOT NULL"
+    routes = exact(tables, query, "flights/labelled_facts")
     scores = dict(network.airport_hub_rank(spark, tables).collect())
     departures, received = Counter(origin for origin, _ in routes), defaultdict(float)
     for origin, destination in routes:
@@ -65,7 +67,8 @@ def test_hub_scores_are_what_each_airport_receives(spark, tables):
 def test_guessing_agrees_with_the_declared_formats_wherever_those_apply(spark, tables):
     query = f"""SELECT DISTINCT column_name, cell, ({statement("functions/timestamp_readings", "cell")}) AS read
                 FROM ({statement("profiling/raw_cells")}) WHERE regexp_matches(column_name, 'datetime|fecha')"""
-    guessed = {(row.column_name, row.raw_value): row.local_time for row in readings.free_form_dates(spark, tables).collect()}
+    found = readings.free_form_dates(spark, tables).collect()
+    guessed = {(row.column_name, row.raw_value): row.local_time for row in found}
     for column, cell, read in (row.values() for row in run_sql(query, tables).to_pylist()):
         if read and read["month_first"]:
             assert guessed[column, cell] == read["day_first" if column == "fecha_registro" else "month_first"]

@@ -14,7 +14,7 @@ from starwright.functions import datetimes, missing, numbers, text
 from starwright.operators.date_guessing import guess_timestamps
 from tests.builders import frame
 
-ALPHABET = "abZ é'-3ßǅǆİıﬁЖжⒶⅧ中😀́\t\n\r\x0b\x1c\x85 ­  ​　"
+ALPHABET = "abZ é'-3ßǅǆİıﬁЖжⒶⅧ中😀\u0301\t\n\r\x0b\x1c\x85\u00a0\u00ad\u2003\u2028\u200b\u3000"
 TEXT_BATCHES = st.lists(st.text(ALPHABET, max_size=8), min_size=60, max_size=100)
 FEW_BATCHES = settings(max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 
@@ -56,18 +56,19 @@ def test_tidy_removes_hidden_characters_and_surplus_spaces(spark, values):
 
 
 def test_very_long_text_is_processed_whole(spark):
-    padded = " " * 50_000 + "o'x " * 20_000 + "\t" * 50_000 + "end "
+    padded = " " * 50_000 + "o'x " * 20_000 + "\t" * 50_000 + "end\u00a0"
     assert apply(spark, text.strip, [padded]) == [padded.strip()]
     assert apply(spark, text.title_case, [padded, padded.title()]) == [padded.title()] * 2
     assert apply(spark, text.tidy, ["a " * 50_000 + "z"]) == ["a " * 50_000 + "z"]
 
 
 def test_comparable_names(spark):
-    assert_maps(spark, text.comparable, {" Ána-María  O'Ñeil. ": "ana maria oneil", "Йо​ла": "йола", None: None})
+    cases = {" Ána-María  O'Ñeil. ": "ana maria oneil", "Йо\u200bла": "йола", None: None}
+    assert_maps(spark, text.comparable, cases)
 
 
 def test_only_exact_markers_are_missing(spark):
-    cases = {None: True, "": True, " \t": True, "N/A": True, "1.#QNAN": True, " NA": False, "Na": False, "0": False}
+    cases = dict.fromkeys([None, "", "\u00a0\t", "N/A", "1.#QNAN"], True) | dict.fromkeys([" NA", "Na", "0"], False)
     assert_maps(spark, missing.is_missing, cases)
     cells = frame(spark, [("", "null", " ")], "a string, b string, c string")
     assert missing.without_markers(cells, cells.columns).first() == (None, None, " ")
@@ -75,11 +76,11 @@ def test_only_exact_markers_are_missing(spark):
 
 
 def test_numbers_with_either_decimal_mark(spark):
-    valid = {"12,5": 12.5, "1,234": 1.234, " -7. ": -7.0, "+,5": 0.5, "1E3": 1000.0, "1e-999": 0.0, "9" * 30: 1e30}
+    valid = {"12,5": 12.5, "1,234": 1.234, "\u00a0-7. ": -7.0, "+,5": 0.5, "1E3": 1000.0, "1e-999": 0.0, "9" * 30: 1e30}
     malformed = ["1.234,50", "12d", "$5", "inf", "Infinity", "1e999", "0x10", "٣", ".", "1e", "- 1", "1\n2"]
     absent = [None, "", " ", "nan"]
     assert_maps(spark, numbers.parse_number, valid | dict.fromkeys(malformed + absent))
-    assert_maps(spark, numbers.is_malformed_number, dict.fromkeys([*valid, *absent], False) | dict.fromkeys(malformed, True))
+    assert_maps(spark, numbers.is_malformed_number, {cell: cell in malformed for cell in [*valid, *malformed, *absent]})
 
 
 def test_strict_numbers_fail_only_on_malformed_text(spark):
@@ -117,8 +118,8 @@ def test_every_hour_on_both_clocks(spark):
     for hour in range(26):
         cases[f"2024-03-10 {hour:02d}:30:00"] = datetime(2024, 3, 10, hour, 30) if hour < 24 else None
         for suffix, shift in (("am", 0), ("PM", 12)):
-            is_valid = 1 <= hour <= 12
-            cases[f" 12-10-2024T{hour}:30 {suffix}\t"] = datetime(2024, 12, 10, hour % 12 + shift, 30) if is_valid else None
+            instant = datetime(2024, 12, 10, hour % 12 + shift, 30)
+            cases[f" 12-10-2024T{hour}:30 {suffix}\t"] = instant if 1 <= hour <= 12 else None
     assert_maps(spark, datetimes.parse_timestamp, cases)
 
 

@@ -36,7 +36,7 @@ def test_a_mistyped_location_is_not_an_empty_warehouse(spark, output):
 
 
 def test_cleaning_by_hand(spark):
-    dirty = {"origin_airport": "\tgua ", "passenger_gender": " masculino", "airline_name": " o'vel AIR-3x"}
+    dirty = {"origin_airport": "\tgua\u00a0", "passenger_gender": " masculino", "airline_name": " o'vel AIR-3x"}
     gaps = {"passenger_age": "old", "passenger_gender": "N/A", "airline_name": " ", "ticket_price": "1.234,50"}
     raw = frame(spark, [ticket(1, **dirty, bags_total="2,9"), ticket(2, **gaps), ticket(3, passenger_age="39")])
     assert tuples(clean(raw), "row_id", *dirty, "passenger_age", "bags_total", "bad_price") == [
@@ -72,6 +72,7 @@ def test_a_whole_load_and_its_replay(spark, tables, output):
     assert_matches_sql(loading.reconciled_load(spark, tables, output), "flights/reconciled_load", tables)
     warehouse = open_warehouse(spark, output)
     assert warehouse.store.number == 1
+    assert loading.pending_batches(warehouse.copy(f"{output}-copy"), read_tickets(spark, tables), 1) == []
     assert_matches_sql(loaded_tickets(warehouse), "flights/loaded_tickets", tables)
 
     one_swapped = read_tickets(spark, tables).withColumn("row_id", F.expr("IF(row_id = 1, -1, row_id)"))
@@ -150,9 +151,11 @@ def test_ticket_files_become_a_ranking(spark, tables, tmp_path, output):
         content = [",".join(SOUND_TICKET), *(row.line_text for row in lines[part::2])]
         (files / f"{part}.csv").write_text("\n".join(content), encoding="utf-8")
 
-    assert_matches_sql(loading.top_routes_from_files(spark, str(files), output), "flights/top_routes_from_files", tables)
+    ranking = loading.top_routes_from_files(spark, str(files), output)
+    assert_matches_sql(ranking, "flights/top_routes_from_files", tables)
     ingested = ingest.ingest_files(spark, str(files), str(tmp_path / "staging"), markers=["only"])
-    assert tuples(TableStore.open(spark, output).read(ingest.BAD_LINES)) == tuples(ingested.read(ingest.BAD_LINES)) != []
+    quarantined = tuples(TableStore.open(spark, output).read(ingest.BAD_LINES))
+    assert quarantined and quarantined == tuples(ingested.read(ingest.BAD_LINES))
     assert ingested.read(ingest.STAGED).where("airline_code = 'only'").isEmpty()
 
 

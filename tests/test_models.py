@@ -49,7 +49,8 @@ def test_delay_risk_is_learnt_from_earlier_years_only(spark, tmp_path, output):
     assert loss < 0.9 * baseline
 
     features = delay_risk.flight_features(open_warehouse(spark, folder)).where("anio = 2024")
-    assert dict(tuples(delay_risk.score_flights(features, load_model(spark, output)), FACTS.id, "probability")) == scores
+    from_saved_model = delay_risk.score_flights(features, load_model(spark, output))
+    assert dict(tuples(from_saved_model, FACTS.id, "probability")) == scores
 
     altered = [{**fact, "status": "DELAYED"} if no in scores else fact for no, fact in enumerate(facts)]
     rescored = delay_risk.delay_risk(spark, write_warehouse(tmp_path / "altered", altered))

@@ -60,16 +60,25 @@ def test_only_a_table_within_the_limit_is_broadcast(spark):
 @pytest.mark.parametrize("count", [0, 1, 500])
 def test_rows_are_numbered_in_order_without_gaps(spark, count):
     values = random.Random(0).sample(range(10**6), count)
-    numbered = ordering.number_rows(frame(spark, [(v,) for v in values], "v int").repartition(5).orderBy("v"), "no", 2**40)
+    scattered = frame(spark, [(value,) for value in values], "value int").repartition(5)
+    numbered = ordering.number_rows(scattered.orderBy("value"), "no", 2**40)
     assert tuples(numbered) == [(value, 2**40 + no) for no, value in enumerate(sorted(values), start=1)]
 
 
-def test_ties_share_a_rank(spark):
+def test_the_greatest_earlier_value_is_carried_across_slices(spark):
+    chance = random.Random(0)
+    values = [None] * 40 + [chance.choice([None, f"{chance.randrange(no + 1):03d}"]) for no in range(160)]
+    found = ordering.greatest_before(frame(spark, list(enumerate(values)), "no int, v string").orderBy("no"), "v", "g")
+    assert tuples(found, "no", "g") == [(no, max(filter(None, values[:no]), default=None)) for no in range(200)]
+
+
+@pytest.mark.parametrize("within", [[], ["key"]])
+def test_ties_share_a_rank(spark, within):
     chance = random.Random(0)
     rows = [(no, key or "z", chance.choice([0, 0, chance.randrange(60)])) for no, key in enumerate(skewed_keys(400))]
     table = frame(spark, rows, "no int, key string, value int")
-    ranked = ordering.rank_descending(table, "value", "rank", within=["key"], spread_by=["no"])
-    expected = [(no, 1 + sum(k == key and v > value for _, k, v in rows)) for no, key, value in rows]
+    ranked = ordering.rank_descending(table, "value", "rank", within=within, spread_by=["no"])
+    expected = [(no, 1 + sum(v > value and (k == key or not within) for _, k, v in rows)) for no, key, value in rows]
     assert tuples(ranked, "no", "rank") == expected
 
 
@@ -145,7 +154,8 @@ def test_one_edit_keys_are_shared_by_exactly_the_close_texts(spark):
     chance = random.Random(0)
     texts = ["".join(chance.choices("ab😀", k=chance.randrange(6))) for _ in range(80)] + ["x" * 300, "x" * 299 + "é"]
     holders = defaultdict(set)
-    for node, key in matching.one_edit_keys(frame(spark, list(enumerate(texts)), "no int, t string"), "no", "t").collect():
+    names = frame(spark, list(enumerate(texts)), "no int, text string")
+    for node, key in matching.one_edit_keys(names, "no", "text").collect():
         holders[key].add(node)
     sharing = {pair for nodes in holders.values() for pair in combinations(sorted(nodes), 2)}
     assert sharing == {(i, j) for i, j in combinations(range(len(texts)), 2) if is_close(texts[i], texts[j])}

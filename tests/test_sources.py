@@ -53,7 +53,7 @@ def test_a_csv_header_must_match_the_declared_columns(spark, tmp_path):
 
 def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
     lines = [f'{no},"x' for no in range(3000)] + ["a,b"]
-    (tmp_path / "a+b 1.csv").write_bytes("\r\n".join(["﻿a,b", *lines]).encode())
+    (tmp_path / "a+b 1.csv").write_bytes("\r\n".join(["\ufeffa,b", *lines]).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         read = csv_files.read_lines(spark, str(tmp_path))
         assert read.rdd.getNumPartitions() > 1
@@ -68,7 +68,8 @@ def test_lines_are_split_padded_or_set_aside(spark):
         ' "x,y"': (' "x', 'y"', None),
     }
     bad = ["1,2,3,", '"open', '"x"y,z', '"x" ,y', 'x,"y""']
-    lines = frame(spark, [(line, line) for line in [*good, *bad, None, "", " \t"]], "file_name string, line_text string")
+    blank = [None, "", " \t"]
+    lines = frame(spark, [(line, line) for line in [*good, *bad, *blank]], "file_name string, line_text string")
     split = {name: tuple(rest) for name, *rest in csv_files.split_lines(lines, ["a", "b", "c"]).collect()}
     assert split == {line: (None, *cells) for line, cells in good.items()} | {line: (line, *[None] * 3) for line in bad}
 
