@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.flights.schema import TICKET_CELLS
 from starwright.functions.missing import MISSING_MARKERS
 from starwright.operators.reshaping import union_all
-from starwright.sources.csv_files import read_lines, split_lines
+from starwright.sources.csv_files import file_layout, read_lines, split_lines
 from starwright.sources.scratch import new_folder
 from starwright.sources.store import TableStore, publish
 from starwright.sources.tables import read_table, use_all_cores
@@ -27,15 +27,24 @@ def bad_lines(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("bad_line")).select("file_name", "bad_line")
 
 
-def ingest_lines(lines: DataFrame, output: str, markers: Sequence[str] = MISSING_MARKERS) -> TableStore:
-    """Split rows of ``file_name`` and ``line_text`` into a staging table of text cells and a quarantine."""
-    records = split_lines(lines, TICKET_CELLS, markers)
-    return publish(lines.sparkSession, output, {STAGED: good_records(records), BAD_LINES: bad_lines(records)})
+def read_ticket_files(spark: SparkSession, files: str, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """One record per line of a folder of headed CSV files, good or bad.
+
+    The files may have their columns in any order, and further ones, as long as they all agree.
+    """
+    layout = file_layout(spark, files, TICKET_CELLS)
+    names = [name if name in TICKET_CELLS else f"unused_{position}" for position, name in enumerate(layout)]
+    return split_lines(read_lines(spark, files), names, markers).select("file_name", "bad_line", *TICKET_CELLS)
+
+
+def stage_records(records: DataFrame, output: str) -> TableStore:
+    """Write the good records as a staging table of text cells, and the bad lines as a quarantine."""
+    return publish(records.sparkSession, output, {STAGED: good_records(records), BAD_LINES: bad_lines(records)})
 
 
 def ingest_files(spark: SparkSession, files: str, output: str, markers: Sequence[str] = MISSING_MARKERS) -> TableStore:
-    """Do the same for a folder of headed CSV files."""
-    return ingest_lines(read_lines(spark, files), output, markers)
+    """Read a folder of headed CSV files and stage their records."""
+    return stage_records(read_ticket_files(spark, files, markers), output)
 
 
 def read_ticket_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,5 +57,6 @@ def ingested_lines(
     spark: SparkSession, folder: str, output: str | None = None, markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
     """Ingest the folder's ticket lines and return what was written, bad lines and good records together."""
-    tables = ingest_lines(read_ticket_lines(spark, folder), output or new_folder(spark, "ingest"), markers)
+    records = split_lines(read_ticket_lines(spark, folder), TICKET_CELLS, markers)
+    tables = stage_records(records, output or new_folder(spark, "ingest"))
     return union_all([tables.read(BAD_LINES), tables.read(STAGED)])

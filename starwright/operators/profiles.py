@@ -10,35 +10,47 @@ from starwright.functions.missing import is_marker, is_missing
 from starwright.functions.numbers import parse_number
 from starwright.functions.text import PADDING_PATTERN, is_blank, strip
 from starwright.functions.totals import distinct_sketch
-from starwright.operators.reshaping import cells_of, union_all, with_null_row
+from starwright.operators.reshaping import union_all, with_null_row
 
 Tables = Mapping[str, DataFrame]
 
-_COLUMN = ("table_name", "column_name")
 _KINDS = ("integers", "decimals", "booleans", "datetimes", "texts")
 
 
+def _text_columns(tables: Tables) -> list[tuple[str, str]]:
+    return [(name, column) for name, rows in tables.items() for column, kind in rows.dtypes if kind == "string"]
+
+
 def _text_cells(tables: Tables) -> DataFrame:
-    """The cells of all text columns, and one extra null cell each, so that empty tables are profiled too."""
-    stacks = []
+    """Each text ``cell`` with its ``column_no``, which is cheaper to group by than two names.
+
+    Every column gets one extra null cell, so that empty tables are profiled too.
+    """
+    stacks, earlier_columns = [], 0
     for name, rows in tables.items():
-        columns = [column for column, sql_type in rows.dtypes if sql_type == "string"]
-        stacks.append(cells_of(with_null_row(rows), columns).withColumn("table_name", F.lit(name)))
+        columns = [column for table, column in _text_columns(tables) if table == name]
+        cells = with_null_row(rows).select(F.posexplode(F.array(*columns)))
+        stacks.append(cells.selectExpr(f"pos + {earlier_columns} AS column_no", "col AS cell"))
+        earlier_columns += len(columns)
     return union_all(stacks)
 
 
+def _per_column(tables: Tables, rows: DataFrame, **figures: Column) -> DataFrame:
+    profile = rows.groupBy("column_no").agg(*[figure.alias(name) for name, figure in figures.items()])
+    table_name, column_name = (F.get(F.lit(list(names)), "column_no") for names in zip(*_text_columns(tables)))
+    return profile.select(table_name.alias("table_name"), column_name.alias("column_name"), *figures)
+
+
 def missing_cells(tables: Tables) -> DataFrame:
     """Per column, the cells that are null, blank, or a marker such as N/A."""
-    cell = F.col("raw_value")
-    return (
-        _text_cells(tables)
-        .groupBy(*_COLUMN)
-        .agg(
-            (F.count("*") - 1).alias("row_count"),
-            (F.count_if(F.isnull(cell)) - 1).alias("null_cells"),
-            F.count_if(is_blank(cell)).alias("blank_cells"),
-            F.count_if(is_marker(cell)).alias("marker_cells"),
-        )
+    cell = F.col("cell")
+    return _per_column(
+        tables,
+        _text_cells(tables),
+        row_count=F.count("*") - 1,
+        null_cells=F.count_if(F.isnull(cell)) - 1,
+        blank_cells=F.count_if(is_blank(cell)),
+        marker_cells=F.count_if(is_marker(cell)),
     )
 
 
@@ -58,8 +70,9 @@ def _kind(cell: Column) -> Column:
 
 def column_types(tables: Tables) -> DataFrame:
     """Per column, its cells by kind and the narrowest type that holds them all. Missing cells don't count."""
-    cells = _text_cells(tables).select(*_COLUMN, _kind(F.col("raw_value")).alias("kind"))
-    counts = cells.groupBy(*_COLUMN).pivot("kind", list(_KINDS)).count().fillna(0)
+    # Most columns repeat a few spellings, and counting a cell is much cheaper than classifying it.
+    spellings = _text_cells(tables).groupBy("column_no", "cell").count().withColumn("kind", _kind(F.col("cell")))
+    counts = _per_column(tables, spellings, **{kind: F.expr(f"sum(IF(kind = '{kind}', count, 0))") for kind in _KINDS})
     counted = F.expr(" + ".join(_KINDS))
     inferred = (
         F.when(counted == 0, "string")
@@ -86,12 +99,10 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
 
 def column_cardinality(tables: Tables) -> DataFrame:
     """Per column, its non-null cells, the longest one, and an estimate of how many are distinct."""
-    return (
-        _text_cells(tables)
-        .groupBy(*_COLUMN)
-        .agg(
-            F.count("raw_value").alias("cells"),
-            F.max(F.length("raw_value")).alias("max_length"),
-            F.hll_sketch_estimate(distinct_sketch("raw_value")).alias("distinct_values"),
-        )
+    return _per_column(
+        tables,
+        _text_cells(tables),
+        cells=F.count("cell"),
+        max_length=F.max(F.length("cell")),
+        distinct_values=F.hll_sketch_estimate(distinct_sketch("cell")),
     )

@@ -67,17 +67,13 @@ def _stored_ids(star: Star, table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"{star.tables.index(table)} AS table_no", f"{table.id} AS id", "1 AS stored")
 
 
-def _member_ids(warehouse: Warehouse) -> DataFrame:
-    star = warehouse.star
-    return union_all(_stored_ids(star, dimension, warehouse.read(dimension)) for dimension in star.dimensions)
-
-
 def foreign_key_summary(warehouse: Warehouse) -> DataFrame:
     """For each foreign key, how many facts have no id, an id without a member, or a good one."""
     star = warehouse.star
     counts = _held_ids(star, warehouse.read(star.fact)).groupBy("table_no", "id", "role_no").count()
     unused = [{"role_no": number, "count": 0} for number in range(len(star.roles))]
-    uses = counts.join(_member_ids(warehouse).distinct(), ["table_no", "id"], "left")
+    members = union_all(_stored_ids(star, dimension, warehouse.read(dimension)) for dimension in star.dimensions)
+    uses = counts.join(members.distinct(), ["table_no", "id"], "left")
     uses = union_all([uses, constant_rows(warehouse.spark, unused, "role_no int, count bigint")])
     column_name = F.get(F.lit([role.foreign_key for role in star.roles]), "role_no").alias("column_name")
     return uses.groupBy(column_name).agg(
@@ -93,16 +89,16 @@ def count_orphans(warehouse: Warehouse) -> int:
     return sum(row.orphan_facts for row in foreign_key_summary(warehouse).collect())
 
 
-def load_census(warehouse: Warehouse, facts: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
+def load_census(star: Star, rows: Mapping[Table, DataFrame], last_ids: Mapping[str, int]) -> DataFrame:
     """What a load did to each table, given the largest ids before it. One shuffle of ids checks all keys.
 
-    ``facts`` must include the new facts. Besides row counts, this gives the ``repeated_ids``, and how many
-    ids in the new facts point to new members (``new_references``) or to none at all (``orphans``).
+    ``rows`` must include each table's new rows and the members that the new facts point to. Besides row
+    counts, this gives the ``repeated_ids``, and how many ids in the new facts point to new members
+    (``new_references``) or to none at all (``orphans``).
     """
-    star = warehouse.star
-    held = _held_ids(star, facts.where(F.col(star.fact.id) > last_ids[star.fact.name]))
-    every_table = constant_rows(warehouse.spark, [{"table_no": no} for no in range(len(star.tables))], "table_no int")
-    mentions = union_all([_member_ids(warehouse), _stored_ids(star, star.fact, facts), held, every_table])
+    held = _held_ids(star, rows[star.fact].where(F.col(star.fact.id) > last_ids[star.fact.name]))
+    every_table = constant_rows(held.sparkSession, [{"table_no": no} for no in range(len(star.tables))], "table_no int")
+    mentions = union_all([*(_stored_ids(star, table, rows[table]) for table in star.tables), held, every_table])
     ids = mentions.groupBy("table_no", "id").agg(F.count("stored").alias("stored"), F.count("role_no").alias("uses"))
 
     names = [table.name for table in star.tables]

@@ -11,11 +11,8 @@ from starwright.sources.tables import use_all_cores
 
 def raw_tables(spark: SparkSession, folder: str) -> Tables:
     """The folder's three raw tables, by name."""
-    return {
-        "raw_flights": scan_tickets(spark, folder),
-        "raw_customers": read_customers(spark, folder),
-        "raw_jobs": scan_postings(spark, folder),
-    }
+    readers = {"raw_flights": scan_tickets, "raw_customers": read_customers, "raw_jobs": scan_postings}
+    return {name: read(spark, folder) for name, read in readers.items()}
 
 
 def missing_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starwright.functions.missing import MISSING_MARKERS, without_markers
+from starwright.sources.tables import require_columns
 
 DIALECT = {
     "header": "true",
@@ -14,7 +16,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# A header that differs from the schema, or a record that doesn't fit it, fails the job.
+# A file with another header than expected, or a record that doesn't fit its header, fails the job.
 STRICT_READING = {**DIALECT, "enforceSchema": "false", "mode": "FAILFAST"}
 
 # A file whose cells may hold line breaks can't be split among tasks, so written files stay small.
@@ -23,12 +25,22 @@ RECORDS_PER_FILE = 500_000
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
+def file_layout(spark: SparkSession, location: str, declared: Sequence[str]) -> list[str]:
+    """The columns of a folder's files in file order, from one header. Fails if a declared one is absent."""
+    headed = spark.read.options(**DIALECT).csv(location)
+    require_columns(headed, declared)
+    return headed.columns
+
+
 def read_csv(spark: SparkSession, location: str, schema: str, *, multiline: bool = False) -> DataFrame:
-    """Read files with declared columns. Empty cells become null and nothing is stripped.
+    """Read the declared columns, found by name. Empty cells become null and nothing is stripped.
 
     Set ``multiline`` only if quoted cells hold line breaks: each file is then read by one task.
     """
-    return spark.read.schema(schema).options(**STRICT_READING, multiLine=multiline).csv(location)
+    declared = {field.name: field for field in StructType.fromDDL(schema)}
+    layout = file_layout(spark, location, list(declared))
+    fields = StructType([declared.get(name, StructField(name, StringType())) for name in layout])
+    return spark.read.schema(fields).options(**STRICT_READING, multiLine=multiline).csv(location).select(*declared)
 
 
 def write_csv(rows: DataFrame, location: str, **options: str) -> None:
@@ -59,11 +71,11 @@ def split_lines(lines: DataFrame, columns: Sequence[str], markers: Sequence[str]
     line = F.col("line_text")
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}+\z")
     quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted)
-    split = lines.where(line.rlike(r"[^ \t]")).select("file_name", line, fields.alias("fields"))
-    split = split.withColumn("fields", F.when(F.array_size("fields") <= len(columns), F.col("fields")))
+    fields = F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    judged = lines.where(line.rlike(r"[^ \t]")).withColumn("bad_line", F.when(~well_formed, line))
+    split = judged.withColumn("fields", F.when(F.isnull("bad_line"), fields))
     cells = [f"get(fields, {position}) AS {column}" for position, column in enumerate(columns)]
-    records = split.selectExpr("file_name", "IF(fields IS NULL, line_text, NULL) AS bad_line", *cells)
+    records = split.selectExpr("file_name", "bad_line", *cells)
     return without_markers(records, columns, markers)
 
 

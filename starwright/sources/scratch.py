@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="starwright-")
-        if in_use is None:
+        if in_use is None or not in_use.startswith(filesystem.qualified(spark, folder)):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

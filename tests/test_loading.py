@@ -15,13 +15,13 @@ from starwright.flights.cleaning import clean
 from starwright.flights.listings import loaded_tickets
 from starwright.flights.passengers import merge_latest_attributes, sightings
 from starwright.flights.review import EXPORT
-from starwright.flights.schema import AIRLINES, AIRPORTS, FACTS, PASSENGERS, open_warehouse, read_tickets
+from starwright.flights.schema import AIRLINES, AIRPORTS, FACTS, PASSENGERS, TIMES, open_warehouse, read_tickets
 from starwright.plans import loading as star_loading
 from starwright.plans.catalog import register_database
 from starwright.plans.integrity import key_violations
 from starwright.plans.maintenance import compact, merge_repeated_members
 from starwright.sources.store import TableStore
-from tests.builders import SOUND_TICKET, frame, ticket, tuples, write_csv_file
+from tests.builders import SOUND_TICKET, frame, session_settings, ticket, tuples, write_csv_file
 from tests.comparison import assert_matches_sql
 
 
@@ -116,6 +116,18 @@ def test_a_load_with_damaged_facts_is_not_committed(spark, new_warehouse, monkey
     assert TableStore.open(spark, new_warehouse.store.location).number == 0
 
 
+def test_a_small_load_finds_its_members_in_a_large_warehouse(spark, data_dir, output):
+    stored = open_warehouse(spark, str(data_dir / "sf0.1"))
+    member = stored.read(PASSENGERS).dropna().orderBy(PASSENGERS.id).first()
+    time = stored.read(TIMES).dropna().orderBy(TIMES.id).first()
+    known = ticket(1, passenger_id=member.passenger_id, departure_datetime=f"{time.fecha} {time.hora}")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "40000"}):
+        loaded = loading.load_tickets(stored.copy(output), frame(spark, [known, ticket(2)]))
+    first, second = loaded.facts().dropna(subset="row_id").orderBy("row_id").collect()
+    assert (first.id_pasajero, first.id_fecha_salida) == (member.id_pasajero, time.id_tiempo)
+    assert (second.id_pasajero, second.id_hecho) == (stored.last_id(PASSENGERS) + 1, stored.last_id(FACTS) + 2)
+
+
 def test_delivery_files_become_a_database(spark, tmp_path, output):
     tickets = [
         ticket(30, passenger_age="31"),

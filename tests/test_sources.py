@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from starwright.errors import DataQualityError
 from starwright.flights.database import append_to_database, fetch_member_keys
+from starwright.flights.ingest import read_ticket_files
 from starwright.flights.schema import open_warehouse
 from starwright.profiling.files import scan_csv
 from starwright.sources import csv_files, scratch
 from starwright.sources.jdbc import Database
 from starwright.sources.store import TableStore, publish
 from starwright.sources.tables import read_table
-from tests.builders import frame, session_settings, tuples, write_csv_file, write_parquet
+from tests.builders import SOUND_TICKET, frame, session_settings, tuples, write_csv_file, write_parquet
 from tests.comparison import assert_matches_sql
 
 
@@ -45,10 +46,20 @@ def test_awkward_text_survives_a_csv_file(spark, output):
     assert tuples(csv_files.read_csv(spark, output, "no int, cell string", multiline=True)) == rows
 
 
-def test_a_csv_header_must_match_the_declared_columns(spark, tmp_path):
-    folder = write_csv_file(tmp_path / "t.csv", [{"b": 1, "a": 2}])
+def test_declared_columns_are_found_by_name(spark, tmp_path):
+    folder = write_csv_file(tmp_path / "1.csv", [{"b": 1, "no. (extra)": "x", "a": 2}])
+    assert tuples(csv_files.read_csv(spark, folder, "a int, b string")) == [(2, "1")]
+    with pytest.raises(DataQualityError, match="absent from the input: c"):
+        csv_files.read_csv(spark, folder, "a int, c string")
+
+    write_csv_file(tmp_path / "2.csv", [{"a": 1, "no. (extra)": "x", "b": 2}])
     with pytest.raises(Py4JJavaError, match="header"):
-        csv_files.read_csv(spark, folder, "a string, b string").collect()
+        csv_files.read_csv(spark, folder, "a int, b string").collect()
+
+
+def test_ticket_files_may_have_their_own_order_and_further_columns(spark, tmp_path):
+    folder = write_csv_file(tmp_path / "t.csv", [{"seller's note": "a, b", **dict(reversed(SOUND_TICKET.items()))}])
+    assert read_ticket_files(spark, folder).first().asDict() == {"file_name": "t.csv", "bad_line": None, **SOUND_TICKET}
 
 
 def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
