@@ -52,9 +52,10 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every physical line after each file's header, as ``file_name`` and ``line_text``.
 
     The CSV source drops the headers and splits large files among tasks. With the line feed as
-    separator and quoting turned off, it leaves each line in one piece.
+    separator and quote, which no line holds, it leaves each line in one piece.
     """
-    lines = spark.read.schema("line_text string").options(header=True, sep="\n", lineSep="\n", quote="").csv(location)
+    unsplit = dict.fromkeys(["lineSep", "sep", "quote"], "\n")
+    lines = spark.read.schema("line_text string").options(header=True, **unsplit).csv(location)
     return lines.select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.rtrim("line_text", F.lit("\r")).alias("line_text"),

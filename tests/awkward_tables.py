@@ -26,7 +26,7 @@ DATES = [
 ]
 LINES = [
     None, " \t", "only", ",,,", '"a""b","",c"d', '"open,end', '"a"b,c', "," * 23, "," * 24, '"NA",NA, NA', 'a,"b\\",c',
-    "airline_code,airline_name",
+    "airline_code,airline_name", "#N/A,Aerovelmar",
 ]
 OTHER_VALUES = {
     pa.float64(): [None, 0.0, -0.0, -12.5, 0.123456789, 1e12],

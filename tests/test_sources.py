@@ -63,7 +63,7 @@ def test_ticket_files_may_have_their_own_order_and_further_columns(spark, tmp_pa
 
 
 def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
-    lines = [f'{no},"x' for no in range(3000)] + ["a,b"]
+    lines = [f'{no},"x' for no in range(3000)] + ["a,b", "#N/A,x", "\0a,\0", ' "" ', '""', "\\", "a\rb"]
     (tmp_path / "a+b 1.csv").write_bytes("\r\n".join(["\ufeffa,b", *lines]).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         read = csv_files.read_lines(spark, str(tmp_path))
