@@ -1,6 +1,7 @@
 """Making a warehouse available to Spark SQL and to tools that read the catalog."""
 
 from functools import partial
+from urllib.parse import unquote
 
 from starwright.concurrency import in_parallel
 from starwright.plans.star import Table
@@ -17,7 +18,7 @@ def register_database(warehouse: Warehouse, database: str) -> None:
     spark, name = warehouse.spark, "`" + database.replace("`", "``") + "`"
     location = filesystem.qualified(spark, warehouse.store.location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
-    if filesystem.qualified(spark, spark.catalog.getDatabase(database).locationUri) != location:
+    if filesystem.qualified(spark, unquote(spark.catalog.getDatabase(database).locationUri)) != location:
         raise ValueError(f"The database {database} belongs to another location than {location}")
     in_parallel(spark, [partial(_register_table, warehouse, name, table) for table in warehouse.star.tables])
 

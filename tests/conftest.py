@@ -65,4 +65,5 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture
 def output(tmp_path: Path) -> str:
-    return str(tmp_path / "output")
+    """An unused location. The space in its name is spelled differently in paths and in URIs."""
+    return str(tmp_path / "job output")
