@@ -7,7 +7,7 @@ from starwright.customers.cleaning import CUSTOMER_CELLS
 from starwright.postings.cleaning import POSTING_CELLS
 from starwright.postings.star import FACTS, load_postings
 from starwright.sources.store import TableStore
-from tests.builders import SOUND_TICKET, tuples, write_csv_file
+from tests.builders import SOUND_TICKET, ticket, tuples, write_csv_file, write_parquet
 
 
 @pytest.fixture
@@ -29,6 +29,27 @@ def test_from_ticket_files_to_a_dashboard(run, tmp_path, output):
     assert "|CCC|1|" in run("show", output, "top_destinations")
 
 
+def test_looking_after_a_warehouse(run, tmp_path, output):
+    files = write_csv_file(tmp_path / "in" / "t.csv", [ticket(1), ticket(2)])
+    folder = write_parquet(tmp_path / "landing" / "raw_flights.parquet", [ticket(1), ticket(2)])
+    warehouse, repaired = str(tmp_path / "warehouse"), str(tmp_path / "repaired")
+    assert "|Fact_Vuelos|2|" in run("load-deliveries", files, warehouse, "--strict")
+    assert "|Fact_Vuelos|2|" in run("load-pending", folder, warehouse)
+    assert "|Fact_Vuelos|2|" in run("repair", warehouse, repaired)
+    assert "|Fact_Vuelos|2|" in run("compact", repaired)
+    assert "false" not in run("check", repaired, output)
+    assert "|2024-03-04|AlphaAir|2|200.0|" in run("summary", repaired, output)
+    assert "baseline_error" in run("train", "demand", repaired, output)
+
+
+def test_files_are_staged_or_followed(run, tmp_path, output):
+    files = write_csv_file(tmp_path / "in" / "t.csv", [ticket(1, seat="?")])
+    run("ingest", files, output, "--markers", "?")
+    assert "|Economy|NULL|P1|" in run("show", output, "staged_tickets")
+    run("stream", "monthly-kpis", files, output, "--format", "csv")
+    assert "|A1|2024|3|1|100.0|" in run("show", output, "monthly_kpis")
+
+
 def test_customers_are_shown_before_and_after(run, tmp_path, output):
     rows = [dict(zip(CUSTOMER_CELLS, [no, "ANA", "F", "1,5", "", "3/4/2024", "X"])) for no in range(7)]
     printed = run("customers", write_csv_file(tmp_path / "in" / "c.csv", rows), output)
