@@ -4,16 +4,19 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 table is often the result of an aggregation on the very same key, so hot keys are salted here.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.sources.tables import estimated_bytes
 
 # The sample only finds keys worth salting; it never decides which rows are joined.
 _HOT_KEY_SAMPLE = 0.01
+# A key that the sample holds less often than this is too rare to matter, whatever its share.
+_LEAST_SIGHTINGS = 3
 # Salts are hashed to partitions, so it takes several for each to get an even part.
 _SALTS_PER_PARTITION = 8
 
@@ -32,13 +35,19 @@ def look_up(rows: DataFrame, lookups: Iterable[Lookup], spread_by: Sequence[str]
     A table within the session's broadcast limit is broadcast. For a larger one, the rows of hot
     keys are spread over all tasks by the ``spread_by`` columns, which should tell those rows apart.
     """
-    joined = rows
-    for lookup in lookups:
-        if fits_broadcast(lookup.table):
-            joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), lookup.how)
+    lookups = list(lookups)
+    key_hashes = {
+        index: F.xxhash64(F.lit(index), *lookup.keys)
+        for index, lookup in enumerate(lookups)
+        if not fits_broadcast(lookup.table)
+    }
+    salts = _salts_of_hot_keys(rows, list(key_hashes.values())) if key_hashes else {}
+    for index, lookup in enumerate(lookups):
+        if index in key_hashes:
+            rows = _salted_join(rows, lookup, key_hashes[index], salts, spread_by)
         else:
-            joined = _salted_join(joined, lookup, _hot_key_hashes(rows, lookup.keys), spread_by)
-    return joined
+            rows = rows.join(F.broadcast(lookup.table), list(lookup.keys), lookup.how)
+    return rows
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -52,22 +61,32 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, that would fill half a shuffle partition or more on their own."""
-    most = 2 * shuffle_partitions(rows)
-    sample = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("hash"))
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count"), "hash").take(most + 1))
-    sampled = counts.pop(None, 0)
-    return [key_hash for key_hash, count in counts.items() if count * most >= sampled]
+def _salts_of_hot_keys(rows: DataFrame, key_hashes: Sequence[Column]) -> dict[int, int]:
+    """How many salts each key needs that would fill half a shuffle partition or more, null included.
 
-
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int], spread_by: Sequence[str]) -> DataFrame:
-    if not hot_hashes:
+    One pass serves all lookups. A key's salts follow its share, so a table gains a few rows per partition at most.
+    """
+    partitions = shuffle_partitions(rows)
+    sample = rows.select(F.array(*key_hashes).alias("hashes")).sample(_HOT_KEY_SAMPLE, seed=0)
+    sightings = sample.select(F.explode("hashes").alias("hash")).rollup("hash").count()
+    frequent = sightings.where(F.col("count") >= _LEAST_SIGHTINGS).orderBy(F.desc("count"), "hash")
+    counts = dict(frequent.take(2 * partitions * len(key_hashes) + 1))
+    per_partition = counts.pop(None, 0) / len(key_hashes) / partitions
+    return {
+        key_hash: ceil(_SALTS_PER_PARTITION * count / per_partition)
+        for key_hash, count in counts.items()
+        if 2 * count >= per_partition
+    }
+
+
+def _salted_join(
+    rows: DataFrame, lookup: Lookup, key_hash: Column, salts_by_hash: Mapping[int, int], spread_by: Sequence[str]
+) -> DataFrame:
+    if not salts_by_hash:
         return rows.join(lookup.table, list(lookup.keys), lookup.how)
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
-    is_hot = F.xxhash64(*lookup.keys).isin(hot_hashes)
+    known = F.expr(f"map({', '.join(f'{hot}L, {salts}' for hot, salts in salts_by_hash.items())})")
+    salts = F.when(key_hash.isin(*salts_by_hash), known[key_hash]).otherwise(1)
     # A salt computed from the row itself sends it to the same place when a lost task is rerun.
-    own_salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copies = lookup.table.withColumn("_salt", every_salt)
+    own_salt = F.pmod(F.xxhash64(*spread_by), salts).cast("int")
+    copies = lookup.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", own_salt).join(copies, [*lookup.keys, "_salt"], lookup.how).drop("_salt")
