@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 _choosing_folder = Lock()
 
@@ -44,22 +47,52 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once, into a Parquet table in the shared folder that a lazy result may go on reading."""
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
+
+
+def materialize_in_buckets(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like :func:`materialize`, but the table can be joined or grouped by ``key`` without being shuffled.
+
+    Only a catalog table carries buckets, so one is registered in the current database for a moment.
+    """
+    spark, name = rows.sparkSession, f"starwright_{uuid4().hex}"
+    # Parquet would buffer a hundred rows, however large, before it first looks at their size.
+    writer = rows.write.bucketBy(buckets, key).option("parquet.page.size.row.check.min", 1)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, purpose), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
-def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging_area(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function that writes rows as a temporary Parquet table and returns that table.
 
     Unlike a checkpoint, a staged table can be read by column and tells the planner its true size.
     The tables live in a folder made for this block, which is removed when the block ends.
     """
     folder = new_folder(spark, "staging")
-
-    def stage(rows: DataFrame) -> DataFrame:
-        location = f"{folder}/{uuid4().hex}"
-        rows.write.parquet(location)
-        return spark.read.schema(rows.schema).parquet(location)
-
     try:
-        yield stage
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
     finally:
         files, own_folder = filesystem.resolve(spark, folder)
         files.delete(own_folder, True)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files go when it ends instead of at some later garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
+def _write_and_read(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
