@@ -1,6 +1,7 @@
 """The Spark session that the command line uses. Every job also runs in a session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings to the queries that run within the block."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    changed = [key for key in settings if settings[key] != earlier[key]]
+    for key in changed:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.set(key, earlier[key])
+
+
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Python gets its rows 4 MB at a time. A task holds several copies of a batch off the heap."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})

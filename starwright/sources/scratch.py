@@ -5,16 +5,16 @@ They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.session import session_settings
 from starwright.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -82,15 +82,9 @@ def staging_area(spark: SparkSession) -> Iterator[Stage]:
         files.delete(own_folder, True)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, a query's shuffle files go when it ends instead of at some later garbage collection."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def _write_and_read(rows: DataFrame, location: str) -> DataFrame:

@@ -7,9 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starwright.session import build_session
+from starwright.session import build_session, session_settings
 from tests import awkward_tables
-from tests.builders import session_settings
 
 
 @pytest.fixture(scope="session")
