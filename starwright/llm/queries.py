@@ -14,6 +14,7 @@ from starwright.llm.line_dedup import remove_repeated_lines
 from starwright.llm.pseudonyms import pseudonymize
 from starwright.llm.simhash import near_duplicates
 from starwright.llm.unigrams import unigram_scores
+from starwright.session import small_arrow_batches
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import table_location, use_all_cores
 
@@ -60,8 +61,10 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     ranks = bpe.read_ranks(spark, tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
     listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
     digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)}
-    decoded = bpe.decode(bpe.encode(read_documents(spark, folder), ranks).withColumns(digests), ranks)
-    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+    with small_arrow_batches(spark):
+        decoded = bpe.decode(bpe.encode(read_documents(spark, folder), ranks).withColumns(digests), ranks)
+        digested = decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+        return materialize(digested, "token-digests")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

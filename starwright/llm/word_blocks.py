@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.batches import ROW_BYTES, offsets_of, spans_by_weight, text_slices
+from starwright.llm.batches import ROW_BYTES, offsets_of, packed, spans_by_weight, text_slices
 from starwright.llm.documents import id_and_text
 from starwright.operators.joins import shuffle_partitions
 from starwright.sources.scratch import materialize_in_buckets
@@ -101,6 +101,7 @@ class WordBlocks:
         """
 
         def per_block(stored: pa.Table, found: pa.Table) -> pa.Table:
+            pa.default_memory_pool().release_unused()
             by_slot = found["value"].take(pc.sort_indices(found["slot"])).combine_chunks()
             planes = np.frombuffer(stored["slots"][0].as_buffer(), np.uint8).reshape(4, -1)
             slots = np.stack(planes, axis=1).view("<i4").ravel()
@@ -130,4 +131,5 @@ def _stored_blocks(split: Splitter, block_bytes: int, batches: Iterable[pa.Recor
             "lengths": positions.lengths,
         }
         cells = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-        yield pa.record_batch({**cells, "slots": pa.array([planes], pa.binary())})
+        pa.default_memory_pool().release_unused()
+        yield pa.record_batch({**cells, "slots": packed(np.frombuffer(planes, np.uint8), np.array([0, len(planes)]))})
