@@ -49,7 +49,7 @@ def encode(documents: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -
         words = blocks.words().select("block", "slot", "word").repartition("word")
         vocabulary = words.dropDuplicates(["word"]).mapInArrow(merge_words, "word string, value array<int>")
         word_ids = materialize(words.join(vocabulary, "word", "left").drop("word"), "word-ids")
-    return blocks.reassemble(word_ids, _ids_by_position, "doc_id long, ids array<int>")
+    return blocks.reassemble(word_ids, lambda positions, ids: {"ids": ids_in_order(positions, ids)}, "ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -104,7 +104,3 @@ def ids_in_order(positions: Positions, word_ids: pa.ListArray) -> pa.ListArray:
     """For each document, the ids of its words one after the other."""
     by_position = word_ids.take(positions.slots)
     return pa.ListArray.from_arrays(by_position.offsets.take(offsets_of(positions.lengths)), by_position.values)
-
-
-def _ids_by_position(positions: Positions, word_ids: pa.ListArray) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": positions.doc_ids, "ids": ids_in_order(positions, word_ids)})

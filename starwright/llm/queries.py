@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm import bpe, context_mixing, extraction, language, packing, quality
-from starwright.llm.documents import is_held_out
+from starwright.llm.documents import document_key, is_held_out
 from starwright.llm.inner_products import quantize, top_inner_products
 from starwright.llm.line_dedup import remove_repeated_lines
 from starwright.llm.pseudonyms import pseudonymize
@@ -69,16 +69,16 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability by context mixing and by word unigrams, both learned from nine tenths."""
-    documents, held_out = read_documents(spark, folder).select("doc_id", "text"), is_held_out(10)
-    model = context_mixing.train(documents.where(~held_out))
-    # Both scores depend on the text alone, so its hash tells rows apart where ids are null or repeated.
-    tagged = documents.select(F.xxhash64("doc_id", "text").alias("tag"), "doc_id", "text", held_out.alias("held_out"))
-    by_tag = unigram_scores(tagged.drop("doc_id").withColumnRenamed("tag", "doc_id"), ~F.col("held_out"))
-    baseline = by_tag.withColumnsRenamed({"doc_id": "tag", "score": "base_score"}).dropDuplicates(["tag"])
-    scores = context_mixing.score(tagged, model).join(materialize(baseline, "unigram-scores"), "tag", "left")
-    return scores.select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits", "bits_per_byte"
-    )
+    # The two scores meet by the whole document key, since ids may be null or repeated.
+    columns = [document_key().alias("doc_id"), "text", is_held_out(10).alias("held_out")]
+    keyed, training = read_documents(spark, folder).select(*columns), ~F.col("held_out")
+    with small_arrow_batches(spark):
+        model = context_mixing.train(keyed.where(training))
+        unigrams = unigram_scores(keyed, training).withColumnRenamed("score", "base_score")
+        baseline = materialize(unigrams.dropDuplicates(["doc_id"]), "unigram-scores")
+    scores = context_mixing.score(keyed, model).join(baseline, "doc_id", "left")
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits", "bits_per_byte"]
+    return scores.select("doc_id.doc_id", "held_out", *figures)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def unigram_scores(
         total, kinds = vocabulary.agg(F.coalesce(F.sum("value"), F.lit(0)), F.count("*")).first()
         counts = materialize(words.join(vocabulary, "word", "left").select("block", "slot", "value"), "word-counts")
     add_up = partial(_add_up, smoothing, total + smoothing * (kinds + 1))
-    scores = blocks.reassemble(counts, add_up, "doc_id long, n_tokens long, n_known long, score double")
+    scores = blocks.reassemble(counts, add_up, "n_tokens long, n_known long, score double")
     return scores.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
@@ -46,13 +46,10 @@ def _split_tokens(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
 
 
-def _add_up(smoothing: float, denominator: float, positions: Positions, word_counts: pa.Array) -> pa.RecordBatch:
+def _add_up(smoothing: float, denominator: float, positions: Positions, word_counts: pa.Array) -> dict:
     counts, owners = word_counts.take(positions.slots).fill_null(0).to_numpy(), owners_of(positions.lengths)
-    return pa.record_batch(
-        {
-            "doc_id": positions.doc_ids,
-            "n_tokens": positions.lengths.astype(np.int64),
-            "n_known": np.bincount(owners, counts > 0).astype(np.int64),
-            "score": np.bincount(owners, np.log10((counts + smoothing) / denominator)),
-        }
-    )
+    return {
+        "n_tokens": positions.lengths.astype(np.int64),
+        "n_known": np.bincount(owners, counts > 0).astype(np.int64),
+        "score": np.bincount(owners, np.log10((counts + smoothing) / denominator)),
+    }

@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.batches import ROW_BYTES, offsets_of, packed, spans_by_weight, text_slices
-from starwright.llm.documents import id_and_text
 from starwright.operators.joins import shuffle_partitions
 from starwright.sources.scratch import materialize_in_buckets
 
 BLOCK_BYTES = 32 << 20
 _POSITIONS_AT_ONCE = 1 << 18
-_STORED_SCHEMA = "words array<string>, counts array<int>, doc_ids array<long>, lengths array<int>, slots binary"
+_STORED_SCHEMA = "words array<string>, counts array<int>, doc_ids array<{}>, lengths array<int>, slots binary"
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 
@@ -82,8 +81,9 @@ class WordBlocks:
         self, documents: DataFrame, split: Splitter, counted: Column | None = None, block_bytes: int = BLOCK_BYTES
     ):
         is_counted = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
-        texts = id_and_text(documents, is_counted.alias("counted"))
-        blocks = texts.mapInArrow(partial(_stored_blocks, split, block_bytes), _STORED_SCHEMA)
+        texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), is_counted.alias("counted"))
+        self._id_type = texts.schema["doc_id"].dataType.simpleString()
+        blocks = texts.mapInArrow(partial(_stored_blocks, split, block_bytes), _STORED_SCHEMA.format(self._id_type))
         numbered = blocks.withColumn("block", F.monotonically_increasing_id())
         self._table = materialize_in_buckets(numbered, "word-blocks", "block", shuffle_partitions(documents))
 
@@ -92,12 +92,11 @@ class WordBlocks:
         listed = self._table.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("slot", "entry"))
         return listed.selectExpr("block", "slot", "entry.words AS word", "entry.counts AS count")
 
-    def reassemble(
-        self, values: DataFrame, assemble: Callable[[Positions, pa.Array], pa.RecordBatch], schema: str
-    ) -> DataFrame:
+    def reassemble(self, values: DataFrame, assemble: Callable[[Positions, pa.Array], dict], schema: str) -> DataFrame:
         """Bring a ``value`` for every ``block`` and ``slot`` back to the documents.
 
-        ``assemble`` gets the positions of some documents and their block's values in slot order.
+        ``assemble`` gets the positions of some documents and their block's values in slot order, and returns the
+        columns of ``schema`` for these documents. The result has ``doc_id``, of whatever type, before them.
         """
 
         def per_block(stored: pa.Table, found: pa.Table) -> pa.Table:
@@ -106,10 +105,12 @@ class WordBlocks:
             planes = np.frombuffer(stored["slots"][0].as_buffer(), np.uint8).reshape(4, -1)
             slots = np.stack(planes, axis=1).view("<i4").ravel()
             positions = Positions(stored["doc_ids"][0].values, stored["lengths"][0].values.to_numpy(), slots)
-            return pa.Table.from_batches([assemble(piece, by_slot) for piece in positions.pieces()])
+            columns = ({"doc_id": piece.doc_ids, **assemble(piece, by_slot)} for piece in positions.pieces())
+            return pa.Table.from_batches(map(pa.record_batch, columns))
 
         blocks = self._table.select("block", "doc_ids", "lengths", "slots").groupBy("block")
-        return blocks.cogroup(values.select("block", "slot", "value").groupBy("block")).applyInArrow(per_block, schema)
+        both = blocks.cogroup(values.select("block", "slot", "value").groupBy("block"))
+        return both.applyInArrow(per_block, f"doc_id {self._id_type}, {schema}")
 
 
 def _stored_blocks(split: Splitter, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
