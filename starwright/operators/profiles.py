@@ -86,15 +86,40 @@ def column_types(tables: Tables) -> DataFrame:
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """Convert every text column to the type that :func:`column_types` finds for it, so no value is lost."""
+    """Convert every text column to the type that :func:`column_types` finds for it, unless a value would be lost.
+
+    Whole numbers of 19 digits become bigint if they fit. Numbers with more digits than a double holds stay text,
+    as do times finer than a microsecond.
+    """
     readers = {
-        "bigint": lambda cell: strip(cell).try_cast("bigint"),
-        "double": parse_number,
-        "boolean": lambda cell: strip(cell).try_cast("boolean"),
-        "timestamp": parse_timestamp,
+        "bigint": [_exact_integer],
+        "double": [_exact_integer, _exact_double],
+        "boolean": [lambda cell: strip(cell).try_cast("boolean")],
+        "timestamp": [_exact_timestamp],
     }
     types = column_types({"rows": rows}).select("column_name", "inferred_type").collect()
-    return rows.withColumns({name: readers[sql_type](F.col(name)) for name, sql_type in types if sql_type in readers})
+    readings = [(name, read(F.col(name))) for name, sql_type in types for read in readers.get(sql_type, [])]
+    losses = [F.count_if(F.isnull(value) & ~is_missing(F.col(name))) for name, value in readings]
+    lossless = [reading for reading, lost in zip(readings, rows.agg(F.count("*"), *losses).first()[1:]) if not lost]
+    return rows.withColumns(dict(reversed(lossless)))
+
+
+def _exact_integer(cell: Column) -> Column:
+    return F.regexp_substr(strip(cell), F.lit(r"\A[+-]?\d+\z")).try_cast("bigint")
+
+
+def _exact_double(cell: Column) -> Column:
+    def digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+
+    value = parse_number(cell)
+    return F.when((F.length(digits(cell)) <= 15) | (digits(cell) == digits(value.cast("string"))), value)
+
+
+def _exact_timestamp(cell: Column) -> Column:
+    fraction = F.rtrim(F.regexp_extract(cell, r":\d\d[.,](\d+)", 1), F.lit("0"))
+    value = F.timestamp_add("MICROSECOND", F.rpad(fraction, 6, "0").cast("int"), parse_timestamp(cell))
+    return F.when(F.length(fraction) <= 6, value)
 
 
 def column_cardinality(tables: Tables) -> DataFrame:
