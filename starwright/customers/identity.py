@@ -1,5 +1,7 @@
 """Which registrations belong to one person. People keep their id when they move, or register again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from starwright.sources.store import TableStore
 # What tills enter when the customer gives no name, in comparable form.
 PLACEHOLDER_NAMES = ("cliente de mostrador", "consumidor final", "cliente general", "sin nombre", "desconocido")
 
-# An unlisted name is a placeholder too if women and men each use it under this many ids.
-SHARED_NAME_IDS = 10
+# How genders are written, in comparable form. Any other spelling is a third, unknown gender.
+GENDER_SPELLINGS = {
+    "f": ("f", "fem", "femenino", "femenina", "mujer", "female", "woman"),
+    "m": ("m", "masc", "masculino", "hombre", "varon", "male", "man"),
+}
 
 MATCHED = "matched_records"
 MASTERS = "master_records"
@@ -40,20 +45,22 @@ def identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return link_ids(cleaned_customers(spark, folder))
 
 
-def match_records(customers: DataFrame) -> DataFrame:
+def match_records(customers: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_NAMES) -> DataFrame:
     """Decide which cleaned records are one person, despite typos and new ids.
 
     Two records are the same person if they have the same id, or the same city and gender and names at
-    most one typo apart, ignoring accents and punctuation. Matches chain. A placeholder name or an
-    unknown city is no evidence. Adds ``person_key``, the person's number of ``records``, and
+    most one typo apart, ignoring accents and punctuation. Matches chain. A name among the ``placeholders``
+    or an unknown city is no evidence. Adds ``person_key``, the person's number of ``records``, and
     ``is_master`` for the one record that best stands for them: a real name in its most used spelling,
     then a known city, then the latest registration.
     """
+    gender = comparable(F.col("genero"))
+    genders = [F.when(gender.isin(*spellings), code) for code, spellings in GENDER_SPELLINGS.items()]
     evidence = {
         "node": F.monotonically_increasing_id(),
         "name": comparable(F.col("nombre")),
         "city": F.when(_is_real_city(), comparable(F.col("ciudad"))),
-        "gender": F.substring("genero", 1, 1),
+        "gender": F.coalesce(*genders, F.lit("unknown")),
         "account": F.nullif(strip(F.col("id_cliente")), F.lit("")),
     }
     content = digest(*CUSTOMER_CELLS)
@@ -65,7 +72,7 @@ def match_records(customers: DataFrame) -> DataFrame:
     ]
     with staging_area(customers.sparkSession) as stage:
         records = stage(customers.withColumns(evidence))
-        records = stage(look_up(records, [Lookup(_name_usage(records), ["name"])], ["node"]))
+        records = stage(look_up(records, [Lookup(_name_usage(records, placeholders), ["name"])], ["node"]))
         people = summarize_groups(records, groups_by_shared_key(_match_keys(records)), *figures)
     return people.selectExpr("person_key", "records", "node = master AS is_master", *CUSTOMER_CELLS)
 
@@ -84,22 +91,22 @@ def _match_keys(records: DataFrame) -> DataFrame:
     )
 
 
-def _name_usage(records: DataFrame) -> DataFrame:
-    """For each comparable name, how many records use it and whether it is a placeholder."""
-    accounts = records.groupBy("name", "gender", "account").count()
-    is_listed = F.exists(F.lit(list(PLACEHOLDER_NAMES)), lambda listed: F.levenshtein("name", listed, 1) >= 0)
-    is_shared = F.least(*[F.count_if(F.col("gender") == gender) for gender in "fm"]) >= SHARED_NAME_IDS
-    return accounts.groupBy("name").agg(
-        F.sum("count").alias("name_uses"), ((F.length("name") < 2) | is_listed | is_shared).alias("is_placeholder")
-    )
+def _name_usage(records: DataFrame, placeholders: Sequence[str]) -> DataFrame:
+    """For each comparable name, how many records use it and whether it is within a typo of a placeholder."""
+    listed = F.array(*[comparable(F.lit(name)) for name in placeholders]).cast("array<string>")
+    is_listed = F.exists(listed, lambda placeholder: F.levenshtein("name", placeholder, 1) >= 0)
+    uses = records.groupBy("name").agg(F.count("*").alias("name_uses"))
+    return uses.withColumn("is_placeholder", (F.length("name") < 2) | is_listed)
 
 
-def fuzzy_match(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def fuzzy_match(
+    spark: SparkSession, folder: str, output: str | None = None, placeholders: Sequence[str] = PLACEHOLDER_NAMES
+) -> DataFrame:
     """Write the folder's customers with the person each belongs to, and one master record per person.
 
     Returns the former, in which the master records are flagged.
     """
     revision = TableStore.open(spark, output or new_folder(spark, "customers")).revise()
-    revision.replace(MATCHED, match_records(cleaned_customers(spark, folder)))
+    revision.replace(MATCHED, match_records(cleaned_customers(spark, folder), placeholders))
     revision.replace(MASTERS, revision.read(MATCHED).where("is_master").drop("is_master"))
     return revision.commit().read(MATCHED)

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import Lookup, look_up
@@ -21,10 +21,20 @@ def one_edit_keys(names: DataFrame, node: str, text: str, *must_agree: str) -> D
     A key stands for the text with a gap at one place, either between two characters or instead of
     one. Texts share it when they differ only in what fills the gap: one character, or nothing.
     """
-    gaps = names.withColumn("_gap", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-    place, width = F.shiftright("_gap", 1) + 1, F.col("_gap") % 2
-    around_gap = F.overlay(text, F.lit(""), place, width)
-    return gaps.select(F.col(node).alias("node"), digest(place, around_gap, *must_agree).alias("key"))
+    characters = F.array_append(F.regexp_extract_all(text, F.lit("(?s)."), 0), None).alias("characters")
+    spelled = names.select(F.col(node).alias("node"), digest(F.lit(0), *must_agree).alias("context"), characters)
+    sized = spelled.repartition("node").withColumn("size", F.size("characters"))
+    places = sized.select("node", "context", "size", F.posexplode("characters").alias("place", "character"))
+
+    # Running hashes of what lies before and after each place keep the work linear in a text's length.
+    whole, place = Window.partitionBy("node"), F.col("place")
+    earlier = whole.orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+    from_start, from_end = F.xxhash64("character", place), F.xxhash64("character", F.col("size") - place)
+    rest = F.bit_xor(from_end).over(whole).bitwiseXOR(F.coalesce(F.bit_xor(from_end).over(earlier), F.lit(0)))
+    hashed = places.withColumns({"before": F.bit_xor(from_start).over(earlier), "rest": rest})
+    after = F.array(F.col("rest"), F.when(F.isnotnull("character"), F.col("rest").bitwiseXOR(from_end)))
+    gaps = hashed.withColumn("after", F.explode(after)).dropna(subset="after")
+    return gaps.select("node", digest(place, "before", "after", "context").alias("key"))
 
 
 def groups_by_shared_key(keys: DataFrame) -> DataFrame:

@@ -37,10 +37,19 @@ def test_fuzzy_matching_finds_people_and_their_best_record(spark, tmp_path, outp
     }
     people |= {f"x{no}": [(f"x{no}", "Venta Rapida", "fm"[no % 2], "Altavia", "2021-01-01")] for no in range(20)}
     rows = [(*record[:3], "1", *record[3:], None) for records in people.values() for record in records]
-    matched = identity.fuzzy_match(spark, write_parquet(tmp_path / "raw_customers.parquet", rows, SCHEMA), output)
+    folder = write_parquet(tmp_path / "raw_customers.parquet", rows, SCHEMA)
+    matched = identity.fuzzy_match(spark, folder, output, [*identity.PLACEHOLDER_NAMES, "Venta Rápida"])
 
     expected = [(person, len(records), record[0]) for person, records in people.items() for record in records]
     assert tuples(matched, "person_key", "records", "id_cliente") == sorted(expected)
     masters = tuples(TableStore.open(spark, output).read(identity.MASTERS), "person_key", "nombre", "ciudad")
     assert [master[0] for master in masters] == sorted(people)
     assert masters[0] == ("1", "Mirna Toledo", "Bajamar")
+
+
+def test_namesakes_elsewhere_and_the_spelling_of_a_gender_change_no_match(spark):
+    people = [("a", "mujer", "Altavia"), ("b", "F", "Altavia"), ("c", "M", "Altavia"), ("d", "maybe", "Altavia")]
+    people += [(f"x{number}", "fm"[number % 2], f"City {number}") for number in range(1000)]
+    rows = [(account, "Alex Mora", gender, "1", city, None, None) for account, gender, city in people]
+    matched = identity.match_records(cleaning.clean(frame(spark, rows, SCHEMA)))
+    assert tuples(matched.where("records > 1"), "id_cliente", "person_key") == [("a", "a"), ("b", "a")]
