@@ -45,3 +45,19 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
     if filesystem.exists(path) or not filesystem.rename(draft, path):
         raise FileExistsError(location)
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders in a folder, but for hidden ones. An absent folder has none."""
+    filesystem, path = resolve(spark, location)
+    entries = filesystem.listStatus(path) if filesystem.exists(path) else []
+    names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another name, which must be unused."""
+    (filesystem, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"{source} couldn't be moved to {target}")

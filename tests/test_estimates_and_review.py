@@ -85,8 +85,9 @@ def test_the_audit_export_reads_back_as_the_cleaned_tickets(spark, tables, empty
     expected = sorted((row_id, *map(as_text, cells)) for row_id, *cells in cleaned)
     assert sorted(comparable(*row) for row in review.audit_export(spark, tables, output).collect()) == expected
 
+    review.audit_export(spark, tables, output)
     records = []
-    for path in Path(TableStore.open(spark, output).folders(review.EXPORT)[0]).glob("*.csv"):
+    for path in Path(output, review.EXPORT).rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             records += [comparable(*map(row.get, ["row_id", *review.SPOT_CHECKED])) for row in csv.DictReader(file)]
     assert sorted(records) == expected
