@@ -3,8 +3,6 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +11,7 @@ from starwright.flights.schema import TICKET_CELLS
 from starwright.sources.tables import text_schema
 from starwright.streaming.runtime import start
 
+_SALTS = 1024
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -20,11 +19,14 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def start_deduplication(tickets: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append each distinct ticket once. Tickets are the same if all their cells are equal as written.
 
-    Seen tickets are remembered for good, as 32-byte fingerprints in a state store on disk.
+    Seen tickets are remembered for good, as 32-byte fingerprints in a state store on disk. On a stream,
+    ``dropDuplicates`` shuffles every row, so a ticket that is resent in a loop would send all its copies to one
+    task. A first step therefore spreads copies over salts by their number, and passes on one per salt.
     """
     fingerprint = F.unhex(F.sha2(F.to_json(F.array(*TICKET_CELLS)), 256)).alias("fingerprint")
-    distinct = _thin_out_copies(tickets.select("row_id", *TICKET_CELLS, fingerprint)).dropDuplicates(["fingerprint"])
-    writer = distinct.drop("fingerprint").writeStream.format("parquet").option("path", f"{output}/tickets")
+    salted = tickets.select("row_id", *TICKET_CELLS, fingerprint, F.pmod(F.hash("row_id"), F.lit(_SALTS)).alias("salt"))
+    distinct = salted.dropDuplicates(["fingerprint", "salt"]).dropDuplicates(["fingerprint"])
+    writer = distinct.drop("fingerprint", "salt").writeStream.format("parquet").option("path", f"{output}/tickets")
     with _state_on_disk(tickets.sparkSession):
         return start(writer, output, interval)
 
@@ -34,21 +36,6 @@ def read_distinct_tickets(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(f"row_id bigint, {text_schema(TICKET_CELLS)}").parquet(f"{output}/tickets")
 
 
-def _thin_out_copies(tickets: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
-
-    On a stream, ``dropDuplicates`` shuffles every row, so a ticket that is resent in a loop would send
-    all its copies to one task.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["fingerprint"].dictionary_encode().indices, return_index=True)
-            yield batch.take(firsts)
-
-    return tickets.mapInArrow(first_copies, tickets.schema)
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let queries started in this block keep their state in RocksDB, unless the session chose a store."""

@@ -1,14 +1,15 @@
 """Watching arriving tickets for airlines, airports and passengers that the warehouse doesn't know."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.flights.cleaning import clean_cells
 from starwright.flights.schema import AIRLINES, AIRPORTS, PASSENGERS
+from starwright.operators.joins import fits_broadcast
 from starwright.operators.reshaping import union_all
 from starwright.plans.warehouse import Warehouse
-from starwright.sources.scratch import checkpoint
+from starwright.sources.scratch import staging_area
 from starwright.sources.store import TableStore
 from starwright.streaming.runtime import start_increments
 
@@ -16,31 +17,42 @@ UNKNOWN_MEMBERS = "unknown_members"
 
 _KINDS = {"airline": AIRLINES, "airport": AIRPORTS, "passenger": PASSENGERS}
 _MEMBER = ["kind", "natural_key"]
+_SCHEMA = "kind string, natural_key string, tickets bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
 
 
 def start_member_watch(
-    tickets: DataFrame, output: str, warehouse: Warehouse, interval: str | None = None
+    tickets: DataFrame, output: str, warehouse: Warehouse, interval: str | None = None, compact_every: int = 50
 ) -> StreamingQuery:
     """Keep a table of the unknown members, with their tickets and when they were first and last seen.
 
     Each increment is counted per member before it meets the dimensions, so a hot passenger is one row
-    in that join. The table itself carries the counts, and known members take no state at all.
+    in that join. Its counts are appended, and added up with the earlier ones only now and then; read the
+    table with :func:`read_unknown_members`. Known members take no state at all.
     """
-    known = union_all(
+    stored = union_all(
         warehouse.read(dimension).select(F.lit(kind), *dimension.key).toDF(*_MEMBER)
         for kind, dimension in _KINDS.items()
-    ).distinct()
+    )
 
     def record(tables: TableStore, increment: DataFrame, number: int) -> None:
-        unknown = checkpoint(_per_member(_mentions(clean_cells(increment))).join(known, _MEMBER, "left_anti"))
         revision = tables.revise()
-        section = F.array_position(F.lit(list(_KINDS)), F.col("kind"))
-        revision.merge(UNKNOWN_MEMBERS, unknown, section, lambda stored, new: _per_member(stored.unionByName(new)))
+        with staging_area(tables.spark) as stage:
+            named = stage(_per_member(_mentions(clean_cells(increment))))
+            # A small increment picks its members out during the scan, so that no dimension is shuffled.
+            known = stored.join(F.broadcast(named), _MEMBER, "left_semi") if fits_broadcast(named) else stored
+            revision.append(UNKNOWN_MEMBERS, named.join(known.distinct(), _MEMBER, "left_anti"))
+        if len(revision.folders(UNKNOWN_MEMBERS)) > compact_every:
+            revision.replace(UNKNOWN_MEMBERS, _per_member(revision.read(UNKNOWN_MEMBERS)))
         revision.commit(increment=number)
 
     return start_increments(tickets, output, record, interval)
 
 
+def read_unknown_members(spark: SparkSession, output: str) -> DataFrame:
+    """Each unknown member once, as of the last completed increment."""
+    return _per_member(TableStore.open(spark, output).read(UNKNOWN_MEMBERS, _SCHEMA))
+
+
 def _mentions(tickets: DataFrame) -> DataFrame:
     """One row for each member that a ticket names. An airport in both roles is named once."""
     members = (
