@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.customers.cleaning import clean_customer_files
-from starwright.flights import daily_summary, dashboard, ingest, loading, reports, warehouse_audits
+from starwright.flights import daily_summary, dashboard, ingest, loading, reports, upkeep, warehouse_audits
 from starwright.flights.database import append_to_database
 from starwright.flights.schema import DATE_ROLES, open_warehouse
 from starwright.flights.slicers import Slicers
@@ -23,7 +23,7 @@ from starwright.plans.maintenance import compact, merge_repeated_members
 from starwright.plans.warehouse import Warehouse
 from starwright.postings.cleaning import CLEANED, clean_posting_files
 from starwright.postings.dashboard import refresh_from_star
-from starwright.postings.star import load_postings
+from starwright.postings.star import append_postings, load_postings
 from starwright.session import build_session
 from starwright.sources.csv_files import read_csv
 from starwright.sources.jdbc import Database
@@ -92,6 +92,24 @@ def _compact(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return _after_load(compact(open_warehouse(spark, args.warehouse)), args)
 
 
+def _correct(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Correct departures of loaded facts, from CSV files of row_id and likely_departure."""
+    corrections = read_csv(spark, args.files, upkeep.CORRECTION_SCHEMA)
+    return _after_load(upkeep.correct_departures(spark, args.warehouse, corrections), args)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Move the facts that depart before a year, with their members, to an archive warehouse."""
+    live, _ = upkeep.archive_years(spark, args.warehouse, args.archive, int(args.year))
+    return _after_load(live, args)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """List the folders of an output that its latest revision no longer reads."""
+    print(*TableStore.open(spark, args.output).superseded_folders(), sep="\n")
+    return []
+
+
 def _check(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Audit all primary, natural and foreign keys."""
     warehouse = open_warehouse(spark, args.warehouse)
@@ -105,8 +123,10 @@ def _reports(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> list[DataFrame]:
-    """Refresh the flight dashboard under a selection of slicers."""
+    """Refresh the flight dashboard under a selection of slicers, optionally after loading a delivery."""
     slicers = Slicers(args.airlines, args.destinations, args.months, args.year, DATE_ROLES[args.date_role])
+    if args.load:
+        return [dashboard.deliver_to_dashboard(spark, args.load, args.warehouse, args.output, slicers)]
     return [dashboard.refresh_dashboard(spark, args.warehouse, args.output, slicers).orderBy("visual", "label")]
 
 
@@ -123,7 +143,8 @@ def _sql(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 def _export(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Append a warehouse to a SQL database over JDBC."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    return [append_to_database(open_warehouse(spark, args.warehouse), Database(args.url, properties))]
+    database = Database(args.url, properties)
+    return [append_to_database(open_warehouse(spark, args.warehouse), database, sized=args.sized)]
 
 
 def _customers(spark: SparkSession, args: Namespace) -> list[DataFrame]:
@@ -137,7 +158,7 @@ def _postings(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     schema = text_schema(SYNONYM_COLUMNS)
     synonyms = read_csv(spark, args.synonyms, schema) if args.synonyms else constant_rows(spark, [], schema)
     postings = clean_posting_files(spark, args.files, synonyms, f"{args.output}/cleaned").read(CLEANED)
-    star = load_postings(postings, f"{args.output}/star")
+    star = (append_postings if args.append else load_postings)(postings, f"{args.output}/star")
     return [refresh_from_star(star, f"{args.output}/dashboard").orderBy("visual", "label")]
 
 
@@ -188,6 +209,8 @@ def build_parser() -> ArgumentParser:
         add("load-pending", _load_pending, "folder", "warehouse"),
         add("repair", _repair, "warehouse", "output"),
         add("compact", _compact, "warehouse"),
+        add("correct", _correct, "files", "warehouse"),
+        add("archive", _archive, "warehouse", "archive", "year"),
     ):
         command.add_argument("--database", help="also keep the tables in this database of the catalog")
 
@@ -202,15 +225,18 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--months", nargs=2, type=int, metavar=("FIRST", "LAST"))
     command.add_argument("--year", type=int)
     command.add_argument("--date-role", choices=DATE_ROLES, default="departure")
+    command.add_argument("--load", metavar="FILES", help="CSV files of numbered tickets to load first")
 
     command = add("export", _export, "warehouse", "url")
     command.add_argument("--properties", type=Path, help="a JSON file of JDBC options, such as user and password")
+    command.add_argument("--sized", action="store_true", help="create text columns with their declared lengths")
 
     for command in (deliveries, add("customers", _customers, "files", "output")):
         command.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
 
     command = add("postings", _postings, "files", "output")
     command.add_argument("--synonyms", help="a CSV file of column_name, spelling and canonical")
+    command.add_argument("--append", action="store_true", help="add to the stored star instead of replacing it")
 
     command = add("stream", _stream, "job", "inbox", "output")
     command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -219,6 +245,7 @@ def build_parser() -> ArgumentParser:
 
     add("train", _train, "model", "source", "output")
     add("show", _show, "output", "table")
+    add("superseded", _superseded, "output")
     return parser
 
 

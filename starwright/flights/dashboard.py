@@ -1,14 +1,18 @@
 """The flight dashboard: a refresh of all its visuals at once, and each visual on demand."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.flights.kpis import delay_by_year_and_airline, yearly_delay
+from starwright.flights.loading import load_delivery_files
 from starwright.flights.schema import AIRLINE, CABIN, DESTINATION, FLIGHT_STAR, PASSENGER, Location, open_warehouse
 from starwright.flights.slicers import EVERYTHING, Slicers, measures, sliced_measures
 from starwright.functions.totals import partial_totals
 from starwright.plans.visuals import CARD, plotted_points
 from starwright.sources.scratch import checkpoint, new_folder
-from starwright.sources.store import publish
+from starwright.sources.store import TableStore, publish
 
 # The selection that the dashboard opens with: three carriers at six hubs, in the high season of 2024.
 OPENING_VIEW = Slicers(
@@ -17,6 +21,9 @@ OPENING_VIEW = Slicers(
     months=(3, 10),
     year=2024,
 )
+ALL_YEARS_VIEW = replace(OPENING_VIEW, year=None)
+
+YEARLY_DELAY = "delay_by_year_and_airline"
 
 _AXES = {
     "top_destinations": ("destination", "flights"),
@@ -39,24 +46,28 @@ def _with_share(counts: DataFrame) -> DataFrame:
 def refresh_dashboard(
     spark: SparkSession, location: Location, output: str | None = None, slicers: Slicers = OPENING_VIEW
 ) -> DataFrame:
-    """Replace the table behind every visual, and return all the figures that the dashboard now shows.
+    """Replace the table behind every visual, and return the figures of the cards and of the charts with one axis.
 
     The facts are read once, into totals at the finest grain that any visual needs.
     """
     facts = open_warehouse(spark, location).facts(
+        selection=slicers.selection,
         **slicers.labels,
+        carrier=AIRLINE["id_aerolinea"],
+        date=slicers.date_role["id_tiempo"],
         clase=CABIN["clase"],
         cabin=CABIN["id_cabina"],
         genero=PASSENGER["genero"],
         passenger=PASSENGER["id_pasajero"],
     )
-    resolved = [F.isnotnull(role).alias(f"has_{role}") for role in ("cabin", "passenger")]
-    grain = facts.where(slicers.passes()).groupBy("airline", "destination", "mes", "clase", "genero", *resolved)
+    resolved = [F.isnotnull(role).alias(f"has_{role}") for role in ("carrier", "date", "cabin", "passenger")]
+    grain = facts.groupBy(*slicers.labels, "clase", "genero", *resolved)
     cells = checkpoint(grain.agg(*partial_totals(FLIGHT_STAR.measures)))
 
     def per(label: str, measure: str, where: str | None = None) -> DataFrame:
         return cells.where(where or F.isnotnull(label)).groupBy(label).agg(*measures(measure))
 
+    dated = cells.where("has_carrier AND has_date")
     visuals = {
         "top_destinations": _busiest(per("destination", "flights")),
         "class_share": _with_share(per("clase", "flights", where="has_cabin")),
@@ -64,11 +75,37 @@ def refresh_dashboard(
         "airline_delay": per("airline", "total_delay"),
         "airline_revenue": per("airline", "revenue"),
         "price_trend": per("mes", "avg_price"),
+        YEARLY_DELAY: yearly_delay(dated.withColumnRenamed("airline", "nombre_aerolinea")),
         CARD: cells.agg(*measures("flights", "total_delay", "avg_price", "avg_duration")),
     }
     return plotted_points(publish(spark, output or new_folder(spark, "dashboard"), visuals), _AXES)
 
 
+def deliver_to_dashboard(
+    spark: SparkSession,
+    files: str,
+    location: Location,
+    output: str,
+    slicers: Slicers = ALL_YEARS_VIEW,
+    *,
+    strict: bool = False,
+    multiline: bool = False,
+) -> DataFrame:
+    """Load ticket CSV files and, only if that succeeds, refresh the dashboard.
+
+    Returns the chart of delay per year and airline, beside what it would have shown before the load.
+    """
+    before = open_warehouse(spark, location, allow_new=True)
+    after = load_delivery_files(spark, files, before, strict=strict, multiline=multiline)
+    refresh_dashboard(spark, after, output, slicers)
+    chart = TableStore.open(spark, output).read(YEARLY_DELAY).alias("now")
+    earlier = delay_by_year_and_airline(spark, before, slicers).alias("earlier")
+    same_point = [F.equal_null(f"now.{axis}", f"earlier.{axis}") for axis in ("anio", "nombre_aerolinea")]
+    return chart.join(earlier, same_point, "left").selectExpr(
+        "now.*", "zeroifnull(earlier.flights) AS flights_before", "earlier.total_delay AS delay_before"
+    )
+
+
 def busiest_destinations(spark: SparkSession, location: Location, slicers: Slicers = EVERYTHING) -> DataFrame:
     """The five destinations with the most selected flights."""
     return _busiest(sliced_measures(spark, location, slicers, ["flights"], destination=DESTINATION["airport_code"]))

@@ -9,7 +9,7 @@ from starwright.flights.schema import TICKET_CELLS
 from starwright.functions.missing import MISSING_MARKERS
 from starwright.operators.reshaping import union_all
 from starwright.sources.csv_files import file_layout, read_lines, split_lines
-from starwright.sources.scratch import new_folder
+from starwright.sources.scratch import new_folder, staging_area
 from starwright.sources.store import TableStore, publish
 from starwright.sources.tables import read_table, use_all_cores
 
@@ -27,19 +27,24 @@ def bad_lines(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("bad_line")).select("file_name", "bad_line")
 
 
-def read_ticket_files(spark: SparkSession, files: str, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+def read_ticket_files(
+    spark: SparkSession, files: str, markers: Sequence[str] = MISSING_MARKERS, *, whole_paths: bool = False
+) -> DataFrame:
     """One record per line of a folder of headed CSV files, good or bad.
 
     The files may have their columns in any order, and further ones, as long as they all agree.
     """
     layout = file_layout(spark, files, TICKET_CELLS)
     names = [name if name in TICKET_CELLS else f"unused_{position}" for position, name in enumerate(layout)]
-    return split_lines(read_lines(spark, files), names, markers).select("file_name", "bad_line", *TICKET_CELLS)
+    lines = read_lines(spark, files, whole_paths=whole_paths)
+    return split_lines(lines, names, markers).select("file_name", "bad_line", *TICKET_CELLS)
 
 
 def stage_records(records: DataFrame, output: str) -> TableStore:
     """Write the good records as a staging table of text cells, and the bad lines as a quarantine."""
-    return publish(records.sparkSession, output, {STAGED: good_records(records), BAD_LINES: bad_lines(records)})
+    with staging_area(records.sparkSession) as stage:
+        split = stage(records)
+        return publish(records.sparkSession, output, {STAGED: good_records(split), BAD_LINES: bad_lines(split)})
 
 
 def ingest_files(spark: SparkSession, files: str, output: str, markers: Sequence[str] = MISSING_MARKERS) -> TableStore:

@@ -21,7 +21,7 @@ from starwright.flights.schema import (
     open_warehouse,
     was_flown,
 )
-from starwright.flights.slicers import measures
+from starwright.flights.slicers import EVERYTHING, Slicers, measures
 from starwright.functions.totals import partial_totals, share
 from starwright.operators.ordering import top_per_group
 
@@ -65,17 +65,22 @@ def gender_share(spark: SparkSession, location: Location) -> DataFrame:
         "class": CABIN["clase"],
         "nationality": PASSENGER["nacionalidad"],
     }
-    totals = open_warehouse(spark, location).totals(**labels, genero=PASSENGER["genero"], required=[PASSENGER])
-    cells = totals.groupBy("genero", *labels).agg(*measures("flights")).withColumn("all", F.lit("all"))
+    facts = open_warehouse(spark, location).facts(**labels, genero=PASSENGER["genero"], required=[PASSENGER])
+    cells = facts.groupBy("genero", *labels).agg(F.count("*").alias("flights")).withColumn("all", F.lit("all"))
     segments = cells.unpivot(["genero", "flights"], ["all", *labels], "breakdown", "segment").dropna(subset="segment")
     counts = segments.groupBy("breakdown", "segment", "genero").agg(F.sum("flights").alias("flights"))
     return counts.withColumn("share", share("flights", "breakdown", "segment"))
 
 
-def delay_by_year_and_airline(spark: SparkSession, location: Location) -> DataFrame:
-    """Minutes of delay per departure year and airline, and the airline's part of the year's delay."""
-    warehouse = open_warehouse(spark, location)
-    totals = warehouse.totals(**_AIRLINE_NAME, anio=DEPARTURE["anio"], required=[AIRLINE, DEPARTURE])
+def delay_by_year_and_airline(spark: SparkSession, location: Location, slicers: Slicers = EVERYTHING) -> DataFrame:
+    """Minutes of delay of the selected flights per year and airline, and the airline's part of the year's delay."""
+    date, warehouse = slicers.date_role, open_warehouse(spark, location)
+    totals = warehouse.totals(**_AIRLINE_NAME, anio=date["anio"], required=[AIRLINE, date], selection=slicers.selection)
+    return yearly_delay(totals)
+
+
+def yearly_delay(totals: DataFrame) -> DataFrame:
+    """Finish :func:`delay_by_year_and_airline` from partial totals with ``anio`` and ``nombre_aerolinea``."""
     delays = totals.groupBy("anio", "nombre_aerolinea").agg(*measures("flights", "total_delay"))
     return delays.withColumn("share", share("total_delay", "anio"))
 

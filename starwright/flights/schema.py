@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.plans.star import Dimension, Role, Star, Table
+from starwright.plans.star import Dimension, Period, Role, Star, Table
 from starwright.plans.warehouse import Warehouse
 from starwright.sources.tables import read_table, text_schema, use_all_cores
 
@@ -79,6 +79,7 @@ TIMES = Dimension(
         "dia": "day(instant)",
         "hora": "substring(string(instant), 12, 8)",
     },
+    ranged_by="fecha",
 )
 
 AIRLINE = Role("id_aerolinea", AIRLINES, {"airline_code": "airline_code", "nombre_aerolinea": "airline_name"})
@@ -121,6 +122,7 @@ FLIGHT_STAR = Star(
     ROLES,
     measures=(PRICE, DURATION, DELAY, "bags_total", "bags_checked"),
     lineage={"row_id": "bigint", "batch_no": "int"},
+    period=Period("anio_salida", DEPARTURE["anio"], "year(departure_datetime)"),
 )
 
 # Queries take a warehouse's location, or an open warehouse when several must see the same load.

@@ -11,7 +11,7 @@ from starwright.errors import DataQualityError
 from starwright.flights.cleaning import PRICE_CELLS, clean_cells, fill_ages
 from starwright.flights.schema import FLIGHT_STAR, TICKET_CELLS, read_tickets
 from starwright.functions.missing import is_missing
-from starwright.sources.scratch import new_folder
+from starwright.sources.scratch import new_folder, staging_area
 from starwright.sources.store import TableStore, publish
 from starwright.sources.tables import require_columns
 
@@ -67,11 +67,12 @@ def fail_on_rejects(screened: DataFrame) -> None:
 
 def separate_tickets(raw: DataFrame, output: str, *, strict: bool = False) -> TableStore:
     """Write the accepted and the rejected tickets as two tables. ``strict`` fails before any write instead."""
-    screened = screen(raw)
-    if strict:
-        fail_on_rejects(screened)
-    tables = {ACCEPTED: accepted(fill_ages(screened)), QUARANTINE: rejected(screened).hint("rebalance")}
-    return publish(raw.sparkSession, output, tables)
+    with staging_area(raw.sparkSession) as stage:
+        screened = stage(screen(raw))
+        if strict:
+            fail_on_rejects(screened)
+        tables = {ACCEPTED: accepted(fill_ages(screened)), QUARANTINE: rejected(screened).hint("rebalance")}
+        return publish(raw.sparkSession, output, tables)
 
 
 def accepted_tickets(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The dashboard's four slicers, and measures evaluated under them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -22,6 +22,7 @@ from starwright.flights.schema import (
 from starwright.functions.totals import ROWS, mean, merged_totals, row_count, total
 from starwright.operators.grouping import cube_of_known
 from starwright.plans.star import Label, Role
+from starwright.plans.warehouse import Selection
 from starwright.sources.scratch import new_folder
 from starwright.sources.store import publish
 
@@ -50,18 +51,26 @@ class Slicers:
             "mes": self.date_role["mes"],
         }
 
+    @property
+    def selection(self) -> Selection:
+        """The set slicers, in the form in which a warehouse applies them as early as it can."""
+        return [(self.labels[name], test) for name, test in self._tests().items()]
+
     def conditions(self) -> dict[str, Column]:
-        """The test on each label whose slicer is set."""
-        conditions = {}
+        """The test on each label whose slicer is set, for rows that already carry the labels."""
+        return {name: test(F.col(name)) for name, test in self._tests().items()}
+
+    def _tests(self) -> dict[str, Callable[[Column], Column]]:
+        tests = {}
         if self.airlines is not None:
-            conditions["airline"] = F.col("airline").isin(list(self.airlines))
+            tests["airline"] = lambda name: name.isin(list(self.airlines))
         if self.destinations is not None:
-            conditions["destination"] = F.col("destination").isin(list(self.destinations))
+            tests["destination"] = lambda code: code.isin(list(self.destinations))
         if self.year is not None:
-            conditions["anio"] = F.col("anio") == self.year
+            tests["anio"] = lambda year: year == self.year
         if self.months is not None:
-            conditions["mes"] = F.col("mes").between(*self.months)
-        return conditions
+            tests["mes"] = lambda month: month.between(*self.months)
+        return tests
 
     def passes(self, ignoring: str | None = None) -> Column:
         """Whether a labelled row passes all slicers, or all but the one on the label to ignore."""
@@ -101,10 +110,9 @@ def sliced_measures(
 
     Only the roles that are sliced or grouped on are joined, and only facts they don't resolve drop out.
     """
-    tested = {label: slicers.labels[label] for label in slicers.conditions()}
     grouped = {f"by_{name}": label for name, label in by.items()}
     required = [label.role for label in by.values()]
-    totals = open_warehouse(spark, location).totals(required=required, **tested, **grouped).where(slicers.passes())
+    totals = open_warehouse(spark, location).totals(required=required, selection=slicers.selection, **grouped)
     return totals.groupBy(*grouped).agg(*measures(*names)).toDF(*by, *names)
 
 

@@ -55,3 +55,8 @@ def distinct_sketch(column: str) -> Column:
     """Aggregate a column's non-null values into a HyperLogLog sketch of at most 16 KiB, good to about 1%."""
     # The sketch would skip empty text, but not its hash.
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), 14)
+
+
+def checksum(*columns: str) -> Column:
+    """Aggregate rows into a figure that changes if one is added, lost or altered, but not with their order."""
+    return F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(28, 0)"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.joins import Lookup, look_up
 from starwright.sources.scratch import checkpoint
+from starwright.sources.tables import constant_rows
 
 SLICE = "_slice"
 POSITION = "_position"
@@ -51,6 +52,17 @@ def number_rows(ordered: DataFrame, name: str, after: int = 0) -> DataFrame:
     return rows.withColumn(name, F.col(POSITION) + F.get(F.lit(earlier), SLICE) + (after + 1)).drop(SLICE, POSITION)
 
 
+def number_stored_rows(staged: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Number the rows of a staged table from ``after + 1``, without gaps or a sort, as they lie in its files."""
+    placed = staged.select("*", F.col("_metadata.file_name").alias(SLICE), F.col("_metadata.row_index").alias(POSITION))
+    sizes = sorted(placed.groupBy(SLICE).count().collect())
+    firsts = accumulate((size for _, size in sizes), initial=after + 1)
+    offsets = [{SLICE: file, name: first} for (file, _), first in zip(sizes, firsts)]
+    # There is one offset for each task that wrote the table.
+    by_file = F.broadcast(constant_rows(staged.sparkSession, offsets, f"{SLICE} string, {name} bigint"))
+    return placed.join(by_file, SLICE).withColumn(name, F.col(name) + F.col(POSITION)).drop(SLICE, POSITION)
+
+
 def greatest_before(ordered: DataFrame, text: str, name: str) -> DataFrame:
     """Add to the result of an ``orderBy`` the greatest value that a text column has in all earlier rows."""
     rows = sliced(ordered)

@@ -33,7 +33,7 @@ def _register_table(warehouse: Warehouse, database: str, table: Table) -> None:
         f"CREATE TABLE IF NOT EXISTS {name} ({table.definition}, load_id string) "
         f"USING parquet PARTITIONED BY (load_id) {at(f'{warehouse.store.location}/{table.name}')}"
     )
-    wanted = {_load_id(folder): folder for folder in warehouse.store.folders(table.name)}
+    wanted = {_load_id(folder, table): folder for folder in warehouse.store.file_folders(table.name)}
     registered = {row[0].removeprefix("load_id=") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     if stale := [f"PARTITION (load_id = '{load}')" for load in registered - wanted.keys()]:
         spark.sql(f"ALTER TABLE {name} DROP {', '.join(stale)}")
@@ -41,10 +41,10 @@ def _register_table(warehouse: Warehouse, database: str, table: Table) -> None:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
 
 
-def _load_id(folder: str) -> str:
+def _load_id(folder: str, table: Table) -> str:
     if folder.endswith(".parquet"):
         raise ValueError(f"{folder} wasn't written by a load and may be a single file; compact the warehouse first")
-    return folder.rpartition("/")[2]
+    return folder.rpartition(f"/{table.name}/")[2].replace("/", "-").replace("=", "-")
 
 
 def _quoted(text: str) -> str:

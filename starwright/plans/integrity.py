@@ -56,7 +56,7 @@ def key_summary(warehouse: Warehouse, violations: DataFrame) -> DataFrame:
     )
 
 
-def _held_ids(star: Star, facts: DataFrame) -> DataFrame:
+def held_ids(star: Star, facts: DataFrame) -> DataFrame:
     """Each ``id`` that a fact holds, with the numbers of its role and of that role's table in the star."""
     table_of_role = F.lit([star.tables.index(role.dimension) for role in star.roles])
     held = facts.select(F.posexplode(F.array(*[role.foreign_key for role in star.roles])).alias("role_no", "id"))
@@ -67,10 +67,11 @@ def _stored_ids(star: Star, table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"{star.tables.index(table)} AS table_no", f"{table.id} AS id", "1 AS stored")
 
 
-def foreign_key_summary(warehouse: Warehouse) -> DataFrame:
-    """For each foreign key, how many facts have no id, an id without a member, or a good one."""
+def foreign_key_summary(warehouse: Warehouse, facts: DataFrame | None = None) -> DataFrame:
+    """For each foreign key, how many of the stored or given facts have no id, an id without a member, or a good one."""
     star = warehouse.star
-    counts = _held_ids(star, warehouse.read(star.fact)).groupBy("table_no", "id", "role_no").count()
+    facts = warehouse.read(star.fact) if facts is None else facts
+    counts = held_ids(star, facts).groupBy("table_no", "id", "role_no").count()
     unused = [{"role_no": number, "count": 0} for number in range(len(star.roles))]
     members = union_all(_stored_ids(star, dimension, warehouse.read(dimension)) for dimension in star.dimensions)
     uses = counts.join(members.distinct(), ["table_no", "id"], "left")
@@ -84,9 +85,9 @@ def foreign_key_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def count_orphans(warehouse: Warehouse) -> int:
-    """How many non-null ids in the facts have no member, over all foreign keys."""
-    return sum(row.orphan_facts for row in foreign_key_summary(warehouse).collect())
+def count_orphans(warehouse: Warehouse, facts: DataFrame | None = None) -> int:
+    """How many non-null ids in the stored or given facts have no member, over all foreign keys."""
+    return sum(row.orphan_facts for row in foreign_key_summary(warehouse, facts).collect())
 
 
 def load_census(star: Star, rows: Mapping[Table, DataFrame], last_ids: Mapping[str, int]) -> DataFrame:
@@ -96,7 +97,7 @@ def load_census(star: Star, rows: Mapping[Table, DataFrame], last_ids: Mapping[s
     counts, this gives the ``repeated_ids``, and how many ids in the new facts point to new members
     (``new_references``) or to none at all (``orphans``).
     """
-    held = _held_ids(star, rows[star.fact].where(F.col(star.fact.id) > last_ids[star.fact.name]))
+    held = held_ids(star, rows[star.fact].where(F.col(star.fact.id) > last_ids[star.fact.name]))
     every_table = constant_rows(held.sparkSession, [{"table_no": no} for no in range(len(star.tables))], "table_no int")
     mentions = union_all([*(_stored_ids(star, table, rows[table]) for table in star.tables), held, every_table])
     ids = mentions.groupBy("table_no", "id").agg(F.count("stored").alias("stored"), F.count("role_no").alias("uses"))

@@ -9,7 +9,7 @@ from starwright.concurrency import in_parallel
 from starwright.errors import DataQualityError
 from starwright.operators.joins import Lookup, look_up
 from starwright.plans.integrity import count_orphans
-from starwright.plans.star import Dimension
+from starwright.plans.star import Dimension, Table
 from starwright.plans.warehouse import Warehouse
 from starwright.sources.scratch import staging_area
 
@@ -40,7 +40,8 @@ def merge_repeated_members(warehouse: Warehouse, location: str) -> Warehouse:
             return surplus
 
         merged = in_parallel(spark, [partial(write_survivors, dimension) for dimension in star.dimensions])
-        revision.replace(star.fact.name, _repointed_facts(warehouse, dict(zip(star.dimensions, merged))))
+        facts = _repointed_facts(warehouse, dict(zip(star.dimensions, merged)))
+        revision.replace(star.fact.name, facts, star.partition_column(star.fact))
 
     versions = (warehouse, Warehouse(star, revision))
     before, after = in_parallel(spark, [partial(count_orphans, version) for version in versions])
@@ -62,7 +63,10 @@ def _repointed_facts(warehouse: Warehouse, surplus: dict[Dimension, DataFrame])
 def compact(warehouse: Warehouse) -> Warehouse:
     """Rewrite each table into one folder, in id order. Many small loads leave many small files."""
     star = warehouse.star
-    tables = {table.name: warehouse.read(table).orderBy(table.id) for table in (*star.dimensions, star.traced_fact)}
     revision = warehouse.store.revise()
-    revision.replace_all(tables)
+
+    def rewrite(table: Table) -> None:
+        revision.replace(table.name, warehouse.read(table).orderBy(table.id), star.partition_column(table))
+
+    in_parallel(warehouse.spark, [partial(rewrite, table) for table in (*star.dimensions, star.traced_fact)])
     return Warehouse(star, revision.commit())

@@ -1,6 +1,7 @@
 """From flat records to dimension members, and from natural keys to ids."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from starwright.operators.joins import Lookup, fits_broadcast, look_up
 from starwright.operators.ordering import number_rows
 from starwright.plans.star import Dimension, Label, Star
 from starwright.plans.warehouse import Warehouse
+from starwright.sources.scratch import Stage, materialize
 
 
 def _sightings(records: DataFrame, star: Star, dimension: Dimension, columns: list[str]) -> DataFrame:
@@ -33,17 +35,30 @@ def observed_members(records: DataFrame, star: Star, dimension: Dimension) -> Da
     return sightings.distinct()
 
 
-def stored_keys(warehouse: Warehouse, dimension: Dimension, records: DataFrame) -> DataFrame:
-    """The ids and match keys of stored members, including all that the records name.
+def key_map(
+    warehouse: Warehouse,
+    dimension: Dimension,
+    records: DataFrame,
+    stage: Stage,
+    pick: Callable[[str], Column] = F.min,
+) -> DataFrame:
+    """One id per match key of the stored members, including all that the records name.
 
-    A small increment picks its members out of a large dimension during the scan, so that loading it
-    doesn't shuffle the whole dimension.
+    ``pick`` is the aggregate that reduces the ids of a key that reloads have stored several times. A large
+    dimension is read once for all its roles, and only within the range that the records span. A small increment
+    also picks its members out during that scan, so that loading it doesn't shuffle the dimension.
     """
-    stored = dimension.matchable(warehouse.read(dimension))
-    if fits_broadcast(stored) or not fits_broadcast(records):
-        return stored
-    named = _sightings(records, warehouse.star, dimension, dimension.match_key).distinct()
-    return stored.join(F.broadcast(named), dimension.match_key, "left_semi")
+    stored, one_id = warehouse.read(dimension), pick(dimension.id).alias(dimension.id)
+    if fits_broadcast(keys := dimension.matchable(stored)):
+        return keys.groupBy(*dimension.match_key).agg(one_id)
+    named = _sightings(records, warehouse.star, dimension, dimension.match_key)
+    if column := dimension.ranged_by:
+        bounds = named.selectExpr(*[f"{end}({dimension.derived[column]}) AS {end}" for end in ("min", "max")])
+        first, last = bounds.selectExpr("string(min)", "string(max)").first()
+        keys = dimension.matchable(stored.where(F.col(column).between(first, last)))
+    if fits_broadcast(records):
+        keys = keys.join(F.broadcast(named.distinct()), dimension.match_key, "left_semi")
+    return stage(keys.groupBy(*dimension.match_key).agg(one_id))
 
 
 def unseen_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -72,10 +87,16 @@ def match_members(
     Every record stays exactly one row, even if reloads have stored a natural key several times.
     ``pick`` is the aggregate that reduces the ids of such copies to one value.
     """
+    stage = partial(materialize, purpose="member-keys")
+    maps = {dimension: key_map(warehouse, dimension, records, stage, pick) for dimension in warehouse.star.dimensions}
+    return resolve_roles(records, warehouse.star, maps, record_id)
+
+
+def resolve_roles(records: DataFrame, star: Star, maps: Mapping[Dimension, DataFrame], record_id: str) -> DataFrame:
+    """Add each role's foreign key from its dimension's :func:`key_map`."""
     key_parts, lookups = {}, []
-    for dimension in warehouse.star.dimensions:
-        ids = stored_keys(warehouse, dimension, records).groupBy(*dimension.match_key).agg(pick(dimension.id))
-        for role in warehouse.star.roles_of(dimension):
+    for dimension, ids in maps.items():
+        for role in star.roles_of(dimension):
             parts = {f"_{role.foreign_key}_{part}": F.expr(role.sources[part]) for part in dimension.match_key}
             lookups.append(Lookup(ids.toDF(*parts, role.foreign_key), list(parts)))
             key_parts |= parts

@@ -51,12 +51,14 @@ class Dimension(Table):
 
     Records may name a member in another form than it is stored in, such as one timestamp for a date and
     a time of day. ``key_as_named`` then gives that form as SQL over a stored row, and ``derived`` gives
-    the stored columns as SQL over that form.
+    the stored columns as SQL over that form. ``ranged_by`` names a derived column of which one load spans only a
+    small range, so that most of the table needn't be read.
     """
 
     key: tuple[str, ...]
     key_as_named: Mapping[str, str] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
+    ranged_by: str | None = None
 
     @property
     def match_key(self) -> list[str]:
@@ -98,6 +100,17 @@ class Label(NamedTuple):
     column: str
 
 
+class Period(NamedTuple):
+    """The integer ``column`` by which facts are partitioned. It repeats a ``label``, and is null where unknown.
+
+    ``source`` gives it as SQL over a flat record.
+    """
+
+    column: str
+    label: Label
+    source: str
+
+
 @dataclass(frozen=True, eq=False)
 class Star:
     """A fact table with its roles.
@@ -110,6 +123,7 @@ class Star:
     roles: tuple[Role, ...]
     measures: tuple[str, ...]
     lineage: Mapping[str, str] = field(default_factory=dict)
+    period: Period | None = None
 
     @property
     def dimensions(self) -> list[Dimension]:
@@ -123,8 +137,13 @@ class Star:
 
     @property
     def traced_fact(self) -> Table:
-        """The fact table with its lineage columns."""
-        return Table(self.fact.name, {**self.fact.columns, **self.lineage})
+        """The fact table with its lineage columns and its period."""
+        period = {self.period.column: "int"} if self.period else {}
+        return Table(self.fact.name, {**self.fact.columns, **self.lineage, **period})
+
+    def partition_column(self, table: Table) -> str | None:
+        """The column by which a table's files are partitioned, if any."""
+        return self.period.column if self.period and table.name == self.fact.name else None
 
     def roles_of(self, dimension: Dimension) -> list[Role]:
         """The roles that a dimension plays."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from starwright.concurrency import in_parallel
 from starwright.functions.totals import partial_totals
-from starwright.operators.joins import Lookup, look_up
+from starwright.operators.joins import Lookup, fits_broadcast, look_up
 from starwright.plans.star import Label, Role, Star, Table
 from starwright.sources.store import TableStore
 
+# Tests on labels. A selected fact passes them all.
+Selection = Collection[tuple[Label, Callable[[Column], Column]]]
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -69,35 +72,60 @@ class Warehouse:
         verbatim = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
         return self.spark.sql(f"WITH {named} ({verbatim}\n)", **tables)
 
-    def facts(self, *, required: Collection[Role] = (), **labels: Label) -> DataFrame:
+    def facts(self, *, required: Collection[Role] = (), selection: Selection = (), **labels: Label) -> DataFrame:
         """One row per fact, with its lineage and the named labels, as in ``facts(origin=ORIGIN["airport_code"])``.
 
-        A label is null where its role doesn't resolve. Such facts stay, unless the role is ``required``.
-        Roles are joined in the order named: put selective ones first, and those with wide labels last.
+        A label is null where its role doesn't resolve. Such facts stay, unless the role is ``required`` or tested by
+        the ``selection``. Other roles are joined in the order named: put those with wide labels last.
         """
-        facts = self.read(self.star.traced_fact)
-        return look_up(facts, self._lookups(labels, required), [self.star.fact.id])
-
-    def totals(self, *, where: Column | None = None, required: Collection[Role] = (), **labels: Label) -> DataFrame:
-        """Partial totals of the facts that meet ``where``, with the named labels.
+        facts = self._in_selected_periods(selection)
+        return look_up(facts, self._lookups(labels, required, selection).values(), [self.star.fact.id])
+
+    def totals(
+        self,
+        *,
+        where: Column | None = None,
+        required: Collection[Role] = (),
+        selection: Selection = (),
+        **labels: Label,
+    ) -> DataFrame:
+        """Partial totals of the facts that meet ``where`` and the ``selection``, with the named labels.
 
         Group the result by the labels and finish it with :mod:`starwright.functions.totals`. The facts
-        are added up per combination of ids before any join, so the joins see few rows and no hot key.
+        are added up per combination of ids before labels are joined, so those joins see few rows and no hot key.
         That holds while at most one of the roles has a large dimension; use :meth:`facts` otherwise.
+        Tests on small dimensions are applied during the scan.
         """
-        lookups = self._lookups(labels, required)
-        facts = self.read(self.star.fact)
+        lookups, facts = self._lookups(labels, required, selection), self._in_selected_periods(selection)
         if where is not None:
             facts = facts.where(where)
-        totals = facts.groupBy(*[lookup.keys[0] for lookup in lookups]).agg(*partial_totals(self.star.measures))
-        for members, keys, how in lookups:
+        for role in dict.fromkeys(label.role for label, _ in selection):
+            if fits_broadcast(chosen := lookups[role].table.select(role.foreign_key)):
+                facts = facts.join(F.broadcast(chosen), role.foreign_key, "left_semi")
+                if not any(label.role is role for label in labels.values()):
+                    del lookups[role]
+        totals = facts.groupBy(*[role.foreign_key for role in lookups]).agg(*partial_totals(self.star.measures))
+        for members, keys, how in lookups.values():
             totals = totals.join(members, keys, how)
         return totals
 
-    def _lookups(self, labels: Mapping[str, Label], required: Collection[Role]) -> list[Lookup]:
-        lookups = []
+    def _in_selected_periods(self, selection: Selection) -> DataFrame:
+        """The facts, without the partitions that the selection rules out."""
+        facts, period = self.read(self.star.traced_fact), self.star.period
+        for label, test in selection:
+            if period and label == period.label:
+                facts = facts.where(test(F.col(period.column)) | F.isnull(period.column))
+        return facts
+
+    def _lookups(
+        self, labels: Mapping[str, Label], required: Collection[Role], selection: Selection
+    ) -> dict[Role, Lookup]:
+        lookups, required = {}, [*(label.role for label, _ in selection), *required]
         for role in dict.fromkeys([*required, *(label.role for label in labels.values())]):
+            members = self.read(role.dimension)
+            for label, test in selection:
+                members = members.where(test(F.col(label.column))) if label.role is role else members
             columns = [f"{label.column} AS {name}" for name, label in labels.items() if label.role is role]
-            members = self.read(role.dimension).selectExpr(f"{role.dimension.id} AS {role.foreign_key}", *columns)
-            lookups.append(Lookup(members, [role.foreign_key], "inner" if role in required else "left"))
+            members = members.selectExpr(f"{role.dimension.id} AS {role.foreign_key}", *columns)
+            lookups[role] = Lookup(members, [role.foreign_key], "inner" if role in required else "left")
         return lookups

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starwright.functions.numbers import parse_flag, parse_number
 from starwright.functions.text import tidy
 from starwright.operators.categories import SYNONYM_COLUMNS, standardize_cells, standardize_columns
-from starwright.operators.joins import fits_broadcast
+from starwright.operators.joins import Lookup, fits_broadcast, look_up
 from starwright.operators.profiles import missing_cells
 from starwright.operators.reshaping import distinct_cells
 from starwright.sources.csv_files import read_csv
@@ -76,8 +76,10 @@ def repeated_ids(raw: DataFrame, synonyms: DataFrame) -> DataFrame:
         # Few ids repeat. Finding them first spares the other postings the cleaning, and if possible the shuffle.
         repeated = stage(postings.groupBy("tidy_id").count().where("count > 1").drop("count"))
         if fits_broadcast(repeated):
-            postings = postings.join(F.broadcast(repeated), "tidy_id")
-        written = postings.groupBy("tidy_id", *POSTING_CELLS).count().join(repeated, "tidy_id")
+            written = postings.join(F.broadcast(repeated), "tidy_id").groupBy("tidy_id", *POSTING_CELLS).count()
+        else:
+            distinct = stage(postings.groupBy("tidy_id", *POSTING_CELLS).count())
+            written = look_up(distinct, [Lookup(repeated, ["tidy_id"], "inner")], POSTING_CELLS)
         variants = clean(written, synonyms)
         cleaned = variants.groupBy(*variants.drop("count").columns).agg(
             F.sum("count").alias("row_count"), F.count("*").alias("raw_variants")
@@ -107,6 +109,7 @@ def clean_posting_files(
 
     Postings often hold line feeds, so cells may span lines by default.
     """
-    raw = use_all_cores(read_csv(spark, files, text_schema(POSTING_CELLS), multiline=multiline))
-    review = {"repeated_ids": repeated_ids(raw, synonyms), "missing_cells": missing_cells({CLEANED: raw})}
-    return publish(spark, output, {CLEANED: clean(raw, synonyms), **review})
+    with staging_area(spark) as stage:
+        raw = use_all_cores(stage(read_csv(spark, files, text_schema(POSTING_CELLS), multiline=multiline)))
+        review = {"repeated_ids": repeated_ids(raw, synonyms), "missing_cells": missing_cells({CLEANED: raw})}
+        return publish(spark, output, {CLEANED: clean(raw, synonyms), **review})

@@ -1,17 +1,22 @@
 """The job-postings dashboard: six charts, the KPI cards, and the same KPIs for every segment."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.functions.totals import mean, partial_totals, row_count
 from starwright.operators.grouping import cube_of_known
+from starwright.plans.integrity import row_counts
 from starwright.plans.members import as_stored
 from starwright.plans.visuals import CARD, plotted_points
 from starwright.plans.warehouse import Warehouse
 from starwright.postings.cleaning import NUMBERS, cleaned_postings
-from starwright.postings.star import LABELS, build_star
+from starwright.postings.star import FACTS, LABELS, append_postings, build_star, open_star
 from starwright.sources.scratch import checkpoint, new_folder
 from starwright.sources.store import publish
 
+# What a chart is drawn from: an open star, the location of a stored one, or a folder of raw postings.
+Source = Warehouse | str
+
 KPIS = ("jobs", "avg_salary", "avg_ai_intensity", "avg_automation_risk")
 
 # Each chart's label and measure.
@@ -50,52 +55,70 @@ def refresh_dashboard(spark: SparkSession, folder: str, output: str | None = Non
     return refresh_from_star(build_star(spark, folder, f"{output}/star"), f"{output}/dashboard")
 
 
-def _totals(spark: SparkSession, folder: str, *labels: str) -> DataFrame:
-    """Partial totals of the folder's postings under the labels that the star would give them, without building it."""
-    postings = cleaned_postings(spark, folder)
+def append_and_compare(postings: DataFrame, location: str, output: str, delivery: str | None = None) -> DataFrame:
+    """Append cleaned postings to a stored star and refresh its dashboard.
+
+    Returns every figure, and the ``members`` of each dimension, with the ``amount_before`` the delivery.
+    """
+
+    def figures(star: Warehouse) -> DataFrame:
+        sizes = row_counts(star).where(F.col("table_name") != FACTS.name)
+        members = sizes.selectExpr("'members'", "replace(table_name, 'dim_')", "double(row_count)")
+        return refresh_from_star(star, output).union(members)
+
+    before = figures(open_star(postings.sparkSession, location)).withColumnRenamed("amount", "amount_before")
+    return before.join(figures(append_postings(postings, location, delivery)), ["visual", "label"], "right")
+
+
+def _totals(spark: SparkSession, source: Source, *labels: str) -> DataFrame:
+    """Partial totals from a stored star, or from raw postings under the labels that a star would give them."""
+    star = source if isinstance(source, Warehouse) else open_star(spark, source, allow_new=True)
+    if star is source or star.store.folders(FACTS.name):
+        return star.totals(**{label: LABELS[label] for label in labels})
+    postings = cleaned_postings(spark, source)
     return postings.groupBy(*[as_stored(LABELS[label]).alias(label) for label in labels]).agg(*partial_totals(NUMBERS))
 
 
-def _single_chart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _single_chart(spark: SparkSession, source: Source, name: str) -> DataFrame:
     label, _ = CHARTS[name]
-    return _chart(_totals(spark, folder, label), name)
+    return _chart(_totals(spark, source, label), name)
 
 
-def jobs_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def jobs_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Postings per year."""
-    return _single_chart(spark, folder, "jobs_by_year")
+    return _single_chart(spark, source, "jobs_by_year")
 
 
-def ai_by_seniority(spark: SparkSession, folder: str) -> DataFrame:
+def ai_by_seniority(spark: SparkSession, source: Source) -> DataFrame:
     """Mean AI intensity per level of seniority."""
-    return _single_chart(spark, folder, "ai_by_seniority")
+    return _single_chart(spark, source, "ai_by_seniority")
 
 
-def risk_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+def risk_by_industry(spark: SparkSession, source: Source) -> DataFrame:
     """Mean automation risk per industry."""
-    return _single_chart(spark, folder, "risk_by_industry")
+    return _single_chart(spark, source, "risk_by_industry")
 
 
-def salary_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+def salary_by_industry(spark: SparkSession, source: Source) -> DataFrame:
     """Mean salary per industry."""
-    return _single_chart(spark, folder, "salary_by_industry")
+    return _single_chart(spark, source, "salary_by_industry")
 
 
-def jobs_by_region(spark: SparkSession, folder: str) -> DataFrame:
+def jobs_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """Postings with a complete location, per region."""
-    return _single_chart(spark, folder, "jobs_by_region")
+    return _single_chart(spark, source, "jobs_by_region")
 
 
-def jobs_by_company_size(spark: SparkSession, folder: str) -> DataFrame:
+def jobs_by_company_size(spark: SparkSession, source: Source) -> DataFrame:
     """Postings that name their company, per company size."""
-    return _single_chart(spark, folder, "jobs_by_company_size")
+    return _single_chart(spark, source, "jobs_by_company_size")
 
 
-def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_cards(spark: SparkSession, source: Source) -> DataFrame:
     """The number of postings and their mean salary, AI intensity and automation risk, as one row."""
-    return _totals(spark, folder).agg(*kpis(*KPIS))
+    return _totals(spark, source).agg(*kpis(*KPIS))
 
 
-def segment_cube(spark: SparkSession, folder: str) -> DataFrame:
+def segment_cube(spark: SparkSession, source: Source) -> DataFrame:
     """The KPIs for every combination of year, region, industry and seniority. Null means all."""
-    return cube_of_known(_totals(spark, folder, *SEGMENTS), SEGMENTS, kpis(*KPIS))
+    return cube_of_known(_totals(spark, source, *SEGMENTS), SEGMENTS, kpis(*KPIS))

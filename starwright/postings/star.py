@@ -1,8 +1,13 @@
 """The postings as a star of six dimensions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.concurrency import in_parallel
+from starwright.functions.totals import checksum
+from starwright.operators.ordering import number_stored_rows
 from starwright.plans.loading import StarLoad
 from starwright.plans.star import Dimension, Role, Star, Table
 from starwright.plans.warehouse import Warehouse
@@ -33,16 +38,36 @@ FACTS = Table(
 POSTING_STAR = Star(FACTS, ROLES, measures=NUMBERS)
 
 
+def open_star(spark: SparkSession, location: str, *, allow_new: bool = False) -> Warehouse:
+    """The star of postings at a location."""
+    return Warehouse.open(spark, location, POSTING_STAR, allow_new=allow_new)
+
+
 def load_postings(postings: DataFrame, location: str) -> Warehouse:
     """Make cleaned postings the star at a location, in place of the previous one. Each becomes one fact."""
-    spark = postings.sparkSession
-    load = StarLoad(Warehouse.open(spark, location, POSTING_STAR, allow_new=True).emptied())
-    with staging_area(spark) as stage:
-        # Job ids repeat, so each posting gets a number of its own, fixed by writing it down.
-        records = stage(postings.withColumn("posting_no", F.monotonically_increasing_id()))
-        load.add_members(records)
-        load.add_facts(records, "posting_no")
-        return load.commit(expected_facts=records.count())
+    return _add_delivery(open_star(postings.sparkSession, location, allow_new=True).emptied(), postings)
+
+
+def append_postings(postings: DataFrame, location: str, delivery: str | None = None) -> Warehouse:
+    """Add cleaned postings to the star at a location, creating it if need be. Stored rows and ids stay.
+
+    A delivery that was loaded before adds nothing. It is known by its name, or without one by its content.
+    """
+    return _add_delivery(open_star(postings.sparkSession, location, allow_new=True), postings, delivery)
+
+
+def _add_delivery(star: Warehouse, postings: DataFrame, name: str | None = None) -> Warehouse:
+    with staging_area(star.spark) as stage:
+        records, loaded = stage(postings), star.store.progress.get("deliveries", [])
+        size, content = records.agg(F.count("*"), checksum(*records.columns)).first()
+        delivery = name or f"{size} postings with checksum {content}"
+        if delivery in loaded:
+            return star
+        load = StarLoad(star, stage)
+        numbering = partial(number_stored_rows, records, FACTS.id, star.last_id(FACTS))
+        numbered, _ = in_parallel(star.spark, [numbering, partial(load.add_members, records)])
+        load.add_facts(numbered, FACTS.id)
+    return load.commit(expected_facts=size, deliveries=[*loaded, delivery])
 
 
 def build_star(spark: SparkSession, folder: str, location: str | None = None) -> Warehouse:

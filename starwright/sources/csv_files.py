@@ -48,16 +48,17 @@ def write_csv(rows: DataFrame, location: str, **options: str) -> None:
     rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE, **options).csv(location)
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every physical line after each file's header, as ``file_name`` and ``line_text``.
+def read_lines(spark: SparkSession, location: str, *, whole_paths: bool = False) -> DataFrame:
+    """Every physical line after each file's header, as ``file_name``, with or without its path, and ``line_text``.
 
     The CSV source drops the headers and splits large files among tasks. With the line feed as
     separator and quote, which no line holds, it leaves each line in one piece.
     """
     unsplit = dict.fromkeys(["lineSep", "sep", "quote"], "\n")
     lines = spark.read.schema("line_text string").options(header=True, **unsplit).csv(location)
+    name = "_metadata.file_path" if whole_paths else "_metadata.file_name"
     return lines.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.rtrim("line_text", F.lit("\r")).alias("line_text"),
     )
 

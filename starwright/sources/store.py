@@ -28,6 +28,9 @@ from starwright.concurrency import in_parallel
 from starwright.sources import filesystem
 from starwright.sources.tables import constant_rows, table_location
 
+# Ends the name of a folder that has one subfolder per value of a column.
+_PARTITIONED = "-partitioned"
+
 
 class _Listing(NamedTuple):
     """A table's entry in a manifest. Folders that start with ``./`` lie in the store itself."""
@@ -64,6 +67,31 @@ class TableStore:
         """Where the table's files are; nowhere if there is no such table."""
         return [self._absolute(folder) for folder in self._listing(name).folders]
 
+    def file_folders(self, name: str) -> list[str]:
+        """Like :meth:`folders`, but with each partitioned folder's subfolders in its place."""
+        found = []
+        for folder in self.folders(name):
+            if folder.endswith(_PARTITIONED):
+                found += [f"{folder}/{part}" for part in filesystem.subfolders(self.spark, folder)]
+            else:
+                found.append(folder)
+        return found
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that this or an earlier revision wrote and that this one doesn't read.
+
+        They can be reclaimed once no reader of an earlier revision and no copy of the store needs them.
+        """
+        unused = []
+        for name in self.listings:
+            used = set(self.folders(name))
+            for written in filesystem.subfolders(self.spark, f"{self.location}/{name}"):
+                folder, number = f"{self.location}/{name}/{written}", written.partition("-")[0]
+                if folder not in used and number.isdigit() and int(number) <= self.number:
+                    sections = {f"{folder}/{section}" for section in filesystem.subfolders(self.spark, folder)}
+                    unused += sorted(sections - used) if sections & used else [folder]
+        return unused
+
     def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
         """The table's rows. Given a schema, a table that was never written reads as empty."""
         listing = self._listing(name)
@@ -107,23 +135,30 @@ class TableStore:
         return _under(self.location, folder)
 
     def _scan(self, folders: Sequence[str], schema: str | StructType) -> DataFrame:
-        if not folders:
-            return constant_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._absolute, folders))
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        plain = [self._absolute(folder) for folder in folders if not folder.endswith(_PARTITIONED)]
+        scans = [self.spark.read.schema(fields).parquet(*plain)] if plain else []
+        if partitioned := [self._absolute(folder) for folder in folders if folder.endswith(_PARTITIONED)]:
+            # The option lets partitions lie under several roots.
+            reader = self.spark.read.schema(fields).option("ignoreInvalidPartitionPaths", True)
+            scans.append(reader.parquet(*partitioned).selectExpr(*fields.names))
+        if not scans:
+            return constant_rows(self.spark, [], fields)
+        return scans[0].union(scans[1]) if len(scans) > 1 else scans[0]
 
 
 class Revision(TableStore):
     """A store being changed. It reads its own writes; others see them only after :meth:`commit`."""
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as written."""
-        folder = self._write(name, rows.write.parquet)
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add rows to a table, optionally in one subfolder per value of a column, and return them as written."""
+        folder = self._write_table(name, rows, partition_by)
         self.listings[name] = _Listing(rows.schema.jsonValue(), [*self._listing(name).folders, folder])
         return self._scan([folder], rows.schema)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make these rows the whole table, optionally in one subfolder per value of a column."""
-        folder = self._write(name, partial(rows.write.parquet, partitionBy=partition_by))
+        folder = self._write_table(name, rows, partition_by)
         self.listings[name] = _Listing(rows.schema.jsonValue(), [folder])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -160,8 +195,12 @@ class Revision(TableStore):
         filesystem.create_text(self.spark, _manifest(self.location, self.number), manifest)
         return TableStore(self.spark, self.location, self.number, dict(self.listings), progress)
 
-    def _write(self, name: str, save: Callable[[str], None]) -> str:
-        folder = f"./{name}/{self.number:08d}-{uuid4().hex[:8]}"
+    def _write_table(self, name: str, rows: DataFrame, partition_by: str | None) -> str:
+        save = partial(rows.write.parquet, partitionBy=partition_by)
+        return self._write(name, save, _PARTITIONED if partition_by else "")
+
+    def _write(self, name: str, save: Callable[[str], None], suffix: str = "") -> str:
+        folder = f"./{name}/{self.number:08d}-{uuid4().hex[:8]}{suffix}"
         save(self._absolute(folder))
         return folder
 

@@ -11,8 +11,8 @@ from starwright.duckdb_sql import statement
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    """Run a statement over the folder's Parquet tables."""
-    with duckdb.connect() as database:
+    """Run a statement over the folder's Parquet tables, in one thread so that every run is the same."""
+    with duckdb.connect(config={"threads": "1"}) as database:
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.read_parquet(str(files)).create_view(table.stem)
@@ -43,3 +43,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, *, ordered: bool = Fa
 def assert_matches_sql(actual: DataFrame, name: str, folder: str, *, ordered: bool = False) -> None:
     """Assert that a result equals that of the library's statement of that name."""
     assert_same_rows(actual.toArrow(), run_sql(statement(name), folder), ordered=ordered)
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """The text that ``explain`` would print."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)

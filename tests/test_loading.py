@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.errors import DataQualityError
-from starwright.flights import ingest, loading, screening
+from starwright.flights import ingest, ledger, loading, screening
 from starwright.flights.cleaning import clean
 from starwright.flights.listings import loaded_tickets
 from starwright.flights.passengers import merge_latest_attributes, sightings
@@ -20,8 +20,10 @@ from starwright.plans import loading as star_loading
 from starwright.plans.catalog import register_database
 from starwright.plans.integrity import key_violations
 from starwright.plans.maintenance import compact, merge_repeated_members
+from starwright.session import session_settings
+from starwright.sources.scratch import checkpoint
 from starwright.sources.store import TableStore
-from tests.builders import SOUND_TICKET, frame, session_settings, ticket, tuples, write_csv_file
+from tests.builders import SOUND_TICKET, frame, ticket, tuples, write_csv_file
 from tests.comparison import assert_matches_sql
 
 
@@ -72,7 +74,7 @@ def test_a_whole_load_and_its_replay(spark, tables, output):
     assert_matches_sql(loading.reconciled_load(spark, tables, output), "flights/reconciled_load", tables)
     warehouse = open_warehouse(spark, output)
     assert warehouse.store.number == 1
-    assert loading.pending_batches(warehouse.copy(f"{output}-copy"), read_tickets(spark, tables), 1) == []
+    assert ledger.pending_tickets(warehouse.copy(f"{output}-copy"), read_tickets(spark, tables), checkpoint).isEmpty()
     assert_matches_sql(loaded_tickets(warehouse), "flights/loaded_tickets", tables)
 
     one_swapped = read_tickets(spark, tables).withColumn("row_id", F.expr("IF(row_id = 1, -1, row_id)"))
@@ -87,7 +89,7 @@ def test_a_stop_between_dimensions_and_facts_loses_and_doubles_nothing(spark, ta
     first = loading.load_pending_batches(new_warehouse, raw.where("batch_no <= 3"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(star_loading.StarLoad, "add_facts", stop)
-        loading.load_pending_batches(first, raw, batches_per_load=2)
+        loading.load_pending_batches(first, raw)
     assert len(list(Path(location, PASSENGERS.name).iterdir())) == 2
     assert open_warehouse(spark, location).store == first.store
 
@@ -110,7 +112,9 @@ def test_a_load_with_damaged_facts_is_not_committed(spark, new_warehouse, monkey
     number_rows = star_loading.number_rows
     monkeypatch.setattr(star_loading, "number_rows", lambda *args: damage(number_rows(*args)))
     load = star_loading.StarLoad(new_warehouse)
-    load.add_facts(clean(frame(spark, [ticket(1), ticket(2)])), "row_id")
+    tickets = checkpoint(clean(frame(spark, [ticket(1), ticket(2)])))
+    load.add_members(tickets)
+    load.add_facts(tickets, "row_id")
     with pytest.raises(DataQualityError, match=complaint):
         load.commit(expected_facts=2)
     assert TableStore.open(spark, new_warehouse.store.location).number == 0
@@ -144,10 +148,11 @@ def test_delivery_files_become_a_database(spark, tmp_path, output):
         (2, "Alpha Air", 30, "Web", landed),
         (3, "Alpha Air", 30, "Web", None),
     ]
-    assert TableStore.open(spark, f"{output}/audit").folders(EXPORT)
+    assert list(Path(output, "audit", EXPORT).glob("*.csv"))
     assert ("status", "varchar(20)") in tuples(spark.sql("DESCRIBE deliveries.fact_vuelos"), "col_name", "data_type")
 
     register_database(compact(warehouse), "deliveries")
+    assert tuples(spark.table("deliveries.fact_vuelos"), FACTS.id) == [(1,), (2,), (3,)]
     airports = [(1, "AAA"), (2, "BBB")]
     assert tuples(spark.table("deliveries.dim_aeropuerto"), *AIRPORTS.columns) == airports
     assert tuples(warehouse.read(AIRPORTS)) == airports

@@ -133,5 +133,12 @@ def test_the_forecast_follows_seasons_and_covers_quiet_months(spark, tmp_path, o
     assert error < 0.5 * baseline
 
 
+@pytest.mark.parametrize(("train", "at_most"), [(delay_risk.delay_risk, 0.97), (demand.destination_demand, 0.9)])
+def test_delay_and_demand_beat_their_baselines_on_the_largest_sample(spark, data_dir, output, train, at_most):
+    train(spark, str(data_dir / "sf0.1"), output)
+    _, error, baseline = evaluation(spark, output).first()
+    assert error <= at_most * baseline
+
+
 def test_nothing_to_forecast(spark, empty_tables):
     assert demand.destination_demand(spark, empty_tables).isEmpty()

@@ -1,16 +1,21 @@
 """Slicers, ad hoc SQL, and the shape of the plans behind the reports."""
 
 import re
+from collections import Counter
 
-from starwright.flights import cleaning, dashboard, reports, slicers
+from pyspark.sql import functions as F
+
+from starwright.flights import cleaning, dashboard, loading, reports, slicers
 from starwright.flights.schema import ARRIVAL, CABIN, open_warehouse, scan_tickets
 from starwright.flights.slicers import Slicers
-from tests.builders import tuples
-from tests.comparison import assert_same_rows, run_sql
-
-
-def plan_of(rows):
-    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+from starwright.operators.categories import SYNONYM_COLUMNS
+from starwright.plans.loading import StarLoad
+from starwright.postings import cleaning as postings
+from starwright.session import session_settings
+from starwright.sources.scratch import checkpoint
+from starwright.sources.tables import text_schema
+from tests.builders import frame, ticket, tuples
+from tests.comparison import assert_same_rows, plan_of, run_sql
 
 
 def scanned_columns(rows):
@@ -57,3 +62,48 @@ def test_cleaning_needs_no_shuffle_and_reads_only_what_is_used(spark, tables):
     seats = cleaning.clean_cells(scan_tickets(spark, tables)).select("seat")
     assert scanned_columns(seats) == [{"seat"}]
     assert "Exchange" not in plan_of(seats)
+
+
+def test_airline_and_destination_slicers_apply_before_the_first_shuffle(spark, tables):
+    plan = plan_of(slicers.sliced_measures(spark, tables), "simple")
+    below_every_shuffle = plan.rpartition("Exchange hashpartitioning")[2]
+    assert len(re.findall(r"BroadcastHashJoin \[id_aero.*LeftSemi", below_every_shuffle)) == 2
+
+
+def test_a_year_slicer_prunes_loaded_facts_and_still_finds_the_stored_ones(spark, tables, output):
+    stored = open_warehouse(spark, tables)
+    tickets = frame(spark, [ticket(1), ticket(2, departure_datetime="2023-05-06"), ticket(3, departure_datetime="?")])
+    cards = slicers.cards_for_year(spark, loading.load_tickets(stored.copy(output), tickets), 2023)
+    assert re.search(r"PartitionFilters: .*anio_salida#\d+ = 2023", plan_of(cards))
+    assert cards.first().flights == slicers.cards_for_year(spark, stored, 2023).first().flights + 1
+
+
+def test_a_load_reads_the_time_keys_once_and_only_within_its_dates(spark, as_if_large, tables, output):
+    plans = []
+
+    def stage(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    load = StarLoad(open_warehouse(spark, tables).copy(output), stage)
+    tickets = checkpoint(cleaning.clean(frame(spark, [ticket(1)])))
+    load.add_members(tickets)
+    plans.append(plan_of(load.resolve(tickets, "row_id")))
+    (filters,) = re.findall(r"dim_tiempo.parquet\]\nPushedFilters: (.*)", "".join(plans))
+    assert "GreaterThanOrEqual(fecha,2024-02-01), LessThanOrEqual(fecha,2024-03-04)" in filters
+
+
+def test_the_variants_of_a_hot_job_id_are_cleaned_in_many_tasks(spark, as_if_large, monkeypatch):
+    tasks, clean = Counter(), postings.clean
+
+    def counting(written, synonyms):
+        tasks.update(row[0] for row in written.select(F.spark_partition_id()).collect())
+        return clean(written, synonyms)
+
+    cells = [f"string(id) AS {cell}" for cell in postings.POSTING_CELLS[1:]]
+    raw = spark.range(9000).selectExpr("IF(id % 3 = 0, 'N/A', string(id DIV 3)) AS job_id", *cells)
+    monkeypatch.setattr(postings, "clean", counting)
+    with session_settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        report = postings.repeated_ids(raw, frame(spark, [], text_schema(SYNONYM_COLUMNS)))
+    assert tuples(report.where("row_count > 2")) == [("N/A", 3000, 3000, 3000)]
+    assert max(tasks.values()) < 2000

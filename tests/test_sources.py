@@ -17,11 +17,12 @@ from starwright.flights.database import append_to_database, fetch_member_keys
 from starwright.flights.ingest import read_ticket_files
 from starwright.flights.schema import open_warehouse
 from starwright.profiling.files import scan_csv
+from starwright.session import session_settings
 from starwright.sources import csv_files, scratch
 from starwright.sources.jdbc import Database
 from starwright.sources.store import TableStore, publish
 from starwright.sources.tables import read_table
-from tests.builders import SOUND_TICKET, frame, session_settings, tuples, write_csv_file, write_parquet
+from tests.builders import SOUND_TICKET, frame, tuples, write_csv_file, write_parquet
 from tests.comparison import assert_matches_sql
 
 
@@ -92,6 +93,22 @@ def test_an_undeclared_file_gets_types_and_nulls(spark, tmp_path):
     assert tuples(scanned) == [(None, None, None, None, "7"), (1, 2.5, datetime(2024, 1, 2), True, "x")]
 
 
+def test_an_undeclared_file_loses_no_digit(spark, tmp_path):
+    columns = {
+        "id": ["1234567890123456789", "1234567890123456790"],
+        "longer": ["12345678901234567890", "1"],
+        "precise": ["0.12345678901234567891", "1"],
+        "double": ["0.30000000000000004", "1e3"],
+        "at": ["2024-01-02 03:04:05.678", "2024-01-02 03:04:05.999"],
+        "nanos": ["2024-01-02 03:04:05.123456789", "2024-01-02"],
+    }
+    rows = [dict(zip(columns, row)) for row in zip(*columns.values())]
+    scanned = scan_csv(spark, write_csv_file(tmp_path / "t.csv", rows))
+    times = [datetime(2024, 1, 2, 3, 4, 5, micros) for micros in (678_000, 999_000)]
+    typed = {"id": [1234567890123456789, 1234567890123456790], "double": [0.1 + 0.2, 1000.0], "at": times}
+    assert scanned.orderBy("id").toArrow().to_pydict() == columns | typed
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -134,6 +151,7 @@ def test_a_merge_rewrites_only_the_touched_sections(spark, output):
 
     before, after = merge(spark.range(3)), merge(spark.range(4, 5))
     assert len(set(before.folders("t")) & set(after.folders("t"))) == 2
+    assert set(after.superseded_folders()) == set(before.folders("t")) - set(after.folders("t"))
     assert tuples(merge(spark.range(0)).read("t")) == [(0,), (1,), (2,), (4,)]
 
 
@@ -165,6 +183,15 @@ def test_an_existing_table_is_matched_by_column_name(spark, database):
     assert tuples(database.read(spark, "t", rows.columns, "id"), *rows.columns) == tuples(rows)
 
 
+def test_declared_lengths_are_enforced_and_nulls_still_arrive(spark, database):
+    rows, limits = frame(spark, [(1, "abc"), (2, None), (3, "abcd")], "id bigint, code string"), {"code": 3}
+    database.create(rows, "t", "id", limits)
+    database.append(rows.where("id < 3"), "t", "id", limits)
+    assert tuples(database.read(spark, "t", rows.columns, "id")) == [(1, "abc"), (2, None)]
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        database.append(rows, "t", "id", limits)
+
+
 def test_a_refused_write_fails_the_job(spark, database):
     rows = frame(spark, [(1,), (1,)], "id bigint")
     database.create(rows, "t", "id")
