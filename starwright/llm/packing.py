@@ -22,7 +22,7 @@ from starwright.llm.bpe import ids_in_order
 from starwright.llm.documents import id_and_text
 from starwright.llm.hilbert import hilbert_keys
 from starwright.llm.pretokens import pretoken_splitter
-from starwright.llm.word_blocks import BLOCK_BYTES, Positions, Splitter, cut_into_blocks
+from starwright.llm.word_blocks import BLOCK_BYTES, Splitter, cut_into_blocks
 from starwright.operators.ordering import running_counts
 from starwright.session import small_arrow_batches
 from starwright.sources import filesystem
