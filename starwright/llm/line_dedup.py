@@ -73,8 +73,9 @@ def repeated_lines(documents: DataFrame, similarity: Similarity = Similarity(),
     with releasing_shuffles(documents.sparkSession), staging_area(documents.sparkSession) as stage:
         places = stage(lines.select("line", "checksum", F.struct("document", "number").alias("place")))
         neighbours = _neighbourhoods(lines.select("line", "text"), places.count(), similarity, stage)
-        wanted = lines.select("line", "checksum", "text").join(neighbours.select("line"), "line", "left_semi")
-        suspects = stage(wanted.distinct().select("line", "checksum", "text", F.length("text").alias("length")))
+        # Each task passes on one copy of a line, so a line that is everywhere doesn't crowd the join.
+        once = top_per_group(lines.select("line", "checksum", "text"), ["line"], ["checksum"], 1, "copy").drop("copy")
+        suspects = stage(once.join(neighbours, "line", "left_semi").withColumn("length", F.length("text")))
         roots = _components(neighbours, suspects, similarity, tile_lines, stage).withColumnRenamed("node", "line")
 
         known = suspects.select("line", "checksum").join(roots, "line", "left")
