@@ -4,6 +4,8 @@ Where :func:`~starwright.functions.datetimes.parse_timestamp` can't read a cell,
 day are lifted out of it, the rest is rewritten as a numeric date, and that function gets a second try.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,18 @@ MONTH_NAMES = (
     "nov|november|noviembre",
     "dec|december|dic|diciembre",
 )
-# Weekdays and linking words, which say nothing about the date.
-FILLER_WORDS = (
-    "mon|monday|tue|tues|tuesday|wed|wednesday|thu|thur|thurs|thursday|fri|friday|sat|saturday|sun|sunday"
-    "|lunes|martes|mi[eé]rcoles|jueves|viernes|s[aá]bado|domingo"
-    "|the|of|on|at|el|de|del|a las|a la"
+# English and Spanish weekdays, from Monday to Sunday.
+WEEKDAY_NAMES = (
+    "mon|monday|lunes",
+    "tue|tues|tuesday|martes",
+    "wed|wednesday|miércoles|miercoles",
+    "thu|thur|thurs|thursday|jueves",
+    "fri|friday|viernes",
+    "sat|saturday|sábado|sabado",
+    "sun|sunday|domingo",
 )
+# Linking words, which say nothing about the date.
+FILLER_WORDS = "the|of|on|at|el|de|del|a las|a la"
 # Two-digit years below this lie in the 2000s and the others in the 1900s, as in POSIX.
 CENTURY_PIVOT = 69
 
@@ -38,7 +46,9 @@ _ZONE = r"(?<=:\d\d|:\d\d[.,]\d{1,9}|[ap]m|m\.) ?(z|(?:utc|gmt)?[+-]\d\d?(?::?\d
 # An hour that minutes or AM/PM follow; then those minutes and seconds; then the A or P.
 _TIME = r"(?<![\d:])(\d\d?)(?=:\d\d| ?[ap]\.? ?m\b)(:\d\d(?::\d\d)?)?(?:[.,]\d++)?(?: ?([ap])\.? ?m\b\.?)?"
 _ORDINAL_SUFFIX = r"(?<=\d)(?:st|nd|rd|th|º)(?!\p{L})"
-_NOT_THE_DATE = rf"{_TIME}|{_ORDINAL_SUFFIX}|(?<!\p{{L}})(?:{FILLER_WORDS})(?!\p{{L}})"
+_WEEKDAY = rf"(?<!\p{{L}})(?:{'|'.join(WEEKDAY_NAMES)})(?!\p{{L}})"
+_YEAR_LAST = r"\A\D*+\d\d?[-/]"
+_NOT_THE_DATE = rf"{_TIME}|{_ORDINAL_SUFFIX}|{_WEEKDAY}|(?<!\p{{L}})(?:{FILLER_WORDS})(?!\p{{L}})"
 
 # Rewrites that bring a date towards three numbers. A month name has become "#" and its number by then.
 _DATE_REWRITES = (
@@ -60,22 +70,51 @@ def guess_timestamps(rows: DataFrame, column: str, day_first: Column) -> DataFra
     Reads month names, weekdays, ordinals, two-digit years, dotted and compact dates, a month without a
     day (as its first), hours without minutes ("5 pm") and zone offsets. ``day_first`` says which order
     to prefer when day and month are both numbers. Text that is no date gives nulls.
+
+    A weekday that fits only one of the two orders decides between them. Where nothing decides, ``other_reading``
+    is the time in the order that wasn't preferred. ``weekday_agrees`` is null unless the text names a weekday.
     """
 
     def parsed(name: str) -> Column:
         return F.when(day_first, parse_timestamp(F.col(name), day_first=True)).otherwise(parse_timestamp(F.col(name)))
 
     text = F.col("_text")
-    return (
+    preferred = (
         rows.withColumn("local_time", parsed(column))
         .withColumn("_text", F.when(F.isnull("local_time"), _evened_out(F.col(column))))
+        .withColumn("_weekday", F.nullif(_number_among(WEEKDAY_NAMES, F.regexp_extract(text, _WEEKDAY, 0)), F.lit(0)))
         .withColumns({"_zone": F.regexp_extract(text, _ZONE, 1), "_text": F.regexp_replace(text, _ZONE, "")})
         .withColumns({"_time": _time_of_day(text), "_text": F.regexp_replace(text, _NOT_THE_DATE, " ")})
         .withColumn("_text", F.concat(_numeric_date(text), "_time"))
         .withColumn("local_time", F.coalesce("local_time", parsed("_text")))
         .withColumn("utc_offset_minutes", F.when(F.isnotnull("local_time"), _offset_minutes(F.col("_zone"))))
-        .drop("_text", "_zone", "_time")
+        .withColumn("other_reading", F.when(F.coalesce(text, column).rlike(_YEAR_LAST), _swapped(F.col("local_time"))))
     )
+    return _settled_by_weekday(preferred, F.col("_weekday")).drop("_text", "_zone", "_time", "_weekday")
+
+
+def _swapped(instant: Column) -> Column:
+    """The time with day and month exchanged, or null if that is impossible or no different."""
+    exchanged = F.regexp_replace(instant.cast("string"), r"-(\d\d)-(\d\d)", "-$2-$1").try_cast("timestamp_ntz")
+    return F.when(F.day(instant) != F.month(instant), exchanged)
+
+
+def _settled_by_weekday(rows: DataFrame, weekday: Column) -> DataFrame:
+    def fits(reading: str) -> Column:
+        return F.weekday(reading) + 1 == weekday
+
+    other = F.col("other_reading")
+    is_decided = F.coalesce(fits("local_time") != fits("other_reading"), F.lit(False))
+    chosen = F.when(is_decided & fits("other_reading"), other).otherwise(F.col("local_time"))
+    settled = rows.withColumns({"local_time": chosen, "other_reading": F.when(~is_decided, other)})
+    return settled.withColumn("weekday_agrees", fits("local_time"))
+
+
+def _number_among(spellings: Sequence[str], word: Column) -> Column:
+    """The place, from 1, of the entry that lists the word; 0 if none does."""
+    numbers = {name: place for place, names in enumerate(spellings, 1) for name in names.split("|")}
+    known = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+    return F.coalesce(F.try_element_at(known, word), F.lit(0))
 
 
 def _evened_out(cell: Column) -> Column:
@@ -86,10 +125,8 @@ def _evened_out(cell: Column) -> Column:
 
 
 def _numeric_date(text: Column) -> Column:
-    word = F.regexp_extract(text, r"\p{L}++", 0)
-    months = F.lit([names.split("|") for names in MONTH_NAMES])
-    is_month = F.transform(months, lambda names: F.array_contains(names, word))
-    date = F.regexp_replace(text, F.lit(r"\p{L}++"), F.format_string(" #%d ", F.array_position(is_month, True)))
+    month = _number_among(MONTH_NAMES, F.regexp_extract(text, r"\p{L}++", 0))
+    date = F.regexp_replace(text, F.lit(r"\p{L}++"), F.format_string(" #%d ", month))
     date = F.trim(F.regexp_replace(date, r"[ ,./'-]++", " "))
     for pattern, replacement in _DATE_REWRITES:
         date = F.regexp_replace(date, pattern, replacement)

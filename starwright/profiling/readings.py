@@ -1,6 +1,6 @@
 """How each distinct spelling in the raw files is read, for checking the rules before trusting a load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.customers.cleaning import read_customers
@@ -11,6 +11,9 @@ from starwright.functions.numbers import parse_number, parse_number_strictly
 from starwright.functions.text import strip, title_case
 from starwright.operators.date_guessing import guess_timestamps
 from starwright.operators.reshaping import distinct_cells
+from starwright.sources.tables import read_table, use_all_cores
+
+_DOTTED_DATE = r"\d\.\d\d?\.\d"
 
 
 def name_spellings(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +52,21 @@ def free_form_dates(spark: SparkSession, folder: str) -> DataFrame:
     cells = distinct_cells(scan_tickets(spark, folder), DATETIME_CELLS).unionByName(
         distinct_cells(read_customers(spark, folder), ["fecha_registro"])
     )
-    read = guess_timestamps(cells, "raw_value", day_first=F.col("column_name") == "fecha_registro")
-    unread = F.when(is_missing(F.col("raw_value")), "missing").otherwise("unreadable")
+    return _date_outcomes(cells, "raw_value", day_first=F.col("column_name") == "fecha_registro")
+
+
+def date_cell_readings(spark: SparkSession, folder: str, *, day_first: bool = False) -> DataFrame:
+    """Every cell of ``raw_dates`` with the time that it states, and what leaves that in doubt.
+
+    Dates with dots prefer the day first, as they are written wherever dots are used; others follow ``day_first``.
+    A cell is doubtful if it has an ``other_reading`` or ``weekday_agrees`` is false.
+    """
+    cells = use_all_cores(read_table(spark, folder, "raw_dates", ["cell_id", "date_text"]), "cell_id")
+    return _date_outcomes(cells, "date_text", day_first=F.lit(day_first) | F.col("date_text").rlike(_DOTTED_DATE))
+
+
+def _date_outcomes(cells: DataFrame, column: str, day_first: Column) -> DataFrame:
+    read = guess_timestamps(cells, column, day_first)
+    unread = F.when(is_missing(F.col(column)), "missing").otherwise("unreadable")
     utc_time = F.col("local_time") - F.make_dt_interval(mins="utc_offset_minutes")
     return read.withColumns({"utc_time": utc_time, "outcome": F.nvl2("local_time", F.lit("valid"), unread)})
