@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.customers.cleaning import clean_customer_files
 from starwright.flights import daily_summary, dashboard, ingest, loading, reports, upkeep, warehouse_audits
 from starwright.flights.database import append_to_database
+from starwright.flights.database_load import load_files_into_database
 from starwright.flights.schema import DATE_ROLES, open_warehouse
 from starwright.flights.slicers import Slicers
 from starwright.functions.missing import MISSING_MARKERS
@@ -142,9 +143,17 @@ def _sql(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 
 def _export(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Append a warehouse to a SQL database over JDBC."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(args.url, properties)
-    return [append_to_database(open_warehouse(spark, args.warehouse), database, sized=args.sized)]
+    return [append_to_database(open_warehouse(spark, args.warehouse), _sql_database(args), sized=args.sized)]
+
+
+def _load_database(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Load CSV files of numbered tickets into an empty SQL database that assigns the ids."""
+    options = {"strict": args.strict, "multiline": args.multiline}
+    return [load_files_into_database(spark, args.files, _sql_database(args), args.output, **options)]
+
+
+def _sql_database(args: Namespace) -> Database:
+    return Database(args.url, json.loads(args.properties.read_text()) if args.properties else {})
 
 
 def _customers(spark: SparkSession, args: Namespace) -> list[DataFrame]:
@@ -201,7 +210,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--markers", nargs="*", default=MISSING_MARKERS, help="the cells that mean no value")
 
     deliveries = add("load-deliveries", _load_deliveries, "files", "warehouse")
-    deliveries.add_argument("--strict", action="store_true", help="fail instead of quarantining a ticket")
+    into_database = add("load-database", _load_database, "files", "url", "output")
+    for command in (deliveries, into_database):
+        command.add_argument("--strict", action="store_true", help="fail instead of quarantining a ticket")
     deliveries.add_argument("--audit-output", help="where the cleaned copy goes; by default inside the warehouse")
     for command in (
         deliveries,
@@ -227,11 +238,12 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--date-role", choices=DATE_ROLES, default="departure")
     command.add_argument("--load", metavar="FILES", help="CSV files of numbered tickets to load first")
 
-    command = add("export", _export, "warehouse", "url")
-    command.add_argument("--properties", type=Path, help="a JSON file of JDBC options, such as user and password")
-    command.add_argument("--sized", action="store_true", help="create text columns with their declared lengths")
+    export = add("export", _export, "warehouse", "url")
+    export.add_argument("--sized", action="store_true", help="create text columns with their declared lengths")
+    for command in (export, into_database):
+        command.add_argument("--properties", type=Path, help="a JSON file of JDBC options, such as user and password")
 
-    for command in (deliveries, add("customers", _customers, "files", "output")):
+    for command in (deliveries, into_database, add("customers", _customers, "files", "output")):
         command.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
 
     command = add("postings", _postings, "files", "output")

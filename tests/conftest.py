@@ -3,11 +3,13 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from starwright.session import build_session, session_settings
+from starwright.sources.jdbc import Database
 from tests import awkward_tables
 
 
@@ -68,3 +70,10 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 def output(tmp_path: Path) -> str:
     """An unused location. The space in its name is spelled differently in paths and in URIs."""
     return str(tmp_path / "job output")
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """The SQL database that ships with Spark, in memory inside this process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", rows_per_task=500)

@@ -1,11 +1,9 @@
 """Files, output stores and databases. Broken lines and corrupted text are made up for the tests."""
 
-import os
 import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
-from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -26,13 +24,6 @@ from tests.builders import SOUND_TICKET, frame, tuples, write_csv_file, write_pa
 from tests.comparison import assert_matches_sql
 
 
-@pytest.fixture
-def database(spark):
-    """The SQL database that ships with Spark, in memory inside this process."""
-    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", rows_per_task=500)
-
-
 def test_an_absent_declared_column_fails(spark, tmp_path):
     folder = write_parquet(tmp_path / "t.parquet", [(1,)], "a int")
     with pytest.raises(DataQualityError, match="absent from the input: b"):
