@@ -36,6 +36,23 @@ _DATE_FORMATS = (
 )
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 
+# The countries whose IBANs end in a full group of four, by length. Only the length tells that group from a next word.
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN = "|".join(
+    [
+        *(rf"(?:{codes})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}" for length, codes in _FULL_GROUP_IBANS.items()),
+        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
+    ]
+)
+# A year before four groups of digits is no part of the card number.
+_CARD = r"\d{13,19}|(?!(?:19|20)\d\d(?: \d{4}){4})\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+
 
 def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     """Replace the identifiers in ``text``: valid card numbers, IBANs, social security and phone numbers, IPv4
@@ -52,7 +69,8 @@ def restore(documents: DataFrame, key: str) -> DataFrame:
     """Undo :func:`pseudonymize`.
 
     That is exact but for dates whose pseudonym also fits an earlier format than their own, as ``25/03/2020``
-    (day first) would if it became ``04/07/1951`` (month first).
+    (day first) would if it became ``04/07/1951`` (month first); and for a card number whose pseudonym starts like
+    a year and is followed by four more digits.
     """
     return _with_text(documents, _rewritten(F.col("text"), key, inverse=True))
 
@@ -218,14 +236,8 @@ class _Kind(NamedTuple):
 _KINDS = {
     "email": _Kind(r"[\p{L}\d][\p{L}\d._%+-]{0,127}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _email),
     "secret": _Kind(r"(?=[a-fA-F]{0,127}\d)[0-9a-fA-F]{32,128}", partial(_permute_characters, alphabets=_HEXADECIMAL)),
-    "iban": _Kind(
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
-        _iban,
-        lambda value: (_iban_remainder(value) == 1) & value.substr(3, 2).between("02", "98"),
-    ),
-    "card": _Kind(
-        r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card, lambda value: _luhn_remainder(value) == 0
-    ),
+    "iban": _Kind(_IBAN, _iban, lambda value: (_iban_remainder(value) == 1) & value.substr(3, 2).between("02", "98")),
+    "card": _Kind(_CARD, _card, lambda value: _luhn_remainder(value) == 0),
     "social security number": _Kind(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
     "ip address": _Kind(r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address, lambda value: F.array_max(_octets(value)) < 256),
     "date": _Kind(

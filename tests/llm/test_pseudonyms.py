@@ -76,6 +76,21 @@ def test_a_value_stays_linked_however_it_is_written(replaced):
     assert len({datetime.strptime(replaced[value], pattern) for value, pattern in zip(VALID[10:], formats)}) == 1
 
 
+def test_neighbouring_words_and_years_hide_no_value(spark):
+    settings = [
+        ("{} BIC GEBABEBB", "BE68 5390 0754 7034"),
+        ("{} EUR", "ES91 2100 0418 4502 0005 1332"),
+        ("{} 250 euros", "AT61 1904 3002 3457 3201"),
+        ("since 2024 {}", "4111 1111 1111 1111"),
+        ("{} 2024", "4111 1111 1111 1111"),
+    ]
+    texts = [text for around, value in settings for text in (value, around.format(value))]
+    rewritten = pseudonymize(documents(spark, list(enumerate(texts))), KEY)
+    found = [text for _, text in tuples(rewritten, "doc_id", "text")]
+    assert not set(found) & set(texts)
+    assert found[1::2] == [around.format(alone) for (around, _), alone in zip(settings, found[::2])]
+
+
 def test_the_key_restores_every_row_without_python(originals):
     round_trip = restore(pseudonymize(originals, KEY), KEY)
     assert tuples(round_trip) == tuples(originals)
