@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starwright.errors import DataQualityError
 from starwright.llm.batches import code_points, run_bounds, text_slices
 from starwright.llm.documents import id_and_text
+from starwright.llm.draws import draw_ceilings
 from starwright.operators.ordering import top_per_group
 from starwright.sources.scratch import staging_area
 
@@ -113,14 +114,19 @@ def _least_distance(codewords: np.ndarray) -> float:
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """The rows with each language's lowest draws. The last draw is found first, so only they are shuffled."""
     drawn = labelled.select("lang", "text", F.xxhash64("doc_id").alias("draw"))
-    lowest = top_per_group(drawn.drop("text"), ["lang"], ["draw"], size, "place")
-    last_draws = dict(lowest.groupBy("lang").agg(F.max("draw")).take(MAX_LANGUAGES + 1))
-    if len(last_draws) > MAX_LANGUAGES:
+    ceilings = dict(draw_ceilings(drawn, "lang", size).take(MAX_LANGUAGES + 1))
+    if len(ceilings) > MAX_LANGUAGES:
         raise DataQualityError(f"The column lang has more than {MAX_LANGUAGES} values")
-    if not last_draws:
+    if not ceilings:
         return drawn.limit(0)
-    last_draw = F.map_from_arrays(F.lit(list(last_draws)), F.lit(list(last_draws.values())))[F.col("lang")]
-    chosen = top_per_group(drawn.where(F.col("draw") <= last_draw), ["lang"], ["draw", "text"], size, "place")
+
+    def up_to(limits: dict[str, int]) -> DataFrame:
+        limit = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))[F.col("lang")]
+        return drawn.where(F.col("draw") <= limit)
+
+    lowest = top_per_group(up_to(ceilings).drop("text"), ["lang"], ["draw"], size, "place")
+    last_draws = dict(lowest.groupBy("lang").agg(F.max("draw")).collect())
+    chosen = top_per_group(up_to(last_draws), ["lang"], ["draw", "text"], size, "place")
     return chosen.where(F.col("text").rlike(r"\p{L}")).drop("place")
 
 
