@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.batches import text_slices
+from starwright.llm.draws import draw_ceilings
 from starwright.llm.html_tokens import BLOCK_TAGS, FURNITURE, Page, Token, read_page
 
 Feature = tuple[str, str, str]
@@ -37,7 +38,9 @@ def learn_weights(pages: DataFrame, main_text: Column | None = None, max_pages:
     """
     known = F.lit(None) if main_text is None else main_text
     drawn = pages.select(F.xxhash64("page_id").alias("draw"), _html(), known.cast("string").alias("known"))
-    last_draw = drawn.select("draw").orderBy("draw").limit(max_pages).agg(F.max("draw")).first()[0]
+    draws = drawn.select(F.lit("all").alias("pages"), "draw")
+    ceiling = dict(draw_ceilings(draws, "pages", max_pages).collect()).get("all")
+    last_draw = draws.where(F.col("draw") <= ceiling).orderBy("draw").limit(max_pages).agg(F.max("draw")).first()[0]
     # Repeated ids could make any number of pages tie for the last draw, so they are taken only if all fit.
     fits = drawn.where(F.col("draw") <= F.lit(last_draw)).count() <= max_pages
     sample = drawn.where(F.col("draw") <= F.lit(last_draw) if fits else F.col("draw") < last_draw)
