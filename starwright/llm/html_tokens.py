@@ -39,6 +39,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # A class such as "has-sidebar" tells what an element holds, not what it is.
 _NAME_WORD = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*|([a-z]+)")
+# A slash at the end of an unquoted value, as in action=/search/, belongs to the value.
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Token(NamedTuple):
@@ -111,7 +115,7 @@ def _tokenize(html: str) -> tuple[list[Token], dict[str, list[range]]]:
 
     def add_text(raw: str) -> None:
         if raw:
-            text = unescape(raw)
+            text = unescape(_LONG_NUMBER.sub(r"&#\1", raw))
             tokens.append(Token("link" if open_tags["a"] else "word", stack[-1].block, text, len(text.split())))
 
     def close(tag: str) -> None:
@@ -138,7 +142,7 @@ def _tokenize(html: str) -> tuple[list[Token], dict[str, list[range]]]:
         if is_end:
             if open_tags[tag]:
                 close(tag)
-        elif tag not in _VOID_TAGS and not attributes.endswith("/"):
+        elif tag not in _VOID_TAGS and not _SELF_CLOSING.search(attributes):
             role = _role(tag, attributes, open_tags["article"] > 0)
             stack.append(_Element(tag, tag if tag in BLOCK_TAGS else stack[-1].block, role, len(tokens) - 1))
             open_tags[tag] += 1

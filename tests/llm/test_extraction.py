@@ -57,6 +57,16 @@ def test_text_is_decoded_and_tidied_and_nothing_else_is_dropped(weights):
     assert extraction.main_text_of(page, weights) == "Fish & chips, very hot é<p> 1 < 2\nOne\nTwo\nEnd."
 
 
+@pytest.mark.parametrize(("digit", "end", "character"), [("9", "", "\ufffd"), ("0", "65", "A"), ("0", "", "\ufffd")])
+def test_a_character_number_of_any_length_is_decoded(digit, end, character):
+    assert extraction.main_text_of(f"<p>a &#{digit * 5000}{end}; b</p>", {}) == f"a {character} b"
+
+
+def test_a_slash_closes_an_element_unless_it_ends_an_unquoted_value():
+    page = f'<article><p>{FIRST}</p><form action=/search/><p>{ASIDE}</p></form><svg id="x"/><svg/><p>{SECOND}</article>'
+    assert extraction.main_text_of(page, {}) == f"{FIRST}\n{SECOND}"
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from([*"<>/=\"' &x", "<p", "<nav>", "</nav>", "<article>", "</article>", "<!--", "<h1>"])))
 def test_any_markup_is_read(pieces):
