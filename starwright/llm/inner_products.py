@@ -7,6 +7,7 @@ rules out most pairs, and only the others are multiplied in full, as integers.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
 
@@ -62,7 +63,8 @@ def top_inner_products(
     are longer than ``MAX_LENGTH``. Missing trailing components count as zero. Repeated rows each count.
 
     A task holds one block of queries and one of candidates. All queries first meet the longest block, and its
-    k-th score decides which other blocks they are sent to. Partial sums cover ``head_energy`` of the candidates'
+    k-th score decides how many other blocks they reach. They are then grouped anew by that reach, so a block of short
+    candidates is copied only for the few queries that need it. Partial sums cover ``head_energy`` of the candidates'
     squared length. None of these three settings changes the result.
     """
     with staging_area(candidates.sparkSession) as stage:
@@ -72,13 +74,14 @@ def top_inner_products(
         basis = _singular_basis(candidates, width, head_energy)
 
         queries = number_rows(queries.orderBy("vec_id"), "query", after=-1)
-        queries = queries.withColumn("query_block", F.expr(f"query DIV {query_block:d}"))
         candidates = number_rows(candidates.orderBy(F.desc("length"), "vec_id"), "place", after=-1)
         candidates = stage(candidates.withColumn("block", F.expr(f"place DIV {candidate_block:d}")))
-        every_query_block = F.explode(F.sequence(F.lit(0), F.lit(max(0, query_count - 1) // query_block).cast("long")))
 
-        def search(asking: DataFrame, blocks: Column) -> DataFrame:
-            offered = candidates.where(blocks).withColumn("query_block", every_query_block)
+        def search(asking: DataFrame, blocks: Column, demand: Column) -> DataFrame:
+            """The hits among some blocks, each of which meets the queries whose ``turn`` is below its ``demand``."""
+            asking = asking.withColumn("query_block", F.expr(f"turn DIV {query_block:d}"))
+            wanted_by = F.sequence(F.lit(0), F.ceil(demand / query_block) - 1)
+            offered = candidates.where(blocks & (demand > 0)).withColumn("query_block", F.explode(wanted_by))
             tiles = asking.groupBy("query_block", "block").cogroup(offered.groupBy("query_block", "block"))
             return tiles.applyInArrow(lambda left, right: _search_tile(left, right, basis, k), _HIT_SCHEMA)
 
@@ -86,15 +89,16 @@ def top_inner_products(
             return top_per_group(hits, ["query"], [F.desc("score"), "vec_id"], k, "rank")
 
         unbounded = F.lit(float("-inf"))
-        to_longest = queries.withColumns({"block": F.lit(0).cast("long"), "floor": unbounded})
-        seeds = stage(best(search(to_longest, F.col("block") == 0)))
+        to_longest = queries.withColumns({"turn": F.col("query"), "block": F.lit(0).cast("long"), "floor": unbounded})
+        seeds = stage(best(search(to_longest, F.col("block") == 0, F.lit(query_count))))
         hits = seeds.drop("rank")
         if candidate_count > candidate_block:
             floors = seeds.where(F.col("rank") == k).select("query", F.col("score").cast("double").alias("floor"))
             seeded = queries.join(floors, "query", "left").withColumn("floor", F.coalesce("floor", unbounded))
-            reach = _last_useful_block(candidates, candidate_count, candidate_block)
-            onward = seeded.withColumn("block", F.explode(F.sequence(F.lit(0), reach))).where("block > 0")
-            hits = hits.unionByName(search(onward, F.col("block") > 0))
+            seeded = seeded.withColumn("reach", _last_useful_block(candidates, candidate_count, candidate_block))
+            unfinished = number_rows(seeded.where("reach > 0").orderBy(F.desc("reach"), "query"), "turn", after=-1)
+            onward = unfinished.withColumn("block", F.explode(F.sequence(F.lit(1), "reach")))
+            hits = hits.unionByName(search(onward, F.col("block") > 0, _demand(unfinished)))
         return materialize(best(hits).select("query_id", "rank", "vec_id", "score"), "inner-products")
 
 
@@ -138,6 +142,14 @@ def _last_useful_block(candidates: DataFrame, count: int, block_rows: int) -> Co
     return F.greatest(F.least(F.size(reached).cast("long") * stride, F.lit(blocks)) - 1, F.lit(0))
 
 
+def _demand(queries: DataFrame) -> Column:
+    """For a candidate, how many queries ``reach`` its block. There are at most ``_LENGTH_STEPS`` different reaches."""
+    histogram = sorted(queries.groupBy("reach").count().collect(), reverse=True)
+    reaches = F.lit([reach for reach, _ in histogram]).cast("array<long>")
+    totals = F.lit(list(accumulate((count for _, count in histogram), initial=0)))
+    return totals[F.size(F.filter(reaches, lambda reach: reach >= F.col("block")))]
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, basis: _Basis, k: int) -> pa.Table:
     """Each query's best candidates in one block, leaving out those below its ``floor``."""
     width = len(basis.rotation)

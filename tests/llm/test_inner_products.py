@@ -27,6 +27,18 @@ def test_many_blocks_with_ties_and_unequal_lengths_match_brute_force(spark):
     assert tuples(found) == expected
 
 
+def test_a_block_is_wanted_only_by_the_queries_that_reach_it(spark):
+    queries = frame(spark, [(1,), (1,), (1,), (4,)], "reach long")
+    demands = spark.range(1, 6).toDF("block").withColumn("demand", inner_products._demand(queries))
+    assert tuples(demands) == [(1, 4), (2, 1), (3, 1), (4, 1), (5, 0)]
+
+
+def test_queries_may_all_be_finished_by_the_longest_block(spark):
+    vectors = frame(spark, [(number, [100 - number if number < 4 else 1, 0]) for number in range(12)], VECTORS)
+    found = top_inner_products(vectors.where("vec_id IN (0, 11)"), vectors, 2, candidate_block=4)
+    assert tuples(found) == [(0, 1, 1, 9900), (0, 2, 2, 9800), (11, 1, 0, 100), (11, 2, 1, 99)]
+
+
 def test_bounds_spare_most_full_products(monkeypatch):
     random = np.random.default_rng(2)
     matrix = (random.normal(size=(30_000, 32)) * np.geomspace(200, 2, 32)).astype(int)
