@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from starwright.operators.ordering import top_per_group
 
 
+def readable_text(column: str = "text") -> Column:
+    """The column as a ``text`` that Python can decode: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit(""))).alias("text")
+
+
 def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
-    """Only ``doc_id`` as a long, ``text`` with null read as empty, and the given columns."""
-    return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *more)
+    """Only ``doc_id`` as a long, the :func:`readable_text`, and the given columns."""
+    return documents.select(F.col("doc_id").cast("long"), readable_text(), *more)
 
 
 def document_key() -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.batches import text_slices
+from starwright.llm.documents import readable_text
 from starwright.llm.draws import draw_ceilings
 from starwright.llm.html_tokens import BLOCK_TAGS, FURNITURE, Page, Token, read_page
 
@@ -37,7 +38,7 @@ def learn_weights(pages: DataFrame, main_text: Column | None = None, max_pages:
     it marked nothing, which gives the weights for pages that don't.
     """
     known = F.lit(None) if main_text is None else main_text
-    drawn = pages.select(F.xxhash64("page_id").alias("draw"), _html(), known.cast("string").alias("known"))
+    drawn = pages.select(F.xxhash64("page_id").alias("draw"), readable_text("html"), known.cast("string").alias("known"))
     draws = drawn.select(F.lit("all").alias("pages"), "draw")
     ceiling = dict(draw_ceilings(draws, "pages", max_pages).collect()).get("all")
     last_draw = draws.where(F.col("draw") <= ceiling).orderBy("draw").limit(max_pages).agg(F.max("draw")).first()[0]
@@ -65,7 +66,7 @@ def extract(pages: DataFrame, weights: Weights) -> DataFrame:
             texts = pa.array([main_text_of(html, weights) for html in piece["text"].to_pylist()], pa.string())
             yield piece.drop_columns("text").append_column("text", texts)
 
-    markup = pages.select("page_id", "url", _html())
+    markup = pages.select("page_id", "url", readable_text("html"))
     return markup.mapInArrow(of_pages, markup.schema).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -90,10 +91,6 @@ def best_region(scores: Sequence[float]) -> range:
     return best
 
 
-def _html() -> Column:
-    return F.coalesce("html", F.lit("")).alias("text")
-
-
 def _features(page: Page) -> Iterator[tuple[Feature, int]]:
     """The feature of each token and how many times it counts. Unknown elements share one name, so features are few."""
     marked, inner_zone = (page.article, "article") if page.article else (page.main, "open")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starwright.errors import DataQualityError
 from starwright.llm.batches import code_points, run_bounds, text_slices
-from starwright.llm.documents import id_and_text
+from starwright.llm.documents import id_and_text, readable_text
 from starwright.llm.draws import draw_ceilings
 from starwright.operators.ordering import top_per_group
 from starwright.sources.scratch import staging_area
@@ -127,7 +127,7 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     lowest = top_per_group(up_to(ceilings).drop("text"), ["lang"], ["draw"], size, "place")
     last_draws = dict(lowest.groupBy("lang").agg(F.max("draw")).collect())
     chosen = top_per_group(up_to(last_draws), ["lang"], ["draw", "text"], size, "place")
-    return chosen.where(F.col("text").rlike(r"\p{L}")).drop("place")
+    return chosen.where(F.col("text").rlike(r"\p{L}")).select("lang", readable_text(), "draw")
 
 
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:

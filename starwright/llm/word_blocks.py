@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.batches import ROW_BYTES, offsets_of, packed, spans_by_weight, text_slices
+from starwright.llm.documents import readable_text
 from starwright.operators.joins import shuffle_partitions
 from starwright.sources.scratch import materialize_in_buckets
 
@@ -81,7 +82,7 @@ class WordBlocks:
         self, documents: DataFrame, split: Splitter, counted: Column | None = None, block_bytes: int = BLOCK_BYTES
     ):
         is_counted = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
-        texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), is_counted.alias("counted"))
+        texts = documents.select("doc_id", readable_text(), is_counted.alias("counted"))
         self._id_type = texts.schema["doc_id"].dataType.simpleString()
         blocks = texts.mapInArrow(partial(_stored_blocks, split, block_bytes), _STORED_SCHEMA.format(self._id_type))
         numbered = blocks.withColumn("block", F.monotonically_increasing_id())
