@@ -1,36 +1,47 @@
 """A byte-level language model that mixes bit predictors, after Mahoney, "Adaptive weighing of context models" (2005).
 
-Six predictors, which see the last 0 to 5 bytes, look up in one hashed table how often the next bit was 0 or 1.
+Six predictors, which see the last 0 to 5 bytes, look up exactly how often the next bit was 0 or 1 after them.
 Their log-odds are mixed with a set of weights that a gate picks by the bit's place and the predictors'
 confidence, and an adaptive map refines the result. Weights and map are learned online: predict, then correct.
 
 A byte with the five before it is an *event*. A corpus has far fewer distinct events than bytes, so Spark counts
 them first and all work on bits is done per distinct event. Texts are read as their words, with A-Z in lower
 case, joined by single spaces and ended by a line feed.
+
+The counts stay a Spark table, which is sharded by the last three bytes of the context. A shard so has all counts
+of its contexts of three to five bytes. Only the sums for shorter contexts, which every shard needs, are broadcast:
+there are at most ``256**3`` of them, however large the corpus.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starwright.llm.batches import offsets_of, run_bounds, text_slices
-from starwright.sources.scratch import releasing_shuffles, staging_area
+from starwright.llm.batches import offsets_of, packed, run_bounds, text_slices
+from starwright.operators.joins import shuffle_partitions
+from starwright.sources.scratch import materialize, materialize_in_buckets, releasing_shuffles
 
 _CONTEXT_BYTES = 5
 _CONTEXT_MASK = (1 << 8 * _CONTEXT_BYTES) - 1
-_ORDERS = np.arange(_CONTEXT_BYTES + 1, dtype=np.uint64)
+_SHARD_BYTES = 3
+_ORDERS = range(_CONTEXT_BYTES + 1)
+_SHORT_ORDERS, _LONG_ORDERS = _ORDERS[:_SHARD_BYTES], _ORDERS[_SHARD_BYTES:]
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A predictor's confidence is the number of these counts that its context has reached.
 _CONFIDENCE_STEPS = (1, 3, 8, 32, 128)
+_CONFIDENCE = np.searchsorted(_CONFIDENCE_STEPS, np.arange(_CONFIDENCE_STEPS[-1] + 1), "right").astype(np.uint8)
 _GATES = 8 * (len(_CONFIDENCE_STEPS) * len(_ORDERS) + 1)
 _MAX_LOG_ODDS = 12
 _MAP_STEPS = 2 * _MAX_LOG_ODDS + 1
@@ -41,7 +52,9 @@ _EVENTS_PER_UPDATE = 256
 _EVENTS_PER_LEARNER = 100_000
 _EVENTS_REMEMBERED = 1 << 21
 _MOST_REPLAYS = 4096
-_PAGE_BITS = 18
+_EVENTS_PER_SHARD = 1 << 16
+_REQUESTS_PER_TILE = 1 << 20
+_BLOCK_BYTES = 16 << 20
 
 
 def _first_weights() -> np.ndarray:
@@ -50,77 +63,101 @@ def _first_weights() -> np.ndarray:
 
 @dataclass
 class ContextModel:
-    """The hashed bit counts, the gated weights and the refining map.
+    """The counts, the gated weights and the refining map.
 
-    A cell of ``counts`` holds the zeros seen in its upper byte and the ones in its lower, scaled down together
-    where they would not fit. ``corrections`` is added to the mixed log-odds, by partial byte and rounded log-odds.
+    ``counts`` has each distinct ``event`` of the training text with its ``count``, and lies in the shared folder.
+    ``corrections`` is added to the mixed log-odds, by partial byte and rounded log-odds.
     """
 
-    counts: np.ndarray
+    counts: DataFrame
     weights: np.ndarray = field(default_factory=_first_weights)
     corrections: np.ndarray = field(default_factory=lambda: np.zeros(256 * _MAP_STEPS, np.float32))
 
 
-class _Mixer:
-    """Predicts the bits of events with a model."""
+class _Counts:
+    """How often each byte followed each context of some ``orders``, according to rows of ``event`` and ``count``."""
 
-    def __init__(self, model: ContextModel):
-        self.model = model
-        zeros, ones = np.divmod(np.arange(1 << 16), 256)
-        self._log_odds = np.log((ones + 0.2) / (zeros + 0.2)).astype(np.float32)
-        self._confidence = np.searchsorted(_CONFIDENCE_STEPS, zeros + ones, "right").astype(np.uint8)
+    def __init__(self, rows: pa.Table, orders: range):
+        events, times = rows["event"].to_numpy().view(np.uint64), rows["count"].to_numpy()
+        self._tables = []
+        for order in orders:
+            grams = _grams(events, order)
+            by_gram = np.argsort(grams)
+            bounds = run_bounds(grams[by_gram])
+            self._tables.append((order, grams[by_gram[bounds[:-1]]], offsets_of(times[by_gram])[bounds]))
 
     def look_up(self, events: np.ndarray) -> np.ndarray:
-        """The counts of each predictor, event and bit."""
-        return self.model.counts.take(_slots(events, len(self.model.counts).bit_length() - 1))
+        """For each order and event, how many bytes after its context began with the same 0 to 8 bits as its own."""
+        found, free_bits = [], np.arange(8, -1, -1)[:, None]
+        for order, known, totals in self._tables:
+            grams, places = np.unique(_grams(events, order), return_inverse=True)
+            firsts = grams >> free_bits << free_bits
+            counts = totals[np.searchsorted(known, firsts + (1 << free_bits))] - totals[np.searchsorted(known, firsts)]
+            found.append(counts.T[places])
+        return np.stack(found)
+
+
+@dataclass
+class _Mixer:
+    """Predicts the bits of events from their counts."""
+
+    weights: np.ndarray
+    corrections: np.ndarray
 
     def predict(self, events: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each event and bit: the predictors' log-odds, the gate, their mix, the map's cell, and the result."""
-        inputs = self._log_odds.take(counts)
-        gates = self._confidence.take(counts).sum(axis=0, dtype=np.uint8) * np.intp(8) + np.arange(8)
-        mixed = (self.model.weights.T.take(gates, axis=1) * inputs).sum(axis=0).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+        seen, alike = counts[..., :-1], counts[..., 1:]
+        inputs = np.log((alike.astype(np.float32) + 0.2) / ((seen - alike).astype(np.float32) + 0.2))
+        inputs *= (2 * _bits(events) - 1).astype(np.float32)
+        gates = _CONFIDENCE.take(seen, mode="clip").sum(axis=0, dtype=np.uint8) * np.intp(8) + np.arange(8)
+        mixed = (self.weights.T.take(gates, axis=1) * inputs).sum(axis=0).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
         partial_bytes = (_targets(events) | 256) >> np.arange(8, 0, -1)
         cells = partial_bytes * _MAP_STEPS + np.rint(mixed + _MAX_LOG_ODDS).astype(np.intp)
-        return inputs, gates, mixed, cells, mixed + self.model.corrections.take(cells)
+        return inputs, gates, mixed, cells, mixed + self.corrections.take(cells)
 
-    def costs(self, events: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code the byte of each event."""
+    def costs(self, events: np.ndarray, *tables: _Counts) -> np.ndarray:
+        """The bits that it takes to code the byte of each event. The tables cover all orders, lowest first."""
         costs = np.empty(len(events))
         for start in range(0, len(events), _EVENTS_AT_ONCE):
             some = events[start : start + _EVENTS_AT_ONCE]
-            *_, log_odds = self.predict(some, self.look_up(some))
+            *_, log_odds = self.predict(some, np.concatenate([table.look_up(some) for table in tables]))
             costs[start : start + len(some)] = np.log1p(np.exp(log_odds * (1.0 - 2 * _bits(some)))).sum(axis=1)
         return costs / log(2)
 
 
-def train(documents: DataFrame, max_table_bits: int = 24) -> ContextModel:
+def train(documents: DataFrame) -> ContextModel:
     """Learn from every byte of every ``text``. Null is the empty text, and repeated rows count each time.
 
-    The table of counts grows with the number of distinct events, up to ``2**max_table_bits`` cells of two bytes;
-    beyond that more contexts share a cell. Online learning is sequential, so the events are dealt at random to
+    Every distinct event keeps its own count. Online learning is sequential, so the events are dealt at random to
     many learners and their parameters are averaged. The model doesn't depend on how the input is partitioned.
     Without documents every byte costs 8 bits.
     """
-    spark = documents.sparkSession
-    with releasing_shuffles(spark), staging_area(spark) as stage:
+    with releasing_shuffles(documents.sparkSession):
         texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
         counted = texts.mapInArrow(_count_events, "event long, count long")
-        events = stage(counted.groupBy("event").agg(F.sum("count").alias("count")))
-        distinct, total = events.agg(F.count("*"), F.sum("count")).first()
-        counts = _count_bits(events, min(max_table_bits, max(16, distinct.bit_length() + 4)))
-        return _learn_to_mix(events, ContextModel(counts), distinct, total) if distinct else ContextModel(counts)
+        model = ContextModel(materialize(counted.groupBy("event").agg(F.sum("count").alias("count")), "event-counts"))
+        distinct, total = model.counts.agg(F.count("*"), F.sum("count")).first()
+        return _learn_to_mix(model, distinct, total) if distinct else model
 
 
-def score(documents: DataFrame, model: ContextModel) -> DataFrame:
+def score(documents: DataFrame, model: ContextModel, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     """Replace ``text`` by ``n_bytes``, their total ``bits``, ``bits_per_byte`` and ``score``, the log10 probability.
 
     The model is not changed by what it scores, so a score depends on its own text alone. A null or empty text
     is the final line feed only. Every row is kept with its other columns, but for those of the four names.
+
+    Rows are stored in blocks of about ``block_bytes``, a size that doesn't change the result. A block asks the
+    shards for the cost of each of its distinct events, so the texts are never shuffled.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
     added = StructType.fromDDL("n_bytes long, bits double")
     texts = documents.drop(*added.names).withColumn("text", F.coalesce("text", F.lit("")))
-    scored = texts.mapInArrow(partial(_score_texts, shared), StructType([*texts.drop("text").schema, *added]))
+    schema = StructType([*texts.drop("text").schema, *added])
+    blocks = texts.mapInArrow(partial(_stored_blocks, block_bytes), "rows binary, events binary, n_events long")
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = materialize_in_buckets(numbered, "event-blocks", "block", shuffle_partitions(documents))
+    both = blocks.groupBy("block").cogroup(_costs_by_block(blocks, model).groupBy("block"))
+    arrow_schema = to_arrow_schema(schema)
+    scored = both.applyInArrow(lambda block, answers: _score_block(block, answers).cast(arrow_schema), schema)
     return scored.withColumns({"bits_per_byte": F.col("bits") / F.col("n_bytes"), "score": F.col("bits") * -log10(2)})
 
 
@@ -142,15 +179,21 @@ def _bits(events: np.ndarray) -> np.ndarray:
     return _targets(events) >> np.arange(7, -1, -1) & 1
 
 
-def _slots(events: np.ndarray, table_bits: int) -> np.ndarray:
-    """The table cell of each predictor, event and bit. The cells of half a byte lie together, in one cache line."""
-    orders, targets = _ORDERS[:, None], _targets(events)
-    contexts = (events & _CONTEXT_MASK) >> 8 * (_CONTEXT_BYTES - orders) << 8 | orders << 5
-    # The second half of a byte also has the first in its context.
-    hashes = (contexts[:, :, None] | ((targets >> 4 | 16) * np.arange(2)).astype(np.uint64)) * _ODD_MULTIPLIER
-    firsts = ((hashes ^ hashes >> 32) * _ODD_MULTIPLIER >> 64 - table_bits).astype(np.intp)
-    halves = np.repeat(targets >> np.array([4, 0]) & 15 | 16, 4, axis=1)
-    return np.repeat(firsts, 4, axis=2) ^ halves >> np.array([4, 3, 2, 1] * 2)
+def _contexts(events: np.ndarray, order: int) -> np.ndarray:
+    return (events & _CONTEXT_MASK) >> 8 * (_CONTEXT_BYTES - order)
+
+
+def _grams(events: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` bytes of each context, above the predicted byte."""
+    return (_contexts(events, order) << 8 | events >> 8 * _CONTEXT_BYTES).view(np.int64)
+
+
+def _shards_of(events: np.ndarray, shards: int) -> np.ndarray:
+    return (_contexts(events, _SHARD_BYTES) * _ODD_MULTIPLIER >> 32).view(np.int64) % shards
+
+
+def _unpacked(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(cells.to_pylist()), dtype)
 
 
 def _count_events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,72 +217,70 @@ def _find(known: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return places, known.take(places, mode="clip") != events if len(known) else np.ones(len(events), bool)
 
 
-def _count_bits(events: DataFrame, table_bits: int) -> np.ndarray:
-    """Fill the hashed table from all events. Spark adds up the cells, and only the finished pages are collected."""
+def _short_counts(counts: DataFrame) -> Broadcast:
+    """The counts of the contexts that are too short to belong to one shard."""
+    older_bits = 8 * (_CONTEXT_BYTES - _SHORT_ORDERS[-1])
+    shortened = F.col("event").bitwiseAND(-1 << older_bits).alias("event")
+    sums = counts.groupBy(shortened).agg(F.sum("count").alias("count"))
+    return counts.sparkSession.sparkContext.broadcast(_Counts(sums.toArrow(), _SHORT_ORDERS))
 
-    def cells_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            some, times = batch["event"].to_numpy().view(np.uint64), batch["count"].to_numpy()
-            # Sorting by cell and bit is much faster with the event's number carried in the same integer.
-            entries = np.sort((_slots(some, table_bits) << 1 | _bits(some)) << 32 | np.arange(len(some))[:, None], None)
-            starts, weights = run_bounds(entries >> 33)[:-1], times[entries & 0xFFFFFFFF]
-            seen, ones = np.add.reduceat(weights, starts), np.add.reduceat(weights * (entries >> 32 & 1), starts)
-            yield pa.record_batch({"slot": entries[starts] >> 33, "zeros": seen - ones, "ones": ones})
 
-    page_size = 1 << min(_PAGE_BITS, table_bits)
+def _in_shards(counts: DataFrame, distinct: int) -> tuple[DataFrame, int]:
+    """The counts with their ``shard``, and the number of shards, which grows with the ``distinct`` events."""
+    shards = max(shuffle_partitions(counts), ceil(distinct / _EVENTS_PER_SHARD))
 
-    def page_of(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, page_size), np.int64)
+    def with_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for total, name in zip(totals, ("zeros", "ones")):
-                np.add.at(total, batch["slot"].to_numpy() % page_size, batch[name].to_numpy())
-        zeros, ones = np.rint(totals * (255 / totals.max(axis=0).clip(min=255))).astype(np.uint16)
-        yield pa.record_batch({"page": [key[0].as_py()], "cells": [(zeros << 8 | ones).tobytes()]})
-
-    # Events with the same last bytes share most of their cells, so sorting them shrinks the shuffle.
-    by_context = events.orderBy(F.col("event").bitwiseAND(_CONTEXT_MASK))
-    cells = by_context.mapInArrow(cells_of, "slot long, zeros long, ones long")
-    pages = cells.withColumn("page", F.expr(f"slot DIV {page_size}")).groupBy("page")
-    table = np.zeros(1 << table_bits, np.uint16)
-    for page, content in pages.applyInArrow(page_of, "page long, cells binary").collect():
-        table[page * page_size : (page + 1) * page_size] = np.frombuffer(content, np.uint16)
-    return table
-
-
-def _learn_to_mix(events: DataFrame, model: ContextModel, distinct: int, total: int) -> ContextModel:
+            yield batch.append_column("shard", _shards_of(batch["event"].to_numpy().view(np.uint64), shards))
+
+    return counts.mapInArrow(with_shards, "event long, count long, shard long"), shards
+
+
+def _with_long_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The events of one shard, each with the counts of its longer contexts."""
+    shard = pa.Table.from_batches(batches).select(["event", "count"])
+    table = _Counts(shard, _LONG_ORDERS)
+    for batch in shard.to_batches(_EVENTS_AT_ONCE):
+        counts = table.look_up(batch["event"].to_numpy().view(np.uint64)).swapaxes(0, 1)
+        yield batch.append_column("long_counts", packed(counts.ravel(), np.arange(len(counts) + 1) * counts[0].size))
+
+
+def _learn_to_mix(model: ContextModel, distinct: int, total: int) -> ContextModel:
     """Run the online learners and average each parameter by how much text they saw for it."""
+    sharded, _ = _in_shards(model.counts, distinct)
+    events = sharded.groupBy("shard").applyInArrow(_with_long_counts, "event long, count long, long_counts binary")
     # A frequent event is replayed as several lighter ones, so that each learner sees the corpus in miniature.
     replays = F.least(F.ceil(F.col("count") * (distinct / total)), F.lit(_MOST_REPLAYS))
     weight = (F.col("count") / replays * (distinct / total)).alias("weight")
-    stream = events.select("event", weight, F.explode(F.sequence(F.lit(1), replays)).alias("replay"))
-    stream = stream.select("event", "weight", F.xxhash64("event", "replay").alias("turn"))
+    stream = events.select("event", "long_counts", weight, F.explode(F.sequence(F.lit(1), replays)).alias("replay"))
+    stream = stream.select("event", "long_counts", "weight", F.xxhash64("event", "replay").alias("turn"))
     dealt = stream.withColumn("learner", F.pmod("turn", F.lit(ceil(distinct / _EVENTS_PER_LEARNER))))
 
-    counts = events.sparkSession.sparkContext.broadcast(model.counts)
+    short, untrained = _short_counts(model.counts), _Mixer(model.weights, model.corrections)
     learned = dealt.groupBy("learner").applyInArrow(
-        lambda own: _learn_online(ContextModel(counts.value), own.sort_by("turn")),
-        "parameter long, value float, evidence double",
+        lambda own: _learn_online(untrained, short.value, own), "parameter long, value float, evidence double"
     )
     mean = F.sum(F.col("value") * F.col("evidence")) / F.sum("evidence")
     parameters = np.concatenate([model.weights.ravel(), model.corrections])
     for parameter, value in learned.where("evidence > 0").groupBy("parameter").agg(mean).collect():
         parameters[parameter] = value
-    counts.destroy()
+    short.destroy()
     weights, corrections = np.split(parameters, [model.weights.size])
     return ContextModel(model.counts, weights.reshape(model.weights.shape), corrections)
 
 
-def _learn_online(model: ContextModel, stream: pa.Table) -> pa.Table:
+def _learn_online(untrained: _Mixer, short: _Counts, stream: pa.Table) -> pa.Table:
     """Predict a few events at a time and follow the gradient of their cost, at rates that adapt as in AdaGrad."""
-    mixer, weights, corrections = _Mixer(model), model.weights, model.corrections
+    weights, corrections = untrained.weights.copy(), untrained.corrections.copy()
+    mixer = _Mixer(weights, corrections)
     weight_energy, map_energy = np.ones(weights.shape), np.ones(corrections.shape)
     gate_evidence, map_evidence = np.zeros(_GATES), np.zeros(corrections.shape)
-    for batch in stream.to_batches(_EVENTS_PER_UPDATE):
+    for batch in stream.sort_by("turn").to_batches(_EVENTS_PER_UPDATE):
         events, importance = batch["event"].to_numpy().view(np.uint64), np.repeat(batch["weight"].to_numpy(), 8)
-        bits, counts = _bits(events), mixer.look_up(events)
-        # The table has already counted this very bit. Taking it out shows the mixer what new text is like.
-        own = np.where(bits, 1, 256).astype(np.uint16)
-        inputs, gates, mixed, cells, refined = mixer.predict(events, counts - own * (counts & own * 255 > 0))
+        long_counts = _unpacked(batch["long_counts"], np.int64).reshape(len(events), len(_LONG_ORDERS), -1)
+        bits, counts = _bits(events), np.concatenate([short.look_up(events), long_counts.swapaxes(0, 1)])
+        # The table has already counted this very byte. Taking it out shows the mixer what new text is like.
+        inputs, gates, mixed, cells, refined = mixer.predict(events, counts - 1)
         mix_error, map_error = (importance * (bits - 1 / (1 + np.exp(-each))).ravel() for each in (mixed, refined))
         gates, cells = gates.ravel(), cells.ravel()
 
@@ -257,21 +298,72 @@ def _learn_online(model: ContextModel, stream: pa.Table) -> pa.Table:
     return pa.table({"parameter": np.arange(len(values)), "value": values, "evidence": evidence})
 
 
-def _score_texts(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the costs of each text's events. The task remembers the costs of the events that it has met."""
-    mixer = _Mixer(ContextModel(**model.value))
-    known, costs = np.empty(0, np.uint64), np.empty(0)
-    for piece in text_slices(batches):
-        if len(known) > _EVENTS_REMEMBERED:
-            known, costs = known[:0], costs[:0]
+def _stored_blocks(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block: its ``rows`` as a compressed Arrow stream, and its distinct ``events`` in order."""
+    pieces, options = text_slices(batches), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for first in pieces:
+        pa.default_memory_pool().release_unused()
+        stored, events, size = pa.BufferOutputStream(), np.empty(0, np.uint64), 0
+        with pa.ipc.new_stream(stored, first.schema, options=options) as writer:
+            for piece in chain([first], pieces):
+                writer.write_batch(piece)
+                seen = np.sort(_events(piece["text"])[0])
+                seen = seen[run_bounds(seen)[:-1]]
+                places, is_new = _find(events, seen)
+                events, size = np.insert(events, places[is_new], seen[is_new]), size + piece.nbytes
+                if size >= block_bytes or len(events) > _EVENTS_REMEMBERED:
+                    break
+        rows = stored.getvalue().to_pybytes()
+        yield pa.record_batch({"rows": [rows], "events": [events.tobytes()], "n_events": [len(events)]})
+
+
+def _costs_by_block(blocks: DataFrame, model: ContextModel) -> DataFrame:
+    """For each ``block`` and each ``shard`` of so many ``shards``, the ``costs`` of the events that they share.
+
+    Frequent events are asked for by every block. So blocks are dealt to *lanes*, each with its own copy of a shard.
+    """
+    sharded, shards = _in_shards(model.counts, model.counts.count())
+    lanes = ceil((blocks.agg(F.sum("n_events")).first()[0] or 1) / (shards * _REQUESTS_PER_TILE))
+    short, mixer = _short_counts(model.counts), _Mixer(model.weights, model.corrections)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, listed in zip(batch["block"].to_pylist(), batch["events"]):
+                events = np.frombuffer(listed.as_py(), np.uint64)
+                targets = _shards_of(events, shards)
+                order = np.argsort(targets, kind="stable")
+                bounds = run_bounds(targets[order])
+                asked, parcels = targets[order[bounds[:-1]]], packed(events[order], bounds)
+                yield pa.record_batch({"block": np.full(len(asked), block), "shard": asked, "events": parcels})
+
+    def answer(requests: pa.Table, counts: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
+        events, places = np.unique(_unpacked(requests["events"], np.uint64), return_inverse=True)
+        costs = mixer.costs(events, short.value, _Counts(counts, _LONG_ORDERS))[places]
+        parcels = packed(costs, offsets_of(pc.binary_length(requests["events"]).to_numpy() // events.itemsize))
+        addresses = {"block": requests["block"], "shard": requests["shard"]}
+        return pa.table({**addresses, "shards": np.full(len(requests), shards), "costs": parcels})
+
+    requests = blocks.select("block", "events").mapInArrow(ask, "block long, shard long, events binary")
+    requests = requests.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
+    copies = sharded.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    tiles = requests.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+    return tiles.applyInArrow(answer, "block long, shard long, shards long, costs binary")
+
+
+def _score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Add up the costs of each text's events."""
+    pa.default_memory_pool().release_unused()
+    known = _unpacked(block["events"], np.uint64)
+    as_asked = np.argsort(_shards_of(known, answers["shards"][0].as_py()), kind="stable")
+    costs, scored = np.empty(len(known)), []
+    costs[as_asked] = _unpacked(answers.sort_by("shard")["costs"], np.float64)
+    for piece in pa.ipc.open_stream(block["rows"][0].as_py()):
         events, lengths = _events(piece["text"])
         # An event leaves 16 bits free, which is enough for the number of its text in the slice.
         entries = np.sort(events << 16 | np.repeat(np.arange(len(lengths), dtype=np.uint16), lengths))
         bounds = run_bounds(entries >> 16)
-        seen = entries[bounds[:-1]] >> 16
-        places, is_new = _find(known, seen)
-        known = np.insert(known, places[is_new], seen[is_new])
-        costs = np.insert(costs, places[is_new], mixer.costs(seen[is_new]))
-        per_entry = np.repeat(costs[places + np.cumsum(is_new) - is_new], np.diff(bounds))
+        per_entry = np.repeat(costs[np.searchsorted(known, entries[bounds[:-1]] >> 16)], np.diff(bounds))
         bits = np.bincount((entries & 0xFFFF).view(np.int64), per_entry)
-        yield piece.append_column("n_bytes", lengths).append_column("bits", bits).drop_columns("text")
+        scored.append(piece.append_column("n_bytes", lengths).append_column("bits", bits).drop_columns("text"))
+    return pa.Table.from_batches(scored)

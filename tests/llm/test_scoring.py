@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from math import log10
+from math import log2, log10, prod
 
 import numpy as np
 import pytest
@@ -39,9 +39,39 @@ def test_each_learned_part_helps_on_held_out_text(sample, model):
 
 
 def test_the_bytes_after_a_context_have_probabilities_that_add_up_to_one(model):
+    mixer = context_mixing._Mixer(model.weights, model.corrections)
+    counts = context_mixing._Counts(model.counts.toArrow(), range(6))
     for context in (b" the ", b"\n\n\n\n\n", b"\xff#zq7"):
         events = np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)], np.uint64)
-        assert (2 ** -context_mixing._Mixer(model).costs(events)).sum() == pytest.approx(1)
+        assert (2 ** -mixer.costs(events, counts)).sum() == pytest.approx(1)
+
+
+def test_every_context_is_scored_by_its_own_exact_counts(spark):
+    def steps(text):
+        data = b"\n" * 5 + text.encode() + b"\n"
+        for place in range(5, len(data)):
+            bits = f"{data[place]:08b}"
+            for known, bit in enumerate(bits):
+                yield [(data[place - order : place], bits[:known]) for order in range(6)], int(bit)
+
+    def cost(contexts, bit):
+        odds_against = prod((counts[each, 1 - bit] + 0.2) / (counts[each, bit] + 0.2) for each in contexts)
+        return log2(1 + odds_against ** (1 / 6))
+
+    training = [prose(1, 500), "a" * 2000 + "b"]
+    rows = list(enumerate([*training, prose(2, 100), "aaaaab", "0123 漢字"]))
+    counts = Counter((each, bit) for text in training for contexts, bit in steps(text) for each in contexts)
+    expected = [(number, pytest.approx(sum(cost(*step) for step in steps(text)), rel=1e-5)) for number, text in rows]
+    evenly_mixed = ContextModel(context_mixing.train(documents(spark, rows[: len(training)])).counts)
+    assert tuples(context_mixing.score(documents(spark, rows), evenly_mixed), "doc_id", "bits") == expected
+
+
+def test_scores_depend_neither_on_blocks_nor_on_shards_and_lanes(sample, model, monkeypatch):
+    texts = sample.select("doc_id", F.repeat("text", 8).alias("text"), F.timestamp_seconds("doc_id").alias("seen"))
+    expected = tuples(context_mixing.score(texts, model))
+    monkeypatch.setattr(context_mixing, "_EVENTS_PER_SHARD", 4000)
+    monkeypatch.setattr(context_mixing, "_REQUESTS_PER_TILE", 2000)
+    assert tuples(context_mixing.score(texts.coalesce(1), model, block_bytes=1)) == expected
 
 
 def test_scores_depend_neither_on_partitions_nor_on_other_texts(sample, model):
