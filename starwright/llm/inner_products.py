@@ -20,8 +20,7 @@ from starwright.llm.batches import places_in, run_bounds
 from starwright.operators.ordering import number_rows, top_per_group
 from starwright.sources.scratch import materialize, staging_area
 
-# The product of two vectors shorter than this fits into a long.
-MAX_LENGTH = 3e9
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 # Bounds are widened by this share of the product of the lengths, far more than rounding can take from them.
 _SLACK = 1e-9
 _QUERIES_AT_ONCE = 128
@@ -43,8 +42,14 @@ class _Basis(NamedTuple):
 
 
 def quantize(vector: Column, scale: int = 64) -> Column:
-    """``floor(scale * x)`` of each component; null for a component that is null or not finite."""
-    return F.transform(vector.cast("array<double>"), lambda x: F.when(F.abs(x) < float("inf"), F.floor(scale * x)))
+    """``floor(scale * x)`` of each component; null for one that is null or not finite, an error beyond a long."""
+
+    def quantized(x: Column) -> Column:
+        fits = (scale * x >= float(_LOWEST)) & (scale * x < -float(_LOWEST))
+        too_large = F.raise_error(F.lit("A quantized component does not fit a long"))
+        return F.when(fits, F.floor(scale * x)).when(F.abs(x) < float("inf"), too_large)
+
+    return F.transform(vector.cast("array<double>"), quantized)
 
 
 def top_inner_products(
@@ -59,8 +64,9 @@ def top_inner_products(
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the smaller id,
-    and a query never finds its own id. Rows take no part if their id, vector or a component is null, or if they
-    are longer than ``MAX_LENGTH``. Missing trailing components count as zero. Repeated rows each count.
+    and a query never finds its own id. Rows take no part if their id, vector or a component is null. Missing
+    trailing components count as zero. Repeated rows each count. Vectors may have any length; it is an error only if
+    a score that belongs in the result reaches either end of the range of a long.
 
     A task holds one block of queries and one of candidates. All queries first meet the longest block, and its
     k-th score decides how many other blocks they reach. They are then grouped anew by that reach, so a block of short
@@ -99,14 +105,16 @@ def top_inner_products(
             unfinished = number_rows(seeded.where("reach > 0").orderBy(F.desc("reach"), "query"), "turn", after=-1)
             onward = unfinished.withColumn("block", F.explode(F.sequence(F.lit(1), "reach")))
             hits = hits.unionByName(search(onward, F.col("block") > 0, _demand(unfinished)))
-        return materialize(best(hits).select("query_id", "rank", "vec_id", "score"), "inner-products")
+        overflow = F.raise_error(F.format_string("The score of %d and %d does not fit a long", "query_id", "vec_id"))
+        score = F.when(F.col("score").isin(_LOWEST, _HIGHEST), overflow).otherwise(F.col("score")).alias("score")
+        return materialize(best(hits).select("query_id", "rank", "vec_id", score), "inner-products")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     """The rows that take part, with their ``length``. A null component makes the length null."""
     length = F.sqrt(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
     measured = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), length.alias("length"))
-    return measured.where(F.isnotnull("vec_id") & (F.col("length") <= MAX_LENGTH))
+    return measured.where(F.isnotnull("vec_id") & F.isnotnull("length"))
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -174,6 +182,11 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, basis: _Basis, k: int)
             rows, columns = np.nonzero(bounds >= needed[:, None])
             asking, offered = active[rows], start + columns
             scores = np.einsum("ij,ij->i", query_vectors[asking], vectors[offered])
+            # These products may have wrapped around. Python's integers don't, and clipping keeps their order.
+            wide = np.flatnonzero(query_lengths[asking] * lengths[offered] * (1 + _SLACK) >= _HIGHEST)
+            if wide.size:
+                exact = (query_vectors[asking[wide]].astype(object) * vectors[offered[wide]]).sum(axis=1)
+                scores[wide] = exact.clip(_LOWEST, _HIGHEST)
             is_hit = (scores >= floors[asking]) & (ids[offered] != query_ids[asking])
             if is_hit.any():
                 best = _keep_best(np.hstack([best, np.stack([asking, ids[offered], scores])[:, is_hit]]), k, floors)
@@ -186,7 +199,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, basis: _Basis, k: int)
 
 def _keep_best(hits: np.ndarray, k: int, floors: np.ndarray) -> np.ndarray:
     """Cut rows of query, id and score to ``k`` columns per query, and raise the floors of queries that have ``k``."""
-    hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+    # The complement reverses the order of all longs, while negating the lowest would wrap around.
+    hits = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
     ranks = places_in(np.diff(run_bounds(hits[0])))
     floors[hits[0, ranks == k - 1]] = hits[2, ranks == k - 1]
     return hits[:, ranks < k]

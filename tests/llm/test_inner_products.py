@@ -57,10 +57,24 @@ def test_the_sample_embeddings_match_their_sql(spark, data_dir):
     assert_matches_sql(nearest_embeddings(spark, folder), "llm/nearest_embeddings", folder)
 
 
+def test_very_long_vectors_are_found_and_find_others(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [-1e8, 0.0]), (20, [1e8, 1.0])]
+    found = nearest_embeddings(spark, write_parquet(tmp_path / "embeddings.parquet", rows, EMBEDDINGS), k=2)
+    large = 64 * 64 * 10**8
+    assert tuples(found) == [(0, 1, 20, large), (0, 2, 1, 2048), (20, 1, 0, large), (20, 2, 1, large // 2 + 2048)]
+
+
+@pytest.mark.parametrize("component", [1e8, -1e8, 1e30])
+def test_a_result_beyond_a_long_is_an_error(spark, tmp_path, component):
+    folder = write_parquet(tmp_path / "embeddings.parquet", [(0, [1e8, 1.0]), (6, [component, 1.0])], EMBEDDINGS)
+    with pytest.raises(Exception, match="does not fit a long"):
+        nearest_embeddings(spark, folder).collect()
+
+
 @pytest.mark.parametrize("with_rows", [True, False])
 def test_odd_vectors_take_no_part(spark, tmp_path, with_rows):
     sound = [(0, [1.0, -0.01]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [-1.0]), (3, [])]
-    odd = [(20, None), (40, [float("nan"), 1]), (4, [float("inf"), 1]), (5, [None, 1]), (None, [1, 1]), (6, [1e30, 1])]
+    odd = [(20, None), (40, [float("nan"), 1]), (4, [float("inf"), 1]), (5, [None, 1]), (None, [1, 1])]
     folder = write_parquet(tmp_path / "embeddings.parquet", sound + odd if with_rows else [], EMBEDDINGS)
     expected = [(0, 1, 1, 2016), (0, 2, 1, 2016), (0, 3, 3, 0), (0, 4, 2, -4096)]
     assert tuples(nearest_embeddings(spark, folder)) == (expected if with_rows else [])
