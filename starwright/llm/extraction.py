@@ -3,7 +3,8 @@
 Every word of a page scores above zero and every tag below, and one linear scan finds the contiguous region with
 the highest sum. How much a token scores is learned from labelled pages, as the share of such tokens that lay in
 the main text. Tokens are told apart by kind (word, link or tag), by element, and by zone: inside the part that
-the page marks as its article, beside the marked part, or open where the page doesn't say.
+the page marks as its article, beside the marked part, or open where the page doesn't say. Around an article that
+is only a part of the story the zone is open, so there the weights of words and tags decide.
 """
 
 from collections import Counter
@@ -34,8 +35,8 @@ def learn_weights(pages: DataFrame, main_text: Column | None = None, max_pages:
     """Learn from at most ``max_pages`` pages, drawn by a hash of ``page_id``.
 
     ``main_text`` gives the known main text of a page, one block per line. Where it is null or not given, a page
-    that marks an ``<article>`` is labelled by that, and other pages teach nothing. Each page is also counted as if
-    it marked nothing, which gives the weights for pages that don't.
+    that marks its whole story as an ``<article>`` is labelled by that, and other pages teach nothing. Each page is
+    also counted as if it marked nothing, which gives the weights for pages that don't.
     """
     known = F.lit(None) if main_text is None else main_text
     drawn = pages.select(F.xxhash64("page_id").alias("draw"), readable_text("html"), known.cast("string").alias("known"))
@@ -71,12 +72,15 @@ def extract(pages: DataFrame, weights: Weights) -> DataFrame:
 
 
 def main_text_of(html: str, weights: Weights) -> str:
-    """The blocks of one page that the best region touches."""
+    """The blocks of one page that the best region touches, and those of an article that goes on elsewhere."""
     page = read_page(html)
     scores = [count * (weights.get(feature) or _weight(feature)) for feature, count in _features(page)]
-    region = best_region(scores)
-    touched = (text for span, text in _blocks(page.tokens) if span.start < region.stop and region.start < span.stop)
-    return "\n".join(touched)
+    regions = [best_region(scores), *([page.article] if page.goes_on else [])]
+    return "\n".join(
+        text
+        for span, text in _blocks(page.tokens)
+        if any(span.start < region.stop and region.start < span.stop for region in regions)
+    )
 
 
 def best_region(scores: Sequence[float]) -> range:
@@ -94,8 +98,9 @@ def best_region(scores: Sequence[float]) -> range:
 def _features(page: Page) -> Iterator[tuple[Feature, int]]:
     """The feature of each token and how many times it counts. Unknown elements share one name, so features are few."""
     marked, inner_zone = (page.article, "article") if page.article else (page.main, "open")
+    outer_zone = "open" if page.goes_on else "beside"
     for place, (kind, tag, _, words) in enumerate(page.tokens):
-        zone = inner_zone if marked is None or place in marked else "beside"
+        zone = inner_zone if marked is None or place in marked else outer_zone
         name = tag if tag in BLOCK_TAGS or tag in ("a", FURNITURE) else "inline"
         yield (kind, name, zone), 1 if kind == "tag" else words
 
@@ -127,7 +132,7 @@ def _blocks(tokens: list[Token]) -> Iterator[tuple[range, str]]:
 
 def _labelled_region(page: Page, known: str | None) -> range | None:
     if known is None:
-        return page.article
+        return None if page.goes_on else page.article
     lines = set(known.split("\n"))
     spans = [span for span, text in _blocks(page.tokens) if text in lines]
     return range(spans[0].start, spans[-1].stop) if spans else range(0)

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 # Elements that break the flow of text, that have no content, and whose end tag may be left out.
@@ -28,6 +28,9 @@ _FURNITURE_WORDS = frozenset(
 )
 # Words that mark the part of a page in which the article lies.
 _MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+# A block of fewer words may be a byline, a date or a caption.
+_PARAGRAPH_WORDS = 20
 
 _MARKUP = re.compile(
     r"""<(?: (script|style|title|textarea)(?=[\s/>]) .*? (?:</\1\s*>|\Z)
@@ -59,11 +62,15 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """The tokens, each piece of furniture being one tag, and those that the page marks as its article or main part."""
+    """The tokens, each piece of furniture being one tag, and those that the page marks as its article or main part.
+
+    ``goes_on`` tells that the marked article looks like only a part of the story.
+    """
 
     tokens: list[Token]
     article: range | None
     main: range | None
+    goes_on: bool
 
 
 class _Element(NamedTuple):
@@ -99,13 +106,29 @@ def read_page(html: str) -> Page:
     words = list(accumulate((token.words * (token.kind == "word") for token in kept), initial=0))
     headlines = list(accumulate((token.tag == "h1" for token in kept), initial=0))
 
+    def moved(role: str) -> list[range]:
+        return [range(new_places[span.start], new_places[span.stop]) for span in spans[role]]
+
     def foremost(role: str) -> range | None:
-        moved = [range(new_places[span.start], new_places[span.stop]) for span in spans[role]]
-        large = [span for span in moved if 3 * within(words, span) > words[-1]]
-        titled = [span for span in moved if within(headlines, span)] if role == "article" else []
+        large = [span for span in moved(role) if 3 * within(words, span) > words[-1]]
+        titled = [span for span in moved(role) if within(headlines, span)] if role == "article" else []
         return max(titled or large, key=lambda span: within(words, span), default=None)
 
-    return Page(kept, foremost("article"), foremost("main"))
+    def is_opening(article: range) -> bool:
+        """Whether it has no more than a headline and a lead, while most words lie elsewhere."""
+        blocks = groupby(kept[article.start : article.stop], lambda token: token.ends_block)
+        sizes = (sum(token.words for token in block if token.tag != "h1") for _, block in blocks)
+        return 2 * within(words, article) < words[-1] and sum(size >= _PARAGRAPH_WORDS for size in sizes) < 2
+
+    def is_further_part(span: range) -> bool:
+        """Another story has its own headline, and a teaser has a heading that is a link."""
+        is_teaser = any(token.kind == "link" and token.tag in _SUBHEADINGS for token in kept[span.start : span.stop])
+        return within(words, span) > 0 and not within(headlines, span) and not is_teaser
+
+    article = foremost("article")
+    others = (span for span in moved("article") if span != article)
+    goes_on = article is not None and (is_opening(article) or any(map(is_further_part, others)))
+    return Page(kept, article, foremost("main"), goes_on)
 
 
 def _tokenize(html: str) -> tuple[list[Token], dict[str, list[range]]]:

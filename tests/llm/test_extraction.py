@@ -51,6 +51,26 @@ def test_the_article_is_found_in_layouts_that_were_never_seen(weights, layout):
     assert extraction.main_text_of(page, weights) == f"The title\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        f"<article><h1>The title</h1></article><div><p>{ASIDE}</p><p>{FIRST}</p><p>{SECOND}</p></div>",
+        f"<article><h1>The title</h1><p>{ASIDE}</p></article><div><p>{FIRST}</p><p>{SECOND}</p></div>",
+        f"<article><h1>The title</h1><p>{ASIDE}</p><p>{FIRST}</p></article><article><p>{SECOND}</p></article>",
+    ],
+    ids=["headline", "lead", "siblings"],
+)
+def test_a_story_goes_on_beside_its_titled_article(weights, story):
+    page = f"<body><div>{MENU}</div>{story}<div>{MENU}</div><div><p>All rights kept</p></div></body>"
+    assert extraction.main_text_of(page, weights) == f"The title\n{ASIDE}\n{FIRST}\n{SECOND}"
+    assert extraction._labelled_region(extraction.read_page(page), None) is None
+
+
+def test_a_teaser_beside_the_article_is_left_out(weights):
+    page = f'<article>{BODY}</article><article><h2><a href="/next">Next</a></h2><p>{ASIDE}</p></article>'
+    assert extraction.main_text_of(page, weights) == f"The title\n{FIRST}\n{SECOND}"
+
+
 def test_text_is_decoded_and_tidied_and_nothing_else_is_dropped(weights):
     page = """<article><P title="a > b"> Fish &amp;\n chips,&nbsp;<b>ve</b>ry <a href=x>hot</a> &#233;&lt;p&gt;
         <script>var end = "</article>";</script><!-- <p>no --> 1 < 2<ul><li>One<li>Two</ul><p>End.</article>"""
