@@ -6,7 +6,7 @@ import pytest
 
 from starwright.flights import loading
 from starwright.flights.cleaning import clean
-from starwright.flights.listings import loaded_tickets
+from starwright.flights.listings import loaded_tickets, traced_tickets
 from starwright.flights.schema import PRICE, open_warehouse
 from starwright.operators.joins import Lookup, look_up, look_up_aside
 from starwright.plans.loading import StarLoad
@@ -59,3 +59,9 @@ def test_whole_facts_are_shuffled_once_to_load_and_once_to_list(spark, location,
 def test_a_gzipped_audit_copy_holds_every_ticket(spark, location):
     files = [str(file) for file in location.glob("audit/cleaned_tickets/*.csv.gz")]
     assert tuples(spark.read.csv(files, header=True), "row_id", "passenger_id") == [("1", "NaN"), ("2", "P1")]
+
+
+def test_a_listing_of_some_columns_reads_no_others(spark, location, as_if_large):
+    listing = traced_tickets(open_warehouse(spark, str(location)), ["row_id", "passenger_id", "origin"])
+    assert not re.search("ReadSchema: .*(flight_number|nacionalidad|fecha)", plan_of(listing))
+    assert tuples(listing) == [(1, None, "AAA"), (2, "P1", "AAA")]
