@@ -12,6 +12,7 @@ from starwright.flights.listings import traced_tickets
 from starwright.flights.loading import build_warehouse
 from starwright.flights.schema import DATE_ROLES, DEPARTURE, FACTS, FLIGHT_STAR, PRICE, TIMES, Location, open_warehouse
 from starwright.flights.ticket_audits import swapped_departures
+from starwright.operators.joins import Lookup
 from starwright.plans.archiving import archive_facts, whereabouts
 from starwright.plans.integrity import count_orphans
 from starwright.plans.loading import StarLoad
@@ -58,10 +59,11 @@ def corrected_facts(spark: SparkSession, folder: str, location: str | None = Non
     """
     loaded, key = build_warehouse(spark, folder, location), DEPARTURE.foreign_key
     corrected = correct_departures(spark, loaded, swapped_departures(spark, folder).where("swapped"))
-    versions = corrected.read(FACTS).join(loaded.read(FACTS).select(FACTS.id, F.col(key).alias("old_id")), FACTS.id)
+    earlier = Lookup(loaded.read(FACTS).select(FACTS.id, F.col(key).alias("old_id")), [FACTS.id])
+    listed = [FACTS.id, "row_id", PRICE, *DATE_ROLES]
+    versions = traced_tickets(corrected, [*listed, key, "old_id"], [earlier])
     is_new = F.coalesce(F.col(key) > loaded.last_id(TIMES), F.lit(False))
-    flags = versions.select(FACTS.id, (~F.equal_null(key, "old_id")).alias("corrected"), is_new.alias("new_member"))
-    return traced_tickets(corrected).select(FACTS.id, "row_id", PRICE, *DATE_ROLES).join(flags, FACTS.id)
+    return versions.select(*listed, (~F.equal_null(key, "old_id")).alias("corrected"), is_new.alias("new_member"))
 
 
 def archive_years(spark: SparkSession, live: Location, archive: str, cutoff_year: int) -> tuple[Warehouse, Warehouse]:

@@ -81,7 +81,7 @@ def look_up_aside(rows: DataFrame, lookups: Iterable[Lookup], row_id: str, colum
     gathered = ["_row", *(value for lookup in large for value in lookup.values if value in needed)]
     by_row = union_all(parts).select(row_id, *gathered).repartitionByRange(row_id).groupBy(row_id)
     complete = by_row.agg(*[F.first(column, ignorenulls=True).alias(column) for column in gathered])
-    return look_up(complete.select("*", "_row.*"), last, [row_id]).select(*columns)
+    return look_up(complete.where(F.isnotnull("_row")).select("*", "_row.*"), last, [row_id]).select(*columns)
 
 
 def _by_table(lookups: Iterable[Lookup]) -> list[list[Lookup]]:
@@ -101,6 +101,8 @@ def _by_table(lookups: Iterable[Lookup]) -> list[list[Lookup]]:
 def _findings(rows: DataFrame, uses: Sequence[Lookup], row_id: str) -> DataFrame:
     """One row for each row and use of a table that has a match, from one join. The other uses' values are null."""
     table, keys, _ = uses[0]
+    if len(uses) == 1 and list(keys) == [row_id]:
+        return table.dropna(subset=row_id)
     questions = [
         F.struct(F.lit(number).alias("_use"), *[F.col(own).alias(key) for own, key in zip(use.keys, keys)])
         for number, use in enumerate(uses)

@@ -87,9 +87,21 @@ def foreign_key_summary(warehouse: Warehouse, facts: DataFrame | None = None) ->
 
 def count_orphans(warehouse: Warehouse, facts: DataFrame | None = None) -> int:
     """How many non-null ids in the stored or given facts have no member, over all foreign keys."""
+    if not _has_orphans(warehouse, warehouse.read(warehouse.star.fact) if facts is None else facts):
+        return 0
     return sum(row.orphan_facts for row in foreign_key_summary(warehouse, facts).collect())
 
 
+def _has_orphans(warehouse: Warehouse, facts: DataFrame) -> bool:
+    """An exact test that shuffles neighbouring ids as the bits of one word, 64 to a row."""
+    star = warehouse.star
+    members = [_stored_ids(star, dimension, warehouse.read(dimension)) for dimension in star.dimensions]
+    mentions = union_all([*members, held_ids(star, facts)]).dropna(subset="id")
+    bits = mentions.selectExpr("table_no", "stored", "shiftright(id, 6) AS word", "shiftleft(1L, int(id & 63)) AS bit")
+    unmatched = F.expr("bit_or(IF(stored IS NULL, bit, 0)) & ~bit_or(IF(stored IS NULL, 0, bit)) AS unmatched")
+    return not bits.groupBy("table_no", "word").agg(unmatched).where("unmatched != 0").isEmpty()
+
+
 def load_census(star: Star, rows: Mapping[Table, DataFrame], last_ids: Mapping[str, int]) -> DataFrame:
     """What a load did to each table, given the largest ids before it. One shuffle of ids checks all keys.
 

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwright.flights import loading
 from starwright.flights.cleaning import clean
 from starwright.flights.listings import loaded_tickets, traced_tickets
 from starwright.flights.schema import PRICE, open_warehouse
 from starwright.operators.joins import Lookup, look_up, look_up_aside
+from starwright.plans import integrity
 from starwright.plans.loading import StarLoad
 from starwright.session import session_settings
 from starwright.sources.scratch import checkpoint
@@ -65,3 +67,18 @@ def test_a_listing_of_some_columns_reads_no_others(spark, location, as_if_large)
     listing = traced_tickets(open_warehouse(spark, str(location)), ["row_id", "passenger_id", "origin"])
     assert not re.search("ReadSchema: .*(flight_number|nacionalidad|fecha)", plan_of(listing))
     assert tuples(listing) == [(1, None, "AAA"), (2, "P1", "AAA")]
+
+
+def test_a_lookup_by_fact_id_adds_no_fact_and_no_shuffle(spark, location, as_if_large):
+    notes = Lookup(frame(spark, [(1, "a"), (9, "b"), (None, "c")], "id_hecho bigint, note string"), ["id_hecho"])
+    listing = traced_tickets(open_warehouse(spark, str(location)), ["row_id", "origin", "note"], [notes])
+    assert shuffles_with(listing, "note") == 1
+    assert tuples(listing) == [(1, "AAA", "a"), (2, "AAA", None)]
+
+
+def test_orphans_are_counted_id_by_id_only_if_there_are_any(spark, location, monkeypatch):
+    warehouse = open_warehouse(spark, str(location))
+    for orphan in (2, 65, -63, 2**63 - 1):
+        assert integrity.count_orphans(warehouse, warehouse.facts().withColumn("id_canal", F.lit(orphan))) == 2
+    monkeypatch.delattr(integrity, "foreign_key_summary")
+    assert integrity.count_orphans(warehouse) == 0
