@@ -88,6 +88,7 @@ def deliver_to_dashboard(
     output: str,
     slicers: Slicers = ALL_YEARS_VIEW,
     *,
+    gzip_audit: bool = False,
     strict: bool = False,
     multiline: bool = False,
 ) -> DataFrame:
@@ -96,7 +97,7 @@ def deliver_to_dashboard(
     Returns the chart of delay per year and airline, beside what it would have shown before the load.
     """
     before = open_warehouse(spark, location, allow_new=True)
-    after = load_delivery_files(spark, files, before, strict=strict, multiline=multiline)
+    after = load_delivery_files(spark, files, before, gzip_audit=gzip_audit, strict=strict, multiline=multiline)
     refresh_dashboard(spark, after, output, slicers)
     chart = TableStore.open(spark, output).read(YEARLY_DELAY).alias("now")
     earlier = delay_by_year_and_airline(spark, before, slicers).alias("earlier")

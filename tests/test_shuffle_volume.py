@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.flights import loading
+from starwright.flights import dashboard, loading
 from starwright.flights.cleaning import clean
 from starwright.flights.listings import loaded_tickets, traced_tickets
 from starwright.flights.schema import PRICE, open_warehouse
@@ -82,3 +82,9 @@ def test_orphans_are_counted_id_by_id_only_if_there_are_any(spark, location, mon
         assert integrity.count_orphans(warehouse, warehouse.facts().withColumn("id_canal", F.lit(orphan))) == 2
     monkeypatch.delattr(integrity, "foreign_key_summary")
     assert integrity.count_orphans(warehouse) == 0
+
+
+def test_a_delivery_to_the_dashboard_can_gzip_its_audit_copy(spark, tmp_path, output):
+    files = write_csv_file(tmp_path / "in" / "delivery.csv", TICKETS)
+    dashboard.deliver_to_dashboard(spark, files, str(tmp_path / "warehouse"), output, gzip_audit=True)
+    assert {file.suffix for file in tmp_path.glob("warehouse/audit/cleaned_tickets/part-*")} == {".gz"}
