@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from starwright.customers.cleaning import CUSTOMER_CELLS, UNKNOWN_CITY, cleaned_customers
 from starwright.functions.text import comparable, is_blank, strip
 from starwright.operators.joins import Lookup, look_up
-from starwright.operators.matching import digest, groups_by_shared_key, one_edit_keys, summarize_groups
+from starwright.operators.matching import (
+    digest,
+    groups_by_shared_key,
+    one_edit_candidates,
+    one_edit_keys,
+    summarize_groups,
+)
 from starwright.operators.reshaping import union_all
 from starwright.sources.scratch import new_folder, staging_area
 from starwright.sources.store import TableStore
@@ -86,7 +92,7 @@ def _match_keys(records: DataFrame) -> DataFrame:
         [
             records.dropna(subset="account").select("node", digest("account").alias("key")),
             named.select("node", digest(*spelling).alias("key")),
-            one_edit_keys(spellings, "node", *spelling),
+            one_edit_keys(one_edit_candidates(spellings, "node", *spelling), "node", *spelling),
         ]
     )
 

@@ -15,6 +15,22 @@ def digest(*parts: Column | str) -> Column:
     return F.struct(F.xxhash64(F.lit(1), *parts).alias("high"), F.xxhash64(F.lit(2), *parts).alias("low"))
 
 
+def one_edit_candidates(names: DataFrame, node: str, text: str, *must_agree: str) -> DataFrame:
+    """The names, one per ``node``, without those that can't share any of their :func:`one_edit_keys`.
+
+    One edit spares all characters of a text or all but one, and half of those or more lie on one side of it.
+    So two close texts share such a half. That takes four keys per text to find out, instead of two per character.
+    """
+    halves = [
+        F.xxhash64(F.lit(side), spared, end(text, F.ceil(spared / 2).cast("int")), *must_agree)
+        for spared in (F.length(text), F.length(text) - 1)
+        for side, end in enumerate([F.left, F.right])
+    ]
+    held = names.select(node, F.explode(F.array(*halves)).alias("half"))
+    unshared = held.groupBy("half").agg(F.min(node).alias(node), F.count("*").alias("holders")).where("holders = 1")
+    return names.join(unshared.groupBy(node).count().where(F.col("count") == len(halves)), node, "left_anti")
+
+
 def one_edit_keys(names: DataFrame, node: str, text: str, *must_agree: str) -> DataFrame:
     """Rows of ``node`` and ``key`` in which two nodes share a key just if their texts are at most one edit apart.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.matching import groups_by_shared_key, one_edit_keys, summarize_groups
+from starwright.operators.matching import groups_by_shared_key, one_edit_candidates, one_edit_keys, summarize_groups
 from starwright.postings.cleaning import cleaned_postings
 from starwright.sources.scratch import staging_area
 from starwright.sources.tables import use_all_cores
@@ -17,7 +17,8 @@ def group_spellings(postings: DataFrame) -> DataFrame:
     counts = postings.groupBy("company").agg(F.count("*").alias("jobs"))
     with staging_area(postings.sparkSession) as stage:
         names = stage(counts.withColumn("node", F.monotonically_increasing_id())).dropna(subset="company")
-        keys = one_edit_keys(use_all_cores(names, "node").withColumn("name", F.lower("company")), "node", "name")
+        lowered = use_all_cores(names, "node").withColumn("name", F.lower("company"))
+        keys = one_edit_keys(one_edit_candidates(lowered, "node", "name"), "node", "name")
         return summarize_groups(
             names,
             groups_by_shared_key(keys),

@@ -162,6 +162,16 @@ def test_one_edit_keys_are_shared_by_exactly_the_close_texts(spark):
     assert sharing == {(i, j) for i, j in combinations(range(len(texts)), 2) if is_close(texts[i], texts[j])}
 
 
+def test_one_edit_candidates_keep_all_close_texts_and_drop_lone_ones(spark):
+    texts = ["abc😀efg"[:size] for size in range(8)]
+    edits = [("x", 0), ("x", 1), ("", 1), ("", 0)]
+    pairs = [(t, t[:at] + new + t[at + cut :]) for t in texts for at in range(len(t) + 1) for new, cut in edits]
+    close = [(text, town) for town, pair in enumerate(pairs) for text in pair]
+    lone = [("abcdef", -1), ("uvwxyz", -1), ("abcdef", -2)]
+    names = frame(spark, [(no, *name) for no, name in enumerate(close + lone)], "no int, text string, town int")
+    assert tuples(matching.one_edit_candidates(names, "no", "text", "town"), "text", "town") == sorted(close)
+
+
 def test_fewest_hops_in_deep_and_cyclic_graphs(spark):
     chance = random.Random(0)
     edges = [("chain", node, node + 1) for node in range(14)] + [("loop", 1, 1)]
