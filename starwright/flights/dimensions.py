@@ -11,6 +11,7 @@ from starwright.flights.schema import (
     CHANNELS,
     FLIGHT_STAR,
     FOREIGN_KEYS,
+    KEY_CELLS,
     PASSENGERS,
     TIMES,
     open_warehouse,
@@ -63,8 +64,8 @@ def time_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The nine ids that the folder's stored dimensions have for each delivered ticket; null where they have none."""
-    tickets = clean_cells(read_tickets(spark, folder))
-    return match_members(tickets, open_warehouse(spark, folder), "row_id").select("row_id", *FOREIGN_KEYS)
+    tickets = clean_cells(read_tickets(spark, folder)).select("row_id", *KEY_CELLS)
+    return match_members(tickets, open_warehouse(spark, folder), "row_id", columns=["row_id", *FOREIGN_KEYS])
 
 
 def new_passenger_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,6 +104,7 @@ BOOKING = Role("id_fecha_reserva", TIMES, {"instant": "booking_datetime"})
 ROLES = (AIRLINE, PASSENGER, CABIN, CHANNEL, ORIGIN, DESTINATION, DEPARTURE, ARRIVAL, BOOKING)
 DATE_ROLES = {"departure": DEPARTURE, "arrival": ARRIVAL, "booking": BOOKING}
 FOREIGN_KEYS = tuple(role.foreign_key for role in ROLES)
+KEY_CELLS = tuple(role.sources[part] for role in ROLES for part in role.dimension.match_key)
 
 # What a fact takes over from its ticket unchanged.
 FACT_VALUES = {

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.flights.cleaning import clean_cells
-from starwright.flights.schema import FACTS, FOREIGN_KEYS, PRICE, Location, open_warehouse, read_tickets
+from starwright.flights.schema import FACTS, FOREIGN_KEYS, KEY_CELLS, PRICE, Location, open_warehouse, read_tickets
 from starwright.plans.integrity import foreign_key_summary, key_summary, key_violations
 from starwright.plans.maintenance import merge_repeated_members
 from starwright.plans.members import match_members
@@ -54,8 +54,8 @@ def lookup_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
     The copies are counted and multiplied; the multiplied rows are never produced.
     """
-    tickets = clean_cells(read_tickets(spark, folder))
-    matches = match_members(tickets, open_warehouse(spark, folder), "row_id", pick=F.count)
+    tickets = clean_cells(read_tickets(spark, folder)).select("row_id", *KEY_CELLS, PRICE)
+    matches = match_members(tickets, open_warehouse(spark, folder), "row_id", F.count, [*FOREIGN_KEYS, PRICE])
     fanout = reduce(mul, [F.coalesce(key, F.lit(1)) for key in FOREIGN_KEYS]).alias("fanout")
     groups = matches.groupBy(fanout).agg(F.count("*").alias("tickets"), F.sum(PRICE).alias("revenue"))
     return groups.selectExpr(

@@ -80,16 +80,23 @@ def dimension_rows(members: DataFrame, dimension: Dimension, after: int = 0) ->
 
 
 def match_members(
-    records: DataFrame, warehouse: Warehouse, record_id: str, pick: Callable[[str], Column] = F.min
+    records: DataFrame,
+    warehouse: Warehouse,
+    record_id: str,
+    pick: Callable[[str], Column] = F.min,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add each role's foreign key: the smallest id stored under the record's natural key, or null.
 
     Every record stays exactly one row, even if reloads have stored a natural key several times.
     ``pick`` is the aggregate that reduces the ids of such copies to one value.
+
+    The records are computed once and stored, so pass only what the keys and the wanted ``columns`` need.
     """
+    records = materialize(records, "records")
     stage = partial(materialize, purpose="member-keys")
     maps = {dimension: key_map(warehouse, dimension, records, stage, pick) for dimension in warehouse.star.dimensions}
-    return resolve_roles(records, warehouse.star, maps, record_id)
+    return resolve_roles(records, warehouse.star, maps, record_id, columns)
 
 
 def resolve_roles(

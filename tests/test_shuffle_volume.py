@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.flights import dashboard, loading
+from starwright.flights import dashboard, dimensions, loading
 from starwright.flights.cleaning import clean
 from starwright.flights.listings import loaded_tickets, traced_tickets
 from starwright.flights.schema import PRICE, open_warehouse
@@ -15,7 +15,7 @@ from starwright.plans.loading import StarLoad
 from starwright.session import session_settings
 from starwright.sources.scratch import checkpoint
 from tests.builders import frame, ticket, tuples, write_csv_file
-from tests.comparison import plan_of
+from tests.comparison import assert_matches_sql, plan_of
 
 TICKETS = [ticket(2), ticket(1, passenger_id=None, arrival_datetime=None)]
 
@@ -88,3 +88,11 @@ def test_a_delivery_to_the_dashboard_can_gzip_its_audit_copy(spark, tmp_path, ou
     files = write_csv_file(tmp_path / "in" / "delivery.csv", TICKETS)
     dashboard.deliver_to_dashboard(spark, files, str(tmp_path / "warehouse"), output, gzip_audit=True)
     assert {file.suffix for file in tmp_path.glob("warehouse/audit/cleaned_tickets/part-*")} == {".gz"}
+
+
+def test_looking_up_stored_ids_parses_and_shuffles_each_key_once(spark, as_if_large, tables):
+    ids = dimensions.fact_lookup(spark, tables)
+    assert "raw_flights" not in plan_of(ids)
+    # An id travels once with its dimension, and once to its ticket.
+    assert shuffles_with(ids, "id_aerolinea") == 2
+    assert_matches_sql(ids, "flights/fact_lookup", tables)
