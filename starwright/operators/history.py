@@ -1,24 +1,35 @@
 """Dated versions of changing attributes: a slowly changing dimension of type 2."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.ordering import POSITION, SLICE, slice_count, sliced
 
+# A task holds its slice in several sorts and aggregations at once.
+SLICE_ROWS = 200_000
+
 
 def dated_versions(
-    sightings: DataFrame, key: str, attributes: Sequence[str], seen_at: str, tie_break: str
+    sightings: DataFrame,
+    key: str,
+    attributes: Sequence[str],
+    seen_at: str,
+    tie_break: str,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """One row per run of a key's consecutive sightings with equal attributes. Nulls are equal.
 
     Adds ``version_no`` (from 1), ``valid_from``, ``valid_to`` (the next version's start, null for
     the last) and the number of ``sightings``. Runs are found within sorted slices and then joined
     across their borders, so even a key with most of the rows is shared among many tasks.
+
+    A slice has about ``slice_rows`` sightings at most, however many there are. ``sightings`` is read more than once.
     """
     states = sightings.select(key, seen_at, tie_break, F.struct(*attributes).alias("state"))
-    states = sliced(states.orderBy(key, seen_at, tie_break))
+    states = sliced(_sorted_in_slices(states, [key, seen_at, tie_break], slice_rows))
     slices = slice_count(states)
     runs = _runs_within_slices(states.repartitionById(slices, SLICE), key, seen_at)
     numbered = runs.join(_slice_borders(runs, key).repartitionById(slices, SLICE), [key, SLICE]).withColumns(
@@ -32,6 +43,14 @@ def dated_versions(
     return versions.select(key, "version_no", "state.*", "valid_from", "valid_to", "sightings")
 
 
+def _sorted_in_slices(rows: DataFrame, order: Sequence[str], slice_rows: int) -> DataFrame:
+    slices = ceil(rows.count() / slice_rows)
+    if slices <= 1:
+        return rows.orderBy(*order)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(slices, cores), *order).sortWithinPartitions(*order)
+
+
 def _runs_within_slices(states: DataFrame, key: str, seen_at: str) -> DataFrame:
     piece = Window.partitionBy(key, SLICE)
     in_order = piece.orderBy(POSITION)

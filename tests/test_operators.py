@@ -172,6 +172,22 @@ def test_one_edit_candidates_keep_all_close_texts_and_drop_lone_ones(spark):
     assert tuples(matching.one_edit_candidates(names, "no", "text", "town"), "text", "town") == sorted(close)
 
 
+def test_version_slices_stay_small_however_many_sightings_there_are(spark, monkeypatch):
+    sizes = []
+
+    def measured(ordered):
+        rows = ordering.sliced(ordered)
+        sizes.extend(size for _, size in rows.groupBy(ordering.SLICE).count().collect())
+        return rows
+
+    monkeypatch.setattr(history, "sliced", measured)
+    seen = spark.range(6000).selectExpr("'hot' AS key", "id DIV 2000 % 2 AS age", "id DIV 2 AS at", "id")
+    versions = history.dated_versions(seen, "key", ["age"], "at", "id", slice_rows=250)
+    expected = [("hot", 1, 0, 0, 1000, 2000), ("hot", 2, 1, 1000, 2000, 2000), ("hot", 3, 0, 2000, None, 2000)]
+    assert tuples(versions) == expected
+    assert max(sizes) < 500
+
+
 def test_fewest_hops_in_deep_and_cyclic_graphs(spark):
     chance = random.Random(0)
     edges = [("chain", node, node + 1) for node in range(14)] + [("loop", 1, 1)]
