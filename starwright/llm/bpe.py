@@ -1,14 +1,15 @@
 """Byte-level BPE through a shuffle of the corpus's distinct words, and decoding through a join."""
 
-from base64 import b64decode
+import json
+from base64 import b64decode, b64encode
 from collections.abc import Iterable, Iterator, Mapping
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starwright.llm.batches import offsets_of, spans_by_weight
+from starwright.llm.batches import offsets_of
 from starwright.llm.pretokens import pretoken_splitter
 from starwright.llm.word_blocks import BLOCK_BYTES, Positions, WordBlocks
 from starwright.sources import filesystem
@@ -16,8 +17,6 @@ from starwright.sources.scratch import materialize, releasing_shuffles
 
 Ranks = Mapping[bytes, int]
 
-_IDS_AT_ONCE = 1 << 20
-
 
 def read_ranks(spark: SparkSession, location: str) -> dict[bytes, int]:
     """Read a rank file, which has a token in base64 and its rank on each line. The rank is also the token's id."""
@@ -58,24 +57,17 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     Bytes are returned because a part of a sequence can end inside a character; cast them to get text. Null or
     empty ids give no bytes, and a null or unknown id makes its row's result null.
 
-    The token-byte table is as large as the vocabulary, whatever the corpus, so it is broadcast. Each task explodes
-    its ids and hash-joins them with it in Arrow, which keeps their order and needs no shuffle.
+    The token-byte table is as large as the vocabulary, whatever the corpus, so every task gets it, indexed by id.
+    Ids are joined with it in place, which keeps their order and needs no shuffle. That happens in the JVM: right
+    after :func:`encode`, a second Python worker in each task would hold all ids and bytes once more.
     """
-    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": pa.array(ranks.keys(), pa.binary())})
-    shared_table = encoded.sparkSession.sparkContext.broadcast(table)
-
-    def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_ids, pieces = (column.combine_chunks() for column in shared_table.value.columns)
-        for batch in batches:
-            lengths = batch["ids"].value_lengths().fill_null(0).to_numpy()
-            for start, end in spans_by_weight(lengths, _IDS_AT_ONCE):
-                rows = batch.slice(start, end - start)
-                matched = pieces.take(pc.index_in(rows["ids"].flatten(), known_ids))
-                decoded = pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths[start:end]), matched), b"")
-                yield rows.append_column("decoded", decoded).drop_columns("ids")
-
-    given = encoded.drop("decoded")
-    return given.mapInArrow(join_pieces, given.drop("ids").schema.add("decoded", "binary"))
+    by_id = {rank: b64encode(token).decode() for token, rank in ranks.items()}
+    listed = json.dumps([by_id.get(rank) for rank in range(max(by_id, default=0) + 1)])
+    # Only text can be joined. The casts to and from it keep all bytes, also those of an incomplete character.
+    table = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    pieces = F.transform(F.coalesce("ids", F.array()), lambda token: F.get(table, token.try_cast("int")))
+    decoded = F.when(~F.exists("decoded", F.isnull), F.array_join("decoded", "").cast("binary"))
+    return encoded.drop("decoded").withColumn("decoded", pieces).withColumn("decoded", decoded).drop("ids")
 
 
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:

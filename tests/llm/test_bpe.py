@@ -15,6 +15,7 @@ from starwright.llm.pretokens import pretoken_splitter
 from starwright.llm.queries import MULTILINGUAL_RANKS, token_round_trip, tokenizer_file
 from starwright.llm.word_blocks import WordBlocks
 from tests.builders import frame, tuples
+from tests.comparison import plan_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, documents_folder, prose
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,3 +70,10 @@ def test_decoding_keeps_other_columns_and_marks_unknown_ids(spark):
     rows = [(1, [1, 0]), (2, []), (3, None), (4, [0, 7]), (5, [None]), (None, [0])]
     decoded = bpe.decode(frame(spark, rows, "row int, ids array<int>"), {b"a": 0, b"\xc3": 1})
     assert tuples(decoded) == [(None, b"a"), (1, b"\xc3a"), (2, b""), (3, b""), (4, None), (5, None)]
+
+
+def test_decoding_needs_no_python_worker_and_no_shuffle(spark):
+    encoded = spark.range(-1, 4).selectExpr("id", "array(id, 2) AS ids")
+    decoded = bpe.decode(encoded, {b"\xff": 0, b"\x00\xc3": 2})
+    assert not regex.search("Arrow|Python|Exchange", plan_of(decoded))
+    assert tuples(decoded) == [(-1, None), (0, b"\xff\x00\xc3"), (1, None), (2, b"\x00\xc3" * 2), (3, None)]
