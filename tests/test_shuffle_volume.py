@@ -46,6 +46,17 @@ def test_looking_up_aside_equals_a_chain_of_joins(spark, row_id):
         assert tuples(look_up_aside(rows, lookups, "no", columns)) == tuples(look_up(rows, lookups, ["no"]), *columns)
 
 
+def test_a_large_table_of_which_few_keys_are_named_is_not_shuffled(spark):
+    rows = spark.range(30_000).selectExpr("id AS no", "nullif(id % 50, 0) * 1000 AS few", "id AS a", "id + 7 AS b")
+    table = spark.range(40_000).selectExpr("id", "string(id)")
+    lookups = [Lookup(table.toDF(key, f"of_{key}"), [key]) for key in ("few", "a", "b")]
+    columns = ["no", "of_few", "of_a", "of_b"]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        found = look_up_aside(rows, lookups, "no", columns)
+        assert not re.search(r"\) Exchange\nInput .*of_few#", plan_of(found))
+        assert tuples(found) == tuples(look_up(rows, lookups, ["no"]), *columns)
+
+
 def test_whole_facts_are_shuffled_once_to_load_and_once_to_list(spark, location, as_if_large):
     warehouse = open_warehouse(spark, str(location))
     load, tickets = StarLoad(warehouse), checkpoint(clean(frame(spark, TICKETS)))
