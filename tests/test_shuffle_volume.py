@@ -4,11 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from starwright.flights import dashboard, dimensions, loading
 from starwright.flights.cleaning import clean
 from starwright.flights.listings import loaded_tickets, traced_tickets
-from starwright.flights.schema import PRICE, open_warehouse
+from starwright.flights.schema import CHANNELS, FACTS, FLIGHT_STAR, FOREIGN_KEYS, PRICE, open_warehouse
 from starwright.operators.joins import Lookup, look_up, look_up_aside
 from starwright.plans import integrity
 from starwright.plans.loading import StarLoad
@@ -34,6 +35,19 @@ def shuffles_with(rows, column):
     return sum(bool(re.search(rf"\b({column}|_row)#", columns)) for columns in inputs)
 
 
+@pytest.fixture
+def group_counts(monkeypatch):
+    """Into how many groups each ``groupBy`` of the test divides its rows. It shuffles at least one row for each."""
+    counts, group_by = [], DataFrame.groupBy
+
+    def counting(rows, *keys):
+        counts.append(group_by(rows, *keys).count().count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(DataFrame, "groupBy", counting)
+    return counts
+
+
 @pytest.mark.parametrize("row_id", ["id", "nullif(id, 7)", "id DIV 2"])
 def test_looking_up_aside_equals_a_chain_of_joins(spark, row_id):
     keys = ["IF(id % 2 = 0, 4, id) AS a", "nullif(id % 9, 0) AS b", "id % 5 AS c", "id % 4 AS d"]
@@ -95,6 +109,21 @@ def test_orphans_are_counted_id_by_id_only_if_there_are_any(spark, location, mon
     assert integrity.count_orphans(warehouse) == 0
 
 
+def test_a_census_shuffles_single_ids_only_to_count_faults(spark, group_counts):
+    ids, last_ids = spark.range(-99, 6301, numPartitions=1), {table.name: 300 for table in FLIGHT_STAR.tables}
+    rows = {table: ids.toDF(table.id) for table in FLIGHT_STAR.dimensions}
+    rows[FACTS] = ids.selectExpr(*[f"id AS {column}" for column in (FACTS.id, *FOREIGN_KEYS)])
+
+    def census(tables):
+        return {row[0]: row[1:] for row in integrity.load_census(FLIGHT_STAR, tables, last_ids).collect()}
+
+    sound = census(rows)
+    assert sound[CHANNELS.name] == (400, 6000, 6300, 6000, 0, 0)
+    assert max(group_counts) < 1000
+    damaged = ids.selectExpr(f"IF(id IN (319, 327), id + 2, nullif(id, 383)) AS {CHANNELS.id}")
+    assert census({**rows, CHANNELS: damaged}) == {**sound, CHANNELS.name: (401, 5999, 6300, 6000, 3, 3)}
+
+
 def test_a_delivery_to_the_dashboard_can_gzip_its_audit_copy(spark, tmp_path, output):
     files = write_csv_file(tmp_path / "in" / "delivery.csv", TICKETS)
     dashboard.deliver_to_dashboard(spark, files, str(tmp_path / "warehouse"), output, gzip_audit=True)
