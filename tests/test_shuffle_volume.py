@@ -10,6 +10,7 @@ from starwright.flights import dashboard, dimensions, loading
 from starwright.flights.cleaning import clean
 from starwright.flights.listings import loaded_tickets, traced_tickets
 from starwright.flights.schema import CHANNELS, FACTS, FLIGHT_STAR, FOREIGN_KEYS, PRICE, open_warehouse
+from starwright.operators.bitmaps import has_repeats
 from starwright.operators.joins import Lookup, look_up, look_up_aside
 from starwright.plans import integrity
 from starwright.plans.loading import StarLoad
@@ -71,6 +72,21 @@ def test_a_large_table_of_which_few_keys_are_named_is_not_shuffled(spark):
         assert tuples(found) == tuples(look_up(rows, lookups, ["no"]), *columns)
 
 
+def test_row_ids_are_told_apart_without_shuffling_each(spark, as_if_large, group_counts):
+    rows = spark.range(6400).selectExpr("id AS no", "id AS a", "id AS b")
+    lookups = [Lookup(rows.selectExpr(key, f"no AS of_{key}"), [key]) for key in "ab"]
+    look_up_aside(rows, lookups, "no", ["no", "of_a", "of_b"])
+    assert group_counts[0] == 100
+
+
+@pytest.mark.parametrize("sql_type", ["bigint", "string"])
+def test_a_repeat_is_found_among_any_values(spark, sql_type):
+    ids = [None, -(2**63), -65, -64, -1, 0, 31, 63, 64, 2**63 - 1]
+    for again in ([], [None], [-1], [2**63 - 1]):
+        rows = frame(spark, [(no,) for no in ids + again], "no bigint").select(F.col("no").cast(sql_type))
+        assert has_repeats(rows, "no") == bool(again)
+
+
 def test_whole_facts_are_shuffled_once_to_load_and_once_to_list(spark, location, as_if_large):
     warehouse = open_warehouse(spark, str(location))
     load, tickets = StarLoad(warehouse), checkpoint(clean(frame(spark, TICKETS)))
