@@ -14,6 +14,7 @@ from starwright.operators.bitmaps import has_repeats
 from starwright.operators.joins import Lookup, look_up, look_up_aside
 from starwright.plans import integrity
 from starwright.plans.loading import StarLoad
+from starwright.plans.warehouse import Warehouse
 from starwright.session import session_settings
 from starwright.sources.scratch import checkpoint
 from tests.builders import frame, ticket, tuples, write_csv_file
@@ -152,3 +153,16 @@ def test_looking_up_stored_ids_parses_and_shuffles_each_key_once(spark, as_if_la
     # An id travels once with its dimension, and once to its ticket.
     assert shuffles_with(ids, "id_aerolinea") == 2
     assert_matches_sql(ids, "flights/fact_lookup", tables)
+
+
+def test_reconciling_shuffles_single_numbers_only_if_the_delivery_repeats_one(spark, location, group_counts):
+    warehouse = open_warehouse(spark, str(location))
+    delivered = spark.range(-3200, 3200).selectExpr("nullif(id, 2) AS row_id")
+    assert tuples(loading.reconcile(delivered, warehouse)) == [(6400, 0, 2, 6399, 1)]
+    assert max(group_counts) == 101
+
+    revision = warehouse.store.revise()
+    revision.append(FACTS.name, warehouse.facts())
+    doubled = Warehouse(FLIGHT_STAR, revision)
+    assert tuples(loading.reconcile(delivered, doubled)) == [(6400, 0, 4, 6399, 3)]
+    assert tuples(loading.reconcile(delivered.union(delivered), doubled)) == [(12800, 0, 4, 12798, 2)]
