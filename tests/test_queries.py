@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from starwright.flights import cleaning, dashboard, loading, reports, slicers
+from starwright.flights import cleaning, dashboard, loading, reports, screening, slicers
 from starwright.flights.schema import ARRIVAL, CABIN, open_warehouse, scan_tickets
 from starwright.flights.slicers import Slicers
 from starwright.operators.categories import SYNONYM_COLUMNS
@@ -14,7 +14,7 @@ from starwright.postings import cleaning as postings
 from starwright.session import session_settings
 from starwright.sources.scratch import checkpoint
 from starwright.sources.tables import text_schema
-from tests.builders import frame, ticket, tuples
+from tests.builders import frame, ticket, tuples, write_parquet
 from tests.comparison import assert_same_rows, plan_of, run_sql
 
 
@@ -64,6 +64,15 @@ def test_cleaning_needs_no_shuffle_and_reads_only_what_is_used(spark, tables):
     assert "Exchange" not in plan_of(seats)
 
 
+def test_screening_builds_each_row_only_twice(spark, tmp_path):
+    # Upper case makes three characters of the Greek letter and two of the German one.
+    origins = ["A" * 10, "A" * 11, " " * 30 + "A", "\u0390" * 3, "\u0390" * 4, "ß" * 5, "ß" * 5 + "a"]
+    rows = [ticket(no, origin_airport=origin) for no, origin in enumerate(origins)]
+    screened = screening.screen(spark.read.parquet(write_parquet(tmp_path / "in" / "1.parquet", rows)))
+    assert plan_of(screened, "simple").count("Project [") == 2
+    assert tuples(screening.rejected(screened), "row_id", "origin_airport") == [(no, origins[no]) for no in (1, 4, 6)]
+
+
 def test_airline_and_destination_slicers_apply_before_the_first_shuffle(spark, tables):
     plan = plan_of(slicers.sliced_measures(spark, tables), "simple")
     below_every_shuffle = plan.rpartition("Exchange hashpartitioning")[2]
